@@ -41,17 +41,21 @@ def output_rows(events: DataFrame, output: str) -> DataFrame:
     raise ValueError(f"unknown output {output!r}")
 
 
-def previous_watermarks(rows: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS) -> DataFrame:
-    """Per batch holding rows: (batch_start, prev_watermark), the watermark after the batch before.
-
-    Because the watermark is a running maximum, batches without rows of this
-    output leave it unchanged and can be skipped.
+def previous_watermarks(events: DataFrame, rows: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS,
+                        lag: int = 1) -> DataFrame:
+    """Per micro-batch: (batch_start, prev_watermark), the watermark ``lag`` batches back.
+
+    ``lag=1`` judges batch k against the watermark after batch k-1.  Spark's
+    stateful aggregates filter late rows with the watermark that was current when
+    the previous batch started, which is ``lag=2``.  ``events`` holds every row of
+    the replay, so batches without rows of this output still count.
     """
+    batches = events.select(BATCH).distinct()
     per_batch = rows.groupBy(BATCH).agg(F.max("event_time").alias("_max"))
-    before = Window.orderBy(BATCH).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.orderBy(BATCH).rowsBetween(Window.unboundedPreceding, -lag)
     prev = F.max("_max").over(before)
-    return per_batch.select(BATCH, F.timestamp_micros(F.unix_micros(prev) - F.lit(delay_seconds * MICROS))
-                            .alias("prev_watermark"))
+    return batches.join(per_batch, BATCH, "left").select(
+        BATCH, F.timestamp_micros(F.unix_micros(prev) - F.lit(delay_seconds * MICROS)).alias("prev_watermark"))
 
 
 def watermarks_by_batch(events: DataFrame, output: str, delay_seconds: int = WATERMARK_DELAY_SECONDS) -> DataFrame:
@@ -65,9 +69,10 @@ def watermarks_by_batch(events: DataFrame, output: str, delay_seconds: int = WAT
     return wm
 
 
-def with_prev_watermark(events: DataFrame, output: str, delay_seconds: int = WATERMARK_DELAY_SECONDS) -> DataFrame:
+def with_prev_watermark(events: DataFrame, output: str, delay_seconds: int = WATERMARK_DELAY_SECONDS,
+                        lag: int = 1) -> DataFrame:
     rows = output_rows(events, output)
-    return rows.join(previous_watermarks(rows, delay_seconds), BATCH, "left")
+    return rows.join(previous_watermarks(events, rows, delay_seconds, lag), BATCH, "left")
 
 
 def late(bound: Column) -> Column:
@@ -80,16 +85,17 @@ def window_end(seconds: int) -> Column:
 
 
 def kept_tumbling(events: DataFrame, output: str, window_seconds: int,
-                  delay_seconds: int = WATERMARK_DELAY_SECONDS) -> DataFrame:
+                  delay_seconds: int = WATERMARK_DELAY_SECONDS, lag: int = 1) -> DataFrame:
     """Rows of ``output`` that a tumbling-window aggregate keeps (null times never kept)."""
-    rows = with_prev_watermark(events, output, delay_seconds)
+    rows = with_prev_watermark(events, output, delay_seconds, lag)
     return rows.where(F.col("event_time").isNotNull() & ~late(window_end(window_seconds)))
 
 
 def sliding_memberships(events: DataFrame, window_seconds: int = 300, slide_seconds: int = 60,
-                        delay_seconds: int = WATERMARK_DELAY_SECONDS, output: str = "active_users") -> DataFrame:
+                        delay_seconds: int = WATERMARK_DELAY_SECONDS, output: str = "active_users",
+                        lag: int = 1) -> DataFrame:
     """(row, window) memberships of a sliding-window aggregate with a ``dropped`` flag."""
-    rows = with_prev_watermark(events, output, delay_seconds).where(F.col("event_time").isNotNull())
+    rows = with_prev_watermark(events, output, delay_seconds, lag).where(F.col("event_time").isNotNull())
     n = window_seconds // slide_seconds
     last_start = F.unix_micros(floor_time("event_time", slide_seconds))
     starts = F.transform(F.sequence(F.lit(0), F.lit(n - 1)),
@@ -103,3 +109,25 @@ def kept_markers(events: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS
     """Session markers the stateful session job keeps: time not null and after the previous watermark."""
     rows = with_prev_watermark(events, "sessions", delay_seconds)
     return rows.where(F.col("event_time").isNotNull() & ~late(F.col("event_time")))
+
+
+def delay_sweep(events: DataFrame, output: str, window_seconds: int, delays_minutes) -> DataFrame:
+    """Rows of ``output`` with a time, and how many each watermark delay drops.
+
+    The per-batch maxima are computed once; each delay only adds a row per batch.
+    """
+    rows = output_rows(events, output).where(F.col("event_time").isNotNull())
+    per_batch = events.select(BATCH).distinct().join(
+        rows.groupBy(BATCH).agg(F.max("event_time").alias("_max")), BATCH, "left")
+    per_delay = per_batch.select(BATCH, "_max", F.explode(F.array(*[F.lit(d) for d in delays_minutes]))
+                                 .alias("delay_minutes"))
+    before = Window.partitionBy("delay_minutes").orderBy(BATCH).rowsBetween(Window.unboundedPreceding, -1)
+    wm = per_delay.select(BATCH, "delay_minutes", F.timestamp_micros(
+        F.unix_micros(F.max("_max").over(before)) - F.col("delay_minutes").cast("long") * F.lit(60 * MICROS))
+        .alias("prev_watermark"))
+    judged = rows.select(BATCH, "event_time").join(wm, BATCH)
+    res = judged.groupBy("delay_minutes").agg(
+        F.count(F.lit(1)).alias("page_views"),
+        F.count(F.when(late(window_end(window_seconds)), 1)).alias("dropped"))
+    return res.select(F.col("delay_minutes").cast("int"), "page_views", "dropped",
+                      (F.col("dropped") / F.col("page_views")).cast("double").alias("dropped_share"))

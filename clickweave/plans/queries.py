@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from clickweave.config import SESSION_TIMEOUT_SECONDS, ensure_utc
 from clickweave.operators import lake as lake_ops
 from clickweave.operators import messages as msg_ops
-from clickweave.operators import reports, serving, sessions, sketches, windows
+from clickweave.functions.times import floor_time
+from clickweave.operators import lateness, reports, serving, sessions, sketches, windows
 from clickweave.operators.parsing import (
     enrich_events,
     parse_events,
@@ -272,3 +273,92 @@ def serving_count_audit(spark, data_dir):
 
 def session_table_audit(spark, data_dir):
     return serving.session_table_audit(read_table(ensure_utc(spark), data_dir, "user_sessions"))
+
+
+# --- stream outputs over a broker-minute replay -----------------------------------------
+#
+# The streaming jobs in ``clickweave.streaming`` run these outputs live.  Here the
+# same outputs are evaluated for a replay of the stored topic in which every
+# broker-time minute is one micro-batch: each row's fate under the watermark is
+# computed from the per-batch watermark table, then the ordinary batch operators
+# build the final tables.
+
+def replay_events(spark, data_dir):
+    """Parsed events with their message position and broker-minute micro-batch."""
+    ev = events(spark, data_dir, keep=("kafka_partition", "kafka_offset", "broker_time"))
+    return lateness.assign_batches(ev, 60)
+
+
+def stream_page_view_counts(spark, data_dir):
+    """Page-view serving table after the replayed stream upserted its per-minute counts."""
+    kept = lateness.kept_tumbling(replay_events(spark, data_dir), "page_views", 60)
+    counts = windows.page_view_counts(kept)
+    accepted, _ = serving.split_by_key_constraints(counts)
+    table = read_table(spark, data_dir, "page_view_counts").select(*serving.PAGE_VIEW_COLUMNS)
+    return serving.upsert(table, accepted.withColumn("_o", F.lit(0)), serving.PAGE_VIEW_KEY,
+                          ("window_end", "view_count"), ("_o",))
+
+
+def stream_active_users(spark, data_dir):
+    """Active-user table (starting empty) after the replayed stream upserted its windows."""
+    m = lateness.sliding_memberships(replay_events(spark, data_dir), 300, 60).where(~F.col("dropped"))
+    res = m.groupBy("window_start", "window_end").agg(
+        F.approx_count_distinct("user_id", windows.ACTIVE_USERS_RSD).alias("active_user_count"))
+    return res.select("window_start", "window_end", F.col("active_user_count").cast("long"))
+
+
+def stream_session_rows(spark, data_dir):
+    """Every session the replayed session stream emits."""
+    return sessions.sessionize(lateness.kept_markers(replay_events(spark, data_dir)), SESSION_TIMEOUT_SECONDS)
+
+
+def stream_user_sessions(spark, data_dir):
+    """Latest-session table after the replayed session stream upserted each user's latest session."""
+    current = read_table(spark, data_dir, "user_sessions")
+    return sessions.merge_latest_sessions(current, stream_session_rows(spark, data_dir))
+
+
+def stream_page_views_hourly(spark, data_dir):
+    """Final hourly page-view counts of the replayed stream (each hour written once)."""
+    kept = lateness.kept_tumbling(replay_events(spark, data_dir), "page_views", 3600)
+    return windows.page_views_hourly(kept)
+
+
+def stream_unique_visitors_hourly(spark, data_dir):
+    """Approximate distinct visitors per page and hour from the replayed stream."""
+    kept = lateness.kept_tumbling(replay_events(spark, data_dir), "page_views", 3600)
+    kept = kept.where(F.col("user_id").isNotNull())
+    return kept.groupBy(floor_time("event_time", 3600).alias("hour_start"), "page_url").agg(
+        F.approx_count_distinct("user_id", sketches.VISITORS_RSD).alias("visitors"))
+
+
+def stream_event_type_counts(spark, data_dir):
+    """Per-minute counts of each event type kept by the replayed stream."""
+    kept = lateness.kept_tumbling(replay_events(spark, data_dir), "all", 60)
+    return windows.event_type_counts(kept, 60, "window_start")
+
+
+def late_rows_by_output(spark, data_dir):
+    """Rows each stateful output drops as too late in the replay (one per dropped window for active users)."""
+    ev = replay_events(spark, data_dir).where(F.col("event_time").isNotNull())
+    cols = ["kafka_partition", "kafka_offset", "event_time"]
+    pv = lateness.with_prev_watermark(ev, "page_views").where(lateness.late(lateness.window_end(60)))
+    au = lateness.sliding_memberships(ev, 300, 60).where(F.col("dropped"))
+    se = lateness.with_prev_watermark(ev, "sessions").where(lateness.late(F.col("event_time")))
+    none_ts = F.lit(None).cast("timestamp").alias("window_start")
+    return (pv.select(F.lit("page_views").alias("output"), *cols, none_ts)
+            .unionByName(au.select(F.lit("active_users").alias("output"), *cols, "window_start"))
+            .unionByName(se.select(F.lit("sessions").alias("output"), *cols, none_ts)))
+
+
+def watermark_by_batch(spark, data_dir):
+    """Watermark of each stateful output after every replayed micro-batch."""
+    ev = replay_events(spark, data_dir)
+    parts = [lateness.watermarks_by_batch(ev, o).select(F.lit(o).alias("output"), "batch_start", "watermark")
+             for o in ("page_views", "active_users", "sessions")]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def watermark_delay_sweep(spark, data_dir, delays_minutes=(0, 1, 2, 5, 10, 30)):
+    """Page views the replayed page-view stream drops for several watermark delays."""
+    return lateness.delay_sweep(replay_events(spark, data_dir), "page_views", 60, delays_minutes)
