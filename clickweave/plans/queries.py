@@ -14,7 +14,7 @@ from clickweave.config import SESSION_TIMEOUT_SECONDS, ensure_utc
 from clickweave.operators import lake as lake_ops
 from clickweave.operators import messages as msg_ops
 from clickweave.functions.times import floor_time
-from clickweave.operators import lateness, reports, serving, sessions, sketches, windows
+from clickweave.operators import lateness, models, reports, serving, sessions, sketches, windows
 from clickweave.operators.parsing import (
     enrich_events,
     parse_events,
@@ -362,3 +362,21 @@ def watermark_by_batch(spark, data_dir):
 def watermark_delay_sweep(spark, data_dir, delays_minutes=(0, 1, 2, 5, 10, 30)):
     """Page views the replayed page-view stream drops for several watermark delays."""
     return lateness.delay_sweep(replay_events(spark, data_dir), "page_views", 60, delays_minutes)
+
+
+# --- models ---------------------------------------------------------------------------------
+
+def user_segments(spark, data_dir):
+    """Five behaviour segments of users by k-means over standardised activity features."""
+    return models.kmeans_segments(models.user_features(events(spark, data_dir)), k=5)
+
+
+def page_view_forecast(spark, data_dir, test_day: str = "2024-03-10 00:00:00"):
+    """Hourly page-view forecast of the last stream day from the hours before it."""
+    return models.forecast_hourly(models.hourly_page_views(lake(spark, data_dir), events(spark, data_dir)), test_day)
+
+
+def session_completion_model(spark, data_dir, split_time: str = "2024-03-09 00:00:00"):
+    """Chance that a session completes, from its first two minutes of activity."""
+    feats = models.completion_features(sessions_with_timeout(spark, data_dir), events(spark, data_dir))
+    return models.completion_model(feats, split_time)
