@@ -79,3 +79,25 @@ def work_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on executors (needed by Python state functions).
+
+    The package is zipped once per application into the work folder and added
+    with ``addPyFile``, as one would ship it to a cluster with ``--py-files``.
+    """
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = work_dir(spark, "package")
+    archive = shutil.make_archive(os.path.join(target, "clickweave"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir=os.path.basename(package_dir))
+    sc.addPyFile(archive)
+    _SHIPPED.add(id(sc))

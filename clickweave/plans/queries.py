@@ -48,6 +48,17 @@ def parsed_events(spark, data_dir):
     return events(spark, data_dir)
 
 
+def quarantine_bad_messages(spark, data_dir, side_table: str | None = None):
+    """Quarantine unusable messages; with ``side_table`` they are also written there.
+
+    Returns the quarantined rows; the accepted events go on as parsed events.
+    """
+    accepted, bad = split_messages(read_messages(ensure_utc(spark), data_dir))
+    if side_table:
+        bad.write.mode("overwrite").parquet(side_table)
+    return bad
+
+
 def quarantined_messages(spark, data_dir):
     """Messages unusable as events, each with the first reason."""
     _, bad = split_messages(read_messages(ensure_utc(spark), data_dir))

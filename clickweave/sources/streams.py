@@ -36,9 +36,16 @@ def read_kafka_stream(spark: SparkSession, servers: str, topic: str = "user_acti
     )
 
 
-def read_message_files_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream delivered messages from Parquet files as they appear under ``path``."""
+def read_message_files_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                              file_glob: str | None = None) -> DataFrame:
+    """Stream delivered messages from Parquet files as they appear under the folder ``path``.
+
+    ``file_glob`` restricts the stream to matching file names, for a folder that
+    also holds other tables.
+    """
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)

@@ -19,6 +19,7 @@ from clickweave.config import (
     SESSION_TIMEOUT_SECONDS,
     WATERMARK_DELAY_SECONDS,
 )
+from clickweave.config import ship_package
 from clickweave.operators import windows
 from clickweave.operators.parsing import enrich_events, parse_events
 from clickweave.operators.sessions import latest_sessions
@@ -47,6 +48,7 @@ def active_user_stream(events: DataFrame, delay_seconds: int = WATERMARK_DELAY_S
 def session_stream(events: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS,
                    timeout_seconds: int = SESSION_TIMEOUT_SECONDS) -> DataFrame:
     """Sessions emitted once final: completed or timed out, each exactly once."""
+    ship_package(events.sparkSession)
     markers = (events.where(F.col("event_type").isin(SESSION_START, SESSION_END) & F.col("user_id").isNotNull()
                             & F.col("event_time").isNotNull())
                .select("user_id", "event_time", (F.col("event_type") == SESSION_END).cast("int").alias("is_end"))
