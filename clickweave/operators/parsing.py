@@ -13,24 +13,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickweave.config import KNOWN_EVENT_TYPES
-from clickweave.functions.payload import decode_utf8, is_json_object, parse_payload
+from clickweave.functions.payload import WIRE_SCHEMA, decode_utf8, is_json_object
 from clickweave.functions.times import iso_utc_timestamp, timestamp_text, utc_date_text
 
 EVENT_COLUMNS = ("event_time", "user_id", "page_url", "event_type", "event_date")
 ENRICHED_FIELDS = ("event_time", "user_id", "page_url", "event_type", "processing_time")
 
 
-def event_columns(value: Column | str = "msg_value") -> list[Column]:
-    """Projections that decode a binary payload into the five event columns."""
-    data = parse_payload(decode_utf8(value))
-    event_time = iso_utc_timestamp(data.getField("event_time"))
-    return [
-        event_time.alias("event_time"),
-        data.getField("user_id").alias("user_id"),
-        data.getField("page_url").alias("page_url"),
-        data.getField("event_type").alias("event_type"),
-        utc_date_text(event_time).alias("event_date"),
-    ]
+def _decoded(messages: DataFrame, value_col: str, keep: list) -> DataFrame:
+    """Stage 1: decode and parse the payload once into a struct ``_d`` and ``is_object``.
+
+    The parse keeps malformed or non-object text in a corrupt-record field, so the
+    same pass tells whether the payload was one JSON object.
+    """
+    text = decode_utf8(value_col)
+    parsed = F.from_json(text, WIRE_SCHEMA + ", _bad string", {"columnNameOfCorruptRecord": "_bad"})
+    staged = messages.select(*keep, parsed.alias("_d"))
+    return staged.select(*keep, (F.col("_d").isNotNull() & F.col("_d._bad").isNull()).alias("is_object"), "_d")
+
+
+def _events_from_decoded(decoded: DataFrame, keep: list) -> DataFrame:
+    """Stages 2 and 3: typed fields, then the date of the parsed time.
+
+    Each stage is its own projection so the JSON parse and the time cast run once
+    per row instead of once per derived column.
+    """
+    d = F.col("_d")
+    fields = decoded.select(
+        *keep, "is_object",
+        F.when(F.col("is_object"), iso_utc_timestamp(d.getField("event_time"))).alias("event_time"),
+        *[F.when(F.col("is_object"), d.getField(n)).alias(n) for n in ("user_id", "page_url", "event_type")])
+    return fields.select(*keep, "is_object", "event_time", "user_id", "page_url", "event_type",
+                         utc_date_text("event_time").alias("event_date"))
 
 
 def parse_events(messages: DataFrame, value_col: str = "msg_value", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -38,13 +52,15 @@ def parse_events(messages: DataFrame, value_col: str = "msg_value", keep: tuple[
 
     ``keep`` names message columns (for example ``broker_time``) to carry along.
     """
-    return messages.select(*[F.col(c) for c in keep], *event_columns(value_col))
+    cols = list(keep)
+    out = _events_from_decoded(_decoded(messages, value_col, cols), cols)
+    return out.select(*cols, *EVENT_COLUMNS)
 
 
 def with_event_columns(messages: DataFrame, value_col: str = "msg_value") -> DataFrame:
     """All message columns plus the parsed event columns and ``is_object``."""
-    text = decode_utf8(value_col)
-    return messages.select("*", is_json_object(text).alias("is_object"), *event_columns(value_col))
+    cols = list(messages.columns)
+    return _events_from_decoded(_decoded(messages, value_col, cols), cols)
 
 
 def quarantine_reason(value_col: str = "msg_value") -> Column:

@@ -30,7 +30,20 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def read_messages(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "activity_messages")
+    return spread(read_table(spark, base, "activity_messages"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over all cores when the scan yields fewer splits than cores.
+
+    A large table already has far more splits than cores and is returned as is;
+    a small file with few row groups would otherwise leave most cores idle
+    during the costly payload decode.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_lake(spark: SparkSession, path: str) -> DataFrame:
