@@ -30,40 +30,45 @@ def assign_batches(events: DataFrame, batch_seconds: int = 60, time_col: str = "
     return events.withColumn(BATCH, floor_time(time_col, batch_seconds))
 
 
-def output_rows(events: DataFrame, output: str) -> DataFrame:
-    """Rows that feed (and move the watermark of) one streaming output."""
+def output_filter(output: str):
+    """Condition selecting the rows that feed (and move the watermark of) one streaming output."""
     if output == "page_views":
-        return events.where(F.col("event_type") == PAGE_VIEW)
+        return F.col("event_type") == PAGE_VIEW
     if output == "sessions":
-        return events.where(F.col("event_type").isin(SESSION_START, SESSION_END) & F.col("user_id").isNotNull())
+        return F.col("event_type").isin(SESSION_START, SESSION_END) & F.col("user_id").isNotNull()
     if output in ("active_users", "all"):
-        return events
+        return F.lit(True)
     raise ValueError(f"unknown output {output!r}")
 
 
-def previous_watermarks(events: DataFrame, rows: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS,
-                        lag: int = 1) -> DataFrame:
+def output_rows(events: DataFrame, output: str) -> DataFrame:
+    """Rows that feed one streaming output."""
+    return events.where(output_filter(output))
+
+
+def previous_watermarks(events: DataFrame, rows: DataFrame | None, delay_seconds: int = WATERMARK_DELAY_SECONDS,
+                        lag: int = 1, output: str | None = None) -> DataFrame:
     """Per micro-batch: (batch_start, prev_watermark), the watermark ``lag`` batches back.
 
     ``lag=1`` judges batch k against the watermark after batch k-1.  Spark's
     stateful aggregates filter late rows with the watermark that was current when
     the previous batch started, which is ``lag=2``.  ``events`` holds every row of
-    the replay, so batches without rows of this output still count.
+    the replay, so batches without rows of this output still count; the list of
+    batches and the output's latest time per batch come from one aggregation.
     """
-    batches = events.select(BATCH).distinct()
-    per_batch = rows.groupBy(BATCH).agg(F.max("event_time").alias("_max"))
+    feeds = output_filter(output) if output else F.lit(True)
+    per_batch = events.groupBy(BATCH).agg(F.max(F.when(feeds, F.col("event_time"))).alias("_max"))
     before = Window.orderBy(BATCH).rowsBetween(Window.unboundedPreceding, -lag)
     prev = F.max("_max").over(before)
-    return batches.join(per_batch, BATCH, "left").select(
+    return per_batch.select(
         BATCH, F.timestamp_micros(F.unix_micros(prev) - F.lit(delay_seconds * MICROS)).alias("prev_watermark"))
 
 
 def watermarks_by_batch(events: DataFrame, output: str, delay_seconds: int = WATERMARK_DELAY_SECONDS) -> DataFrame:
     """Watermark after every batch (all batches of the replay): (batch_start, watermark)."""
-    batches = events.select(BATCH).distinct()
-    per_batch = output_rows(events, output).groupBy(BATCH).agg(F.max("event_time").alias("_max"))
+    per_batch = events.groupBy(BATCH).agg(F.max(F.when(output_filter(output), F.col("event_time"))).alias("_max"))
     upto = Window.orderBy(BATCH).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    wm = batches.join(per_batch, BATCH, "left").select(
+    wm = per_batch.select(
         BATCH, F.timestamp_micros(F.unix_micros(F.max("_max").over(upto)) - F.lit(delay_seconds * MICROS))
         .alias("watermark"))
     return wm
@@ -72,7 +77,7 @@ def watermarks_by_batch(events: DataFrame, output: str, delay_seconds: int = WAT
 def with_prev_watermark(events: DataFrame, output: str, delay_seconds: int = WATERMARK_DELAY_SECONDS,
                         lag: int = 1) -> DataFrame:
     rows = output_rows(events, output)
-    return rows.join(previous_watermarks(events, rows, delay_seconds, lag), BATCH, "left")
+    return rows.join(previous_watermarks(events, None, delay_seconds, lag, output), BATCH, "left")
 
 
 def late(bound: Column) -> Column:
@@ -117,8 +122,7 @@ def delay_sweep(events: DataFrame, output: str, window_seconds: int, delays_minu
     The per-batch maxima are computed once; each delay only adds a row per batch.
     """
     rows = output_rows(events, output).where(F.col("event_time").isNotNull())
-    per_batch = events.select(BATCH).distinct().join(
-        rows.groupBy(BATCH).agg(F.max("event_time").alias("_max")), BATCH, "left")
+    per_batch = events.groupBy(BATCH).agg(F.max(F.when(output_filter(output), F.col("event_time"))).alias("_max"))
     per_delay = per_batch.select(BATCH, "_max", F.explode(F.array(*[F.lit(d) for d in delays_minutes]))
                                  .alias("delay_minutes"))
     before = Window.partitionBy("delay_minutes").orderBy(BATCH).rowsBetween(Window.unboundedPreceding, -1)

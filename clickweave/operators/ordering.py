@@ -39,7 +39,9 @@ def with_next_row(df: DataFrame, keys: Sequence[str], order: Sequence[str], time
     in_bucket = Window.partitionBy(*keys, _B).orderBy(*[F.col(c) for c in order])
     local = data.withColumn("_next", F.lead(row).over(in_bucket))
     # First row of every (key, bucket), then the first row of the key's next bucket.
-    heads = (data.groupBy(*keys, _B).agg(F.min(row).alias("_head"))
+    # Aggregating the windowed rows reuses their (key, bucket) partitioning: no new
+    # shuffle of the large side and no second pass over the input.
+    heads = (local.groupBy(*keys, _B).agg(F.min(row).alias("_head"))
              .withColumn("_next_head", F.lead("_head").over(Window.partitionBy(*keys).orderBy(_B)))
              .select(*keys, _B, "_next_head"))
     joined = local.join(heads, on=[*keys, _B], how="left")
@@ -53,7 +55,7 @@ def count_in_ranges(points: DataFrame, ranges: DataFrame, keys: Sequence[str], p
                     measures: dict[str, Column], bucket_seconds: int = ORDER_BUCKET_SECONDS) -> DataFrame:
     """For each range, sum point measures with range_start <= point_time <= range_end.
 
-    ``points`` and ``ranges`` share ``keys``; a point only counts for ranges of
+    Measures must be non-negative.  ``points`` and ``ranges`` share ``keys``; a point only counts for ranges of
     its own key.  Instead of joining points to ranges (which pairs every point
     with every overlapping range), points and range edges are merged into one
     time-ordered sweep per key with running sums; a range's count is the running
@@ -78,10 +80,12 @@ def count_in_ranges(points: DataFrame, ranges: DataFrame, keys: Sequence[str], p
                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     running = sweep.select(*keys, _B, "_t", "_edge", "_rid",
                            *[F.sum(n).over(in_bucket).alias(n) for n in names])
-    # Points of a key's earlier buckets, from one row per (key, bucket) holding a point or an edge.
+    # Points of a key's earlier buckets, from one row per (key, bucket) holding a point or an
+    # edge.  Measures are non-negative, so a bucket's total is its largest running sum; taking
+    # it from the windowed rows reuses their partitioning.
     before = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (sweep.groupBy(*keys, _B)
-               .agg(*[F.sum(n).alias(n) for n in names])
+    offsets = (running.groupBy(*keys, _B)
+               .agg(*[F.max(n).alias(n) for n in names])
                .select(*keys, _B, *[F.coalesce(F.sum(n).over(before), F.lit(0)).alias("_off_" + n) for n in names]))
     at_edges = running.where(F.col("_edge") != 1).join(offsets, on=[*keys, _B], how="left")
     signed = {n: (F.col(n) + F.coalesce(F.col("_off_" + n), F.lit(0)))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickweave.config import KNOWN_EVENT_TYPES
-from clickweave.functions.payload import WIRE_SCHEMA, decode_utf8, is_json_object
+from clickweave.functions.payload import EVENT_FIELDS, WIRE_SCHEMA, decode_utf8, is_json_object
 from clickweave.functions.times import iso_utc_timestamp, timestamp_text, utc_date_text
 
 EVENT_COLUMNS = ("event_time", "user_id", "page_url", "event_type", "event_date")
@@ -21,28 +21,29 @@ ENRICHED_FIELDS = ("event_time", "user_id", "page_url", "event_type", "processin
 
 
 def _decoded(messages: DataFrame, value_col: str, keep: list) -> DataFrame:
-    """Stage 1: decode and parse the payload once into a struct ``_d`` and ``is_object``.
+    """Stage 1: decode and parse each payload exactly once.
 
     The parse keeps malformed or non-object text in a corrupt-record field, so the
-    same pass tells whether the payload was one JSON object.
+    same pass tells whether the payload was one JSON object.  The parsed fields
+    are released through a one-element ``inline`` generator: filters on event
+    fields then stay above it instead of being pushed down with a fresh copy of
+    the JSON parse for every column they mention.
     """
     text = decode_utf8(value_col)
     parsed = F.from_json(text, WIRE_SCHEMA + ", _bad string", {"columnNameOfCorruptRecord": "_bad"})
     staged = messages.select(*keep, parsed.alias("_d"))
-    return staged.select(*keep, (F.col("_d").isNotNull() & F.col("_d._bad").isNull()).alias("is_object"), "_d")
+    d = F.col("_d")
+    fields = F.struct(*[d.getField(n).alias("_f_" + n) for n in EVENT_FIELDS],
+                      (d.isNotNull() & d.getField("_bad").isNull()).alias("is_object"))
+    return staged.select(*keep, F.inline(F.array(fields)))
 
 
 def _events_from_decoded(decoded: DataFrame, keep: list) -> DataFrame:
-    """Stages 2 and 3: typed fields, then the date of the parsed time.
-
-    Each stage is its own projection so the JSON parse and the time cast run once
-    per row instead of once per derived column.
-    """
-    d = F.col("_d")
+    """Stages 2 and 3: typed fields, then the date of the parsed time."""
     fields = decoded.select(
         *keep, "is_object",
-        F.when(F.col("is_object"), iso_utc_timestamp(d.getField("event_time"))).alias("event_time"),
-        *[F.when(F.col("is_object"), d.getField(n)).alias(n) for n in ("user_id", "page_url", "event_type")])
+        F.when(F.col("is_object"), iso_utc_timestamp(F.col("_f_event_time"))).alias("event_time"),
+        *[F.when(F.col("is_object"), F.col("_f_" + n)).alias(n) for n in ("user_id", "page_url", "event_type")])
     return fields.select(*keep, "is_object", "event_time", "user_id", "page_url", "event_type",
                          utc_date_text("event_time").alias("event_date"))
 
