@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickweave.config import KNOWN_EVENT_TYPES
-from clickweave.functions.payload import EVENT_FIELDS, WIRE_SCHEMA, decode_utf8, is_json_object
+from clickweave.functions.payload import EVENT_FIELDS, WIRE_SCHEMA, decode_utf8
 from clickweave.functions.times import iso_utc_timestamp, timestamp_text, utc_date_text
 
 EVENT_COLUMNS = ("event_time", "user_id", "page_url", "event_type", "event_date")
@@ -65,31 +65,34 @@ def with_event_columns(messages: DataFrame, value_col: str = "msg_value") -> Dat
 
 
 def quarantine_reason(value_col: str = "msg_value") -> Column:
-    """First reason a message is unusable as an event, or null when it is valid."""
-    raw = F.col(value_col).cast("string")
-    data = F.from_json(raw, "event_time string, user_id string, page_url string, event_type string")
-    not_json = (F.col(value_col).isNull() | (F.length(F.col(value_col)) == 0)
-                | ~F.is_valid_utf8(raw) | ~is_json_object(raw))
-    et, uid, etype, url = (data.getField(n) for n in ("event_time", "user_id", "event_type", "page_url"))
+    """First reason a decoded message is unusable as an event, or null when it is valid.
+
+    Works on the columns of the shared decode: ``_utf8`` (payload is valid UTF-8),
+    ``is_object`` and the raw ``_f_*`` fields.
+    """
+    value = F.col(value_col)
+    not_json = value.isNull() | (F.length(value) == 0) | ~F.col("_utf8") | ~F.col("is_object")
+    uid, etype = F.col("_f_user_id"), F.col("_f_event_type")
     return (F.when(not_json, F.lit("not_json"))
-            .when(iso_utc_timestamp(et).isNull(), F.lit("bad_time"))
+            .when(iso_utc_timestamp(F.col("_f_event_time")).isNull(), F.lit("bad_time"))
             .when(uid.isNull() | (uid == F.lit("")), F.lit("no_user"))
             .when(etype.isNull(), F.lit("no_type"))
             .when(~etype.isin(*KNOWN_EVENT_TYPES), F.lit("unknown_type"))
-            .when(url.isNull(), F.lit("no_url")))
+            .when(F.col("_f_page_url").isNull(), F.lit("no_url")))
 
 
 def split_messages(messages: DataFrame, value_col: str = "msg_value") -> tuple[DataFrame, DataFrame]:
     """(accepted parsed events, quarantined messages with reason).
 
-    Both outputs come from one tagged projection, so every input row lands in
-    exactly one of them.
+    Both outputs come from one tagged decode, so every input row lands in
+    exactly one of them, and the payload is parsed once per row.
     """
-    tagged = messages.select("*", quarantine_reason(value_col).alias("reason"))
-    accepted = parse_events(tagged.where(F.col("reason").isNull()), value_col)
+    cols = list(messages.columns)
+    flagged = messages.select("*", F.is_valid_utf8(F.col(value_col).cast("string")).alias("_utf8"))
+    tagged = _decoded(flagged, value_col, [*cols, "_utf8"]).select("*", quarantine_reason(value_col).alias("reason"))
+    accepted = _events_from_decoded(tagged.where(F.col("reason").isNull()), []).select(*EVENT_COLUMNS)
     quarantined = tagged.where(F.col("reason").isNotNull()).select(
-        "kafka_partition", "kafka_offset", "broker_time",
-        decode_utf8(value_col).alias("raw_value"), "reason")
+        "kafka_partition", "kafka_offset", "broker_time", decode_utf8(value_col).alias("raw_value"), "reason")
     return accepted, quarantined
 
 

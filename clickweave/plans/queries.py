@@ -17,6 +17,7 @@ from clickweave.functions.times import floor_time
 from clickweave.operators import lateness, models, reports, serving, sessions, sketches, windows
 from clickweave.operators.parsing import (
     enrich_events,
+    quarantine_counts,
     parse_events,
     read_enriched,
     split_messages,
@@ -391,3 +392,17 @@ def session_completion_model(spark, data_dir, split_time: str = "2024-03-09 00:0
     """Chance that a session completes, from its first two minutes of activity."""
     feats = models.completion_features(sessions_with_timeout(spark, data_dir), events(spark, data_dir))
     return models.completion_model(feats, split_time)
+
+
+# --- sink bookkeeping -------------------------------------------------------------------------
+
+def quarantine_reason_counts(spark, data_dir):
+    """Quarantined messages per reason, as the validation step logs them."""
+    _, bad = split_messages(read_messages(ensure_utc(spark), data_dir))
+    return quarantine_counts(bad)
+
+
+def rejected_rows_per_batch(spark, data_dir):
+    """Update rows per batch that the serving table's key constraints reject."""
+    _, rejected = serving.split_by_key_constraints(read_table(ensure_utc(spark), data_dir, "view_count_batches"))
+    return serving.rejected_per_batch(rejected)
