@@ -32,8 +32,13 @@ ORDER_BUCKET_SECONDS = 3600
 
 
 def build_session(master: str | None = None, app_name: str = "clickweave",
-                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
-    """Create (or fetch) a session with the settings the library relies on."""
+                  shuffle_partitions: int | None = None, extra: dict | None = None,
+                  rocksdb_state: bool = False) -> SparkSession:
+    """Create (or fetch) a session with the settings the library relies on.
+
+    ``rocksdb_state`` keeps streaming state (windows, open sessions) in RocksDB
+    instead of executor memory, for outputs with many keys.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -49,6 +54,9 @@ def build_session(master: str | None = None, app_name: str = "clickweave",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if rocksdb_state:
+        conf["spark.sql.streaming.stateStore.providerClass"] = (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     conf.update(extra or {})
     for k, v in conf.items():
         builder = builder.config(k, v)

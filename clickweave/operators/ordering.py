@@ -92,3 +92,20 @@ def count_in_ranges(points: DataFrame, ranges: DataFrame, keys: Sequence[str], p
               * F.when(F.col("_edge") == 2, F.lit(1)).otherwise(F.lit(-1)) for n in names}
     per_range = at_edges.groupBy("_rid").agg(*[F.sum(signed[n]).alias(n) for n in names])
     return per_range.select(*[F.col("_rid").getField(c).alias(c) for c in range_ids], *names)
+
+
+def top_k_per_group(df: DataFrame, groups: Sequence[str], order: Sequence[Column], k: int,
+                    rank_col: str = "rank", salt_buckets: int = 64, salt_cols: Sequence[str] = ()) -> DataFrame:
+    """The first ``k`` rows of every group in ``order`` (a strict total order), with their rank.
+
+    A group with very many rows (a day with millions of distinct pages) is first
+    cut to ``k`` rows within each of ``salt_buckets`` hash slices of ``salt_cols``;
+    only those survivors are ranked per group, so no task sorts a whole group.
+    """
+    groups = list(groups)
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in salt_cols]), F.lit(salt_buckets)) if salt_cols else F.lit(0)
+    sliced = df.withColumn("_slice", salt)
+    local = Window.partitionBy(*groups, "_slice").orderBy(*order)
+    survivors = sliced.withColumn("_r", F.row_number().over(local)).where(F.col("_r") <= k).drop("_r", "_slice")
+    ranked = survivors.withColumn(rank_col, F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))
+    return ranked.where(F.col(rank_col) <= k).withColumn(rank_col, F.col(rank_col).cast("int"))

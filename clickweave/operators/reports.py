@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clickweave.config import CLICK, KNOWN_EVENT_TYPES, PAGE_VIEW, SESSION_END, SESSION_START
 from clickweave.functions.times import MICROS, utc_date_text, week_start
-from clickweave.operators.ordering import count_in_ranges, with_next_row
+from clickweave.operators.ordering import count_in_ranges, top_k_per_group, with_next_row
 
 
 def _views(events: DataFrame, *required: str) -> DataFrame:
@@ -32,9 +32,9 @@ def top_pages_daily(events: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` most viewed pages of each day; ties by page in code point order."""
     counts = _views(events, "event_date", "page_url").groupBy("event_date", "page_url").agg(
         F.count(F.lit(1)).alias("view_count"))
-    w = Window.partitionBy("event_date").orderBy(F.col("view_count").desc(), F.col("page_url"))
-    ranked = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
-    return ranked.select("event_date", F.col("rank").cast("int"), "page_url", "view_count")
+    ranked = top_k_per_group(counts, ["event_date"], [F.col("view_count").desc(), F.col("page_url")], n,
+                             salt_cols=["page_url"])
+    return ranked.select("event_date", "rank", "page_url", "view_count")
 
 
 def unique_visitors_per_page(events: DataFrame) -> DataFrame:
@@ -133,12 +133,11 @@ def page_transitions(events: DataFrame, max_gap_seconds: int = 1800) -> DataFram
 
 def next_page_model(transitions: DataFrame, top: int = 3) -> DataFrame:
     """Per page, the ``top`` most likely next pages with their transition probability."""
-    w_total = Window.partitionBy("from_url")
-    probs = transitions.withColumn(
-        "probability", (F.col("transitions") / F.sum("transitions").over(w_total)).cast("double"))
-    w = Window.partitionBy("from_url").orderBy(F.col("probability").desc(), F.col("to_url"))
-    ranked = probs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
-    return ranked.select("from_url", F.col("rank").cast("int"), "to_url", "probability")
+    totals = transitions.groupBy("from_url").agg(F.sum("transitions").alias("_total"))
+    ranked = top_k_per_group(transitions, ["from_url"], [F.col("transitions").desc(), F.col("to_url")], top,
+                             salt_cols=["to_url"])
+    return ranked.join(totals, "from_url").select(
+        "from_url", "rank", "to_url", (F.col("transitions") / F.col("_total")).cast("double").alias("probability"))
 
 
 def checkout_funnel_daily(events: DataFrame) -> DataFrame:

@@ -92,10 +92,48 @@ sessions AS (
 """
 
 
+# A replay of the topic with one micro-batch per broker-time minute, and per output the
+# watermark after each batch (wm) and after the previous batch (prev_wm), 2 minutes behind
+# the latest event time of the output's rows.
+REPLAY = r"""
+replay AS (
+    SELECT *, date_trunc('minute', broker_time) AS batch_start FROM events
+),
+batch_max AS (
+    SELECT batch_start,
+           max(event_time) FILTER (WHERE event_type = 'page_view') AS mx,
+           max(event_time) AS mx_all,
+           max(event_time) FILTER (WHERE event_type IN ('session_start', 'session_end') AND user_id IS NOT NULL) AS mx_s
+    FROM replay GROUP BY 1
+),
+wm_page_views AS (
+    SELECT batch_start,
+           max(mx) OVER (ORDER BY batch_start ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - INTERVAL 2 MINUTE AS wm,
+           max(mx) OVER (ORDER BY batch_start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 2 MINUTE AS prev_wm
+    FROM batch_max
+),
+wm_all AS (
+    SELECT batch_start,
+           max(mx_all) OVER (ORDER BY batch_start ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - INTERVAL 2 MINUTE AS wm,
+           max(mx_all) OVER (ORDER BY batch_start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 2 MINUTE AS prev_wm
+    FROM batch_max
+),
+wm_sessions AS (
+    SELECT batch_start,
+           max(mx_s) OVER (ORDER BY batch_start ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - INTERVAL 2 MINUTE AS wm,
+           max(mx_s) OVER (ORDER BY batch_start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 2 MINUTE AS prev_wm
+    FROM batch_max
+)
+"""
+
+
 def reference_sql(name: str) -> str:
     """SQL of one job with the shared fragments filled in."""
     text = (SQL_DIR / f"{name}.sql").read_text()
     text = text.replace("{sessions_900}", SESSIONS.format(source="events", timeout=900))
     text = text.replace("{sessions_86400}", SESSIONS.format(source="events", timeout=86400))
+    text = text.replace("{lake_sessions_900}", SESSIONS.format(source="lake", timeout=900))
+    text = text.replace("{kept_sessions_900}", SESSIONS.format(source="kept_markers", timeout=900))
+    text = text.replace("{replay}", REPLAY)
     text = text.replace("{events}", PARSED_EVENTS).replace("{lake}", LAKE)
     return text.strip() + "\n"
