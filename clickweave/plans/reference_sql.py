@@ -127,9 +127,9 @@ wm_sessions AS (
 """
 
 
-def reference_sql(name: str) -> str:
-    """SQL of one job with the shared fragments filled in."""
-    text = (SQL_DIR / f"{name}.sql").read_text()
+def reference_sql(name: str, folder: Path | None = None) -> str:
+    """SQL of one job (from ``folder``, by default the library's) with the shared fragments filled in."""
+    text = ((folder or SQL_DIR) / f"{name}.sql").read_text()
     text = text.replace("{sessions_900}", SESSIONS.format(source="events", timeout=900))
     text = text.replace("{sessions_86400}", SESSIONS.format(source="events", timeout=86400))
     text = text.replace("{lake_sessions_900}", SESSIONS.format(source="lake", timeout=900))
