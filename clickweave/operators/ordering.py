@@ -41,7 +41,10 @@ def with_next_row(df: DataFrame, keys: Sequence[str], order: Sequence[str], time
     # First row of every (key, bucket), then the first row of the key's next bucket.
     # Aggregating the windowed rows reuses their (key, bucket) partitioning: no new
     # shuffle of the large side and no second pass over the input.
-    heads = (local.groupBy(*keys, _B).agg(F.min(row).alias("_head"))
+    # (The last-row flag ties the aggregate to the window output, so column pruning cannot
+    # send this branch back to the source.)
+    heads = (local.groupBy(*keys, _B).agg(F.min(F.struct(row.alias("r"), F.col("_next").isNull().alias("last")))
+                                          .getField("r").alias("_head"))
              .withColumn("_next_head", F.lead("_head").over(Window.partitionBy(*keys).orderBy(_B)))
              .select(*keys, _B, "_next_head"))
     joined = local.join(heads, on=[*keys, _B], how="left")
