@@ -109,3 +109,21 @@ def ship_package(spark: SparkSession) -> None:
                                   root_dir=os.path.dirname(package_dir), base_dir=os.path.basename(package_dir))
     sc.addPyFile(archive)
     _SHIPPED.add(id(sc))
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder, registered with the context.
+
+    It is the cluster's ``spark.checkpoint.dir`` when set; only a session without
+    one gets a private folder (see ``work_dir``).
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        work_dir(spark, "checkpoint")
+        base = spark.conf.get("spark.checkpoint.dir")
+    sc.setCheckpointDir(base)
+    return sc.getCheckpointDir()

@@ -16,7 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickweave.config import CLICK, PAGE_VIEW, SESSION_END, SESSION_START
+from clickweave.config import CLICK, PAGE_VIEW, SESSION_END, SESSION_START, ensure_checkpoint_dir
 from clickweave.functions.times import MICROS, floor_time
 from clickweave.operators.ordering import count_in_ranges
 
@@ -62,7 +62,10 @@ def kmeans_segments(features: DataFrame, k: int = 5, seed: int = 7, max_rounds:
     until no user changes segment, so every centre is the mean of its users and
     every user sits with its nearest centre (ties to the smaller segment).
     """
-    feats = features.persist()
+    ensure_checkpoint_dir(features.sparkSession)
+    # Written once to the shared checkpoint folder: every round rereads it instead of
+    # recomputing the features, and a lost executor costs nothing.
+    feats = features.checkpoint(eager=True)
     vec = VectorAssembler(inputCols=list(SEGMENT_FEATURES), outputCol="_v").transform(feats)
     model = KMeans(k=k, seed=seed, featuresCol="_v", maxIter=100, tol=0.0).fit(vec)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
@@ -156,7 +159,7 @@ def completion_features(sessions: DataFrame, events: DataFrame, horizon_seconds:
                 "n_clicks": (t == CLICK).cast("int"), "n_starts": (t == SESSION_START).cast("int"),
                 "n_ends": (t == SESSION_END).cast("int")}
     counts = count_in_ranges(rows, ranges, ["user_id"], "event_time", ["user_id", "session_start_time", "label"],
-                             "session_start_time", "_end", measures).persist()
+                             "session_start_time", "_end", measures)
     hour = F.hour(F.col("session_start_time")) * 2 * math.pi / 24
     return counts.select("*", (F.col("n_ends") > 0).cast("double").alias("has_end"),
                          F.sin(hour).alias("hour_sin"), F.cos(hour).alias("hour_cos"))
@@ -168,6 +171,8 @@ COMPLETION_INPUTS = ("n_events", "n_views", "n_clicks", "n_starts", "n_ends", "h
 def completion_model(features: DataFrame, split_time: str) -> DataFrame:
     """Logistic regression on sessions starting before ``split_time``; scores the rest."""
     cut = F.lit(split_time).cast("timestamp")
+    ensure_checkpoint_dir(features.sparkSession)
+    features = features.checkpoint(eager=True)
     data = VectorAssembler(inputCols=list(COMPLETION_INPUTS), outputCol="_x").transform(
         features.select("user_id", "session_start_time", "label", *[F.col(c).cast("double") for c in COMPLETION_INPUTS]))
     train = data.where(F.col("session_start_time") < cut)

@@ -25,19 +25,28 @@ def message_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: in
     return read_message_files_stream(spark, data_dir, max_files_per_trigger, file_glob=MESSAGES_FILE)
 
 
-def write_lake(events: DataFrame, path: str) -> None:
+# Writer tasks per event date: a busy day is split over this many files instead of one task.
+FILES_PER_DATE = 16
+
+
+def write_lake(events: DataFrame, path: str, files_per_date: int = FILES_PER_DATE) -> None:
     """Write events to a lake partitioned by event_date, replacing only the dates present.
 
     Dynamic partition overwrite touches only the partitions in ``events`` (the
     null date included), so writing the same input twice leaves the same lake.
-    The write is one Spark job whose output is committed at job end.
+    Rows are grouped by date and a hash slice of the row, so one busy date is
+    written by several tasks; the slice is a hash, not a random number, so a
+    retried task sends every row to the same place.  The write is one Spark job
+    whose output is committed at job end.
     """
     spark = events.sparkSession
+    cols = ["event_time", "user_id", "page_url", "event_type", "event_date"]
+    slice_ = F.pmod(F.xxhash64(*cols), F.lit(files_per_date))
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        (events.select("event_time", "user_id", "page_url", "event_type", "event_date")
-         .repartition("event_date").write.mode("overwrite").partitionBy("event_date").parquet(path))
+        (events.select(*cols).repartition(F.col("event_date"), slice_)
+         .write.mode("overwrite").partitionBy("event_date").parquet(path))
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
