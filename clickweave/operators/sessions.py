@@ -17,13 +17,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickweave.config import SESSION_END, SESSION_START, SESSION_TIMEOUT_SECONDS
+from clickweave.config import SESSION_END, SESSION_START, SESSION_TIMEOUT_SECONDS, ensure_checkpoint_dir
 from clickweave.functions.times import MICROS, micros_between, seconds_between
 from clickweave.operators.ordering import with_next_row
 
 SESSION_COLUMNS = ("user_id", "session_start_time", "session_end_time", "session_duration_seconds")
 
 
+def user_activity(events: DataFrame, materialize: bool = True) -> DataFrame:
+    """The narrow rows that session reports need: (user_id, event_time, event_type) with both set.
+
+    Reports that pair sessions with page views read events twice; writing these
+    narrow rows once to the checkpoint folder means the raw payloads are decoded
+    once, and the write also cuts the lineage.
+    """
+    rows = events.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull()).select(
+        "user_id", "event_time", "event_type")
+    if not materialize:
+        return rows
+    ensure_checkpoint_dir(events.sparkSession)
+    return rows.checkpoint(eager=True)
+
+
 def session_markers(events: DataFrame, user_col: str = "user_id", time_col: str = "event_time") -> DataFrame:
     """Start and end markers with a user and a time: (user_id, event_time, is_end)."""
     return (events

@@ -200,7 +200,8 @@ def session_duration_stats_daily(spark, data_dir):
 
 
 def pages_per_session(spark, data_dir):
-    return reports.sessions_with_page_views(sessions_with_timeout(spark, data_dir), events(spark, data_dir))
+    activity = sessions.user_activity(events(spark, data_dir))
+    return reports.sessions_with_page_views(sessions.sessionize(activity, SESSION_TIMEOUT_SECONDS), activity)
 
 
 def bounce_sessions_daily(spark, data_dir):
@@ -390,7 +391,8 @@ def page_view_forecast(spark, data_dir, test_day: str = "2024-03-10 00:00:00"):
 
 def session_completion_model(spark, data_dir, split_time: str = "2024-03-09 00:00:00"):
     """Chance that a session completes, from its first two minutes of activity."""
-    feats = models.completion_features(sessions_with_timeout(spark, data_dir), events(spark, data_dir))
+    activity = sessions.user_activity(events(spark, data_dir))
+    feats = models.completion_features(sessions.sessionize(activity, SESSION_TIMEOUT_SECONDS), activity)
     return models.completion_model(feats, split_time)
 
 
