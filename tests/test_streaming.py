@@ -8,7 +8,7 @@ from clickweave.operators import lateness, sessions, windows
 from clickweave.operators.parsing import parse_events
 from clickweave.sources.streams import read_message_files_stream
 from clickweave.streaming import jobs
-from clickweave.streaming.sinks import start_upsert
+from clickweave.streaming.sinks import UpsertTable, start_upsert
 from conftest import rows_of
 from replay_helpers import message, stage_replay, to_frame
 
@@ -84,3 +84,81 @@ def test_live_session_stream_matches_batch_rules_over_kept_markers(spark):
     assert live == want
     users = {r[0] for r in live}
     assert {"a", "c", "d", "e"} <= users and "b" in users
+
+
+def test_session_stream_resumes_with_open_sessions(spark):
+    rows = session_replay_rows()
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    src = f"{root}/src"
+    # First run sees the first half of the micro-batches, with sessions still open.
+    stage_replay(rows[:6], src)
+    trigger = {"processingTime": "0 seconds"}
+    q = jobs.start_session_history(read_message_files_stream(spark, src, 1), f"{root}/history", f"{root}/ck", trigger)
+    q.processAllAvailable()
+    q.stop()
+    stage_more(rows, 6, src)
+    q = jobs.start_session_history(read_message_files_stream(spark, src, 1), f"{root}/history", f"{root}/ck", trigger)
+    q.processAllAvailable()
+    q.stop()
+    resumed = rows_of(spark.read.parquet(f"{root}/history"))
+    kept = lateness.kept_markers(replay(spark, rows))
+    assert resumed == rows_of(sessions.sessionize(kept.where(F.col("user_id") != "zz"), 900))
+
+
+def stage_more(rows, start, src):
+    """Add the broker minutes of ``rows[start:]`` as later files of the same replay folder."""
+    import os
+
+    later = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    stage_replay(rows[start:], later)
+    existing = len(os.listdir(src))
+    for i, name in enumerate(sorted(os.listdir(later))):
+        target = os.path.join(src, f"batch-{existing + i:05d}.parquet")
+        with open(os.path.join(later, name), "rb") as a, open(target, "wb") as b:
+            b.write(a.read())
+        os.utime(target, (1_700_000_000 + i, 1_700_000_000 + i))
+
+
+class FailingOnce(UpsertTable):
+    """An upsert table whose write fails the first time it sees batch 1."""
+
+    failed = False
+
+    def write_batch(self, batch, batch_id):
+        if batch_id == 1 and not FailingOnce.failed:
+            FailingOnce.failed = True
+            super().write_batch(batch, batch_id)
+            raise RuntimeError("sink unavailable")
+        super().write_batch(batch, batch_id)
+
+
+def test_failed_sink_batch_is_reapplied_on_restart(spark):
+    rows = late_page_views()
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    src = stage_replay(rows, f"{root}/src")
+    cols = ["window_start", "window_end", "page_url", "view_count"]
+    table = FailingOnce(f"{root}/table", ["window_start", "page_url"], cols,
+                        required=["window_start", "window_end", "page_url"])
+    stream = jobs.define_events(read_message_files_stream(spark, src, max_files_per_trigger=1))
+    q = start_upsert(jobs.page_view_stream(stream), table, f"{root}/ck")
+    try:
+        q.awaitTermination()
+    except Exception as err:
+        assert "sink unavailable" in str(err)
+    assert FailingOnce.failed
+    stream = jobs.define_events(read_message_files_stream(spark, src, max_files_per_trigger=1))
+    start_upsert(jobs.page_view_stream(stream), table, f"{root}/ck").awaitTermination()
+    kept = lateness.kept_tumbling(replay(spark, rows), "page_views", 60, lag=2)
+    assert rows_of(table.read(spark)) == rows_of(windows.page_view_counts(kept))
+
+
+def test_stateless_feeds_match_batch(spark, data_root):
+    from clickweave.plans import lake_jobs, queries
+
+    d = f"{data_root}/odd"
+    assert rows_of(lake_jobs.stream_enriched_feed(spark, d)) == rows_of(queries.enriched_events(spark, d))
+    assert rows_of(lake_jobs.ingest_events_to_lake(spark, d)) == rows_of(queries.parsed_events(spark, d))
+    counts = {r.output: r.row_count for r in lake_jobs.run_all_outputs(spark, d).collect()}
+    n = queries.parsed_events(spark, d).count()
+    assert counts["lake"] == n and counts["enriched_feed"] == n
+    assert counts["user_sessions"] >= spark.read.parquet(f"{d}/user_sessions.parquet").count()
