@@ -81,7 +81,8 @@ class OutputPaths:
 
 
 def start_all(messages: DataFrame, root: str, processing_time=None, page_view_base: DataFrame | None = None,
-              session_base: DataFrame | None = None, feed_servers: str | None = None, trigger: dict | None = None):
+              session_base: DataFrame | None = None, feed_servers: str | None = None, trigger: dict | None = None,
+              feed_topic: str = "enriched_activity"):
     """Start the lake, feed, page-view, active-user and session outputs from one message stream.
 
     Returns the queries and the three upsert tables; wait with
@@ -93,7 +94,7 @@ def start_all(messages: DataFrame, root: str, processing_time=None, page_view_ba
         user_session_table(p.user_sessions, session_base)
     queries = [
         start_lake(events, p.lake, p.ck_lake, trigger),
-        start_feed(enrich_events(events, processing_time), p.ck_feed, p.feed, feed_servers, trigger=trigger),
+        start_feed(enrich_events(events, processing_time), p.ck_feed, p.feed, feed_servers, feed_topic, trigger),
         start_upsert(page_view_stream(events), pv, p.ck_page_views, trigger=trigger),
         start_upsert(active_user_stream(events), au, p.ck_active_users, trigger=trigger),
         start_upsert(session_stream(events), us, p.ck_sessions, output_mode="append", trigger=trigger),
