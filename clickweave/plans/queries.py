@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweave.config import SESSION_TIMEOUT_SECONDS, ensure_utc
+from clickweave.config import SESSION_TIMEOUT_SECONDS, ensure_checkpoint_dir, ensure_utc
 from clickweave.operators import lake as lake_ops
 from clickweave.operators import messages as msg_ops
 from clickweave.functions.times import floor_time
@@ -296,10 +296,18 @@ def session_table_audit(spark, data_dir):
 # computed from the per-batch watermark table, then the ordinary batch operators
 # build the final tables.
 
-def replay_events(spark, data_dir):
-    """Parsed events with their message position and broker-minute micro-batch."""
-    ev = events(spark, data_dir, keep=("kafka_partition", "kafka_offset", "broker_time"))
-    return lateness.assign_batches(ev, 60)
+def replay_events(spark, data_dir, materialize: bool = True):
+    """Parsed events with their message position and broker-minute micro-batch.
+
+    The stream evaluations read these rows several times (per-batch watermarks,
+    then the rows themselves, for up to three outputs), so by default they are
+    written once to the checkpoint folder and the payloads are decoded once.
+    """
+    ev = lateness.assign_batches(events(spark, data_dir, keep=("kafka_partition", "kafka_offset", "broker_time")), 60)
+    if not materialize:
+        return ev
+    ensure_checkpoint_dir(spark)
+    return ev.checkpoint(eager=True)
 
 
 def stream_page_view_counts(spark, data_dir):
