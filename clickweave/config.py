@@ -72,18 +72,26 @@ def ensure_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for intermediate tables under the cluster's shared checkpoint folder.
+_PRIVATE_BASE: list[str] = []
+
+
+def shared_base(spark: SparkSession) -> str:
+    """The cluster's shared folder for intermediate data (``spark.checkpoint.dir``).
 
-    The folder comes from ``spark.checkpoint.dir``.  Only when that is unset (a
-    local session) a private temporary folder is created and registered.
+    A session without that setting (a local one) gets one private temporary
+    folder per process instead.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = tempfile.mkdtemp(prefix="clickweave-")
-        spark.conf.set("spark.checkpoint.dir", base)
-        spark.sparkContext.setCheckpointDir(base)
-    path = base.rstrip("/") + f"/{name}-{uuid.uuid4().hex[:12]}"
+    if base:
+        return base
+    if not _PRIVATE_BASE:
+        _PRIVATE_BASE.append(tempfile.mkdtemp(prefix="clickweave-"))
+    return _PRIVATE_BASE[0]
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for intermediate tables under the shared folder."""
+    path = shared_base(spark).rstrip("/") + f"/{name}-{uuid.uuid4().hex[:12]}"
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path
@@ -104,7 +112,8 @@ def ship_package(spark: SparkSession) -> None:
     import shutil
 
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = work_dir(spark, "package")
+    # A driver-side build artefact: addPyFile uploads it to every executor.
+    target = tempfile.mkdtemp(prefix="clickweave-package-")
     archive = shutil.make_archive(os.path.join(target, "clickweave"), "zip",
                                   root_dir=os.path.dirname(package_dir), base_dir=os.path.basename(package_dir))
     sc.addPyFile(archive)
@@ -112,18 +121,15 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, registered with the context.
-
-    It is the cluster's ``spark.checkpoint.dir`` when set; only a session without
-    one gets a private folder (see ``work_dir``).
-    """
-    sc = spark.sparkContext
+    """The folder ``DataFrame.checkpoint`` writes to, registered with the context if needed."""
+    base = shared_base(spark)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Spark Connect sessions take the folder from the configuration alone.
+        return base
     current = sc.getCheckpointDir()
     if current:
         return current
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        work_dir(spark, "checkpoint")
-        base = spark.conf.get("spark.checkpoint.dir")
     sc.setCheckpointDir(base)
     return sc.getCheckpointDir()

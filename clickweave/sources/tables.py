@@ -40,8 +40,13 @@ def spread(df: DataFrame) -> DataFrame:
     a small file with few row groups would otherwise leave most cores idle
     during the costly payload decode.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to the context (Spark Connect) read as is.
+        return df
+    if splits < cores:
         return df.repartition(cores)
     return df
 
