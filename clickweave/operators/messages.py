@@ -56,3 +56,18 @@ def partition_offset_gaps(messages: DataFrame) -> DataFrame:
     return res.select("topic", "kafka_partition", "min_offset", "max_offset", "messages",
                       (F.col("max_offset") - F.col("min_offset") + 1 - F.col("messages")).alias("missing"),
                       "first_broker_time", "last_broker_time")
+
+
+def partition_lateness_hourly(events: DataFrame, late_seconds: int = 120) -> DataFrame:
+    """Per topic partition and broker hour: messages, messages with a time, mean and maximum
+    lateness (broker_time - event_time, seconds) and messages later than ``late_seconds``.
+
+    A partition whose lateness jumps points at a lagging producer or consumer.
+    """
+    late_us = F.unix_micros("broker_time") - F.unix_micros("event_time")
+    hour = F.timestamp_micros(F.floor(F.unix_micros("broker_time") / F.lit(3_600_000_000)) * F.lit(3_600_000_000))
+    return events.groupBy("kafka_partition", hour.alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("messages"), F.count("event_time").alias("timed_messages"),
+        (F.avg(late_us) / F.lit(1_000_000)).cast("double").alias("mean_lateness_seconds"),
+        (F.max(late_us) / F.lit(1_000_000)).cast("double").alias("max_lateness_seconds"),
+        F.count(F.when(late_us > F.lit(late_seconds * 1_000_000), 1)).alias("late_messages"))

@@ -219,3 +219,24 @@ def session_duration_stats_daily(sessions: DataFrame) -> DataFrame:
         F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY session_duration_seconds)").cast("long")
         .alias("median_seconds"),
         F.max(d).alias("max_seconds"))
+
+
+def page_dwell_time_daily(events: DataFrame, max_gap_seconds: int = 1800) -> DataFrame:
+    """Per day and page: how long users stay before their next page view.
+
+    For every page view followed by the same user's next view within
+    ``max_gap_seconds`` (views ordered by time, then page), the dwell time is the
+    whole seconds until that next view.  Reports views with a next view, mean,
+    lower median and maximum dwell.  The median is exact: dwell times take at
+    most ``max_gap_seconds + 1`` distinct values per group.
+    """
+    views = _views(events, "user_id", "event_time", "page_url").select("user_id", "event_time", "page_url",
+                                                                        "event_date")
+    nxt = with_next_row(views, ["user_id"], ["event_time", "page_url"], "event_time")
+    gap = F.unix_micros("next_event_time") - F.unix_micros("event_time")
+    dwell = nxt.where(F.col("next_event_time").isNotNull() & (gap <= F.lit(max_gap_seconds * MICROS))).select(
+        "event_date", "page_url", F.floor(gap / F.lit(MICROS)).cast("long").alias("dwell"))
+    return dwell.groupBy("event_date", "page_url").agg(
+        F.count(F.lit(1)).alias("views"), F.avg("dwell").cast("double").alias("mean_dwell_seconds"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY dwell)").cast("long").alias("median_dwell_seconds"),
+        F.max("dwell").alias("max_dwell_seconds"))

@@ -416,3 +416,13 @@ def rejected_rows_per_batch(spark, data_dir):
     """Update rows per batch that the serving table's key constraints reject."""
     _, rejected = serving.split_by_key_constraints(read_table(ensure_utc(spark), data_dir, "view_count_batches"))
     return serving.rejected_per_batch(rejected)
+
+
+def page_dwell_time_daily(spark, data_dir):
+    """Time users stay on each page before their next view, per day."""
+    return reports.page_dwell_time_daily(events(spark, data_dir), 1800)
+
+
+def partition_lateness_hourly(spark, data_dir):
+    """Lateness of delivered messages per topic partition and broker hour."""
+    return msg_ops.partition_lateness_hourly(events(spark, data_dir, keep=("kafka_partition", "broker_time")))
