@@ -26,9 +26,11 @@ SESSION_START = "session_start"
 SESSION_END = "session_end"
 KNOWN_EVENT_TYPES = (PAGE_VIEW, CLICK, SESSION_START, SESSION_END)
 
-# Width of the time buckets that split one user's ordered rows across tasks,
-# so that a very active user never lands in a single task.
-ORDER_BUCKET_SECONDS = 3600
+# Width of the time buckets that split one user's ordered rows across tasks, so
+# that a very active user never lands in a single task.  A task then holds at most
+# one minute of one user's rows; the per-(user, bucket) table that joins buckets up
+# has at most one row per user and minute.
+ORDER_BUCKET_SECONDS = 60
 
 
 def build_session(master: str | None = None, app_name: str = "clickweave",
