@@ -155,7 +155,7 @@ def checkout_funnel_daily(events: DataFrame) -> DataFrame:
         prev = f"t{i - 1}"
         nxt = (views.where(F.col("page_url") == url).join(reached.select(*key, prev), key)
                .where(F.col("event_time") >= F.col(prev)).groupBy(*key).agg(F.min("event_time").alias(f"t{i}")))
-        reached = reached.join(nxt, key, "left") if i == 2 else reached.join(nxt, key, "left")
+        reached = reached.join(nxt, key, "left")
     return reached.groupBy("event_date").agg(
         F.count(F.lit(1)).alias("item_users"), F.count("t2").alias("bag_users"),
         F.count("t3").alias("pay_users"), F.count("t4").alias("done_users"))

@@ -22,7 +22,6 @@ from clickweave.config import (
 from clickweave.config import ship_package
 from clickweave.operators import windows
 from clickweave.operators.parsing import enrich_events, parse_events
-from clickweave.operators.sessions import latest_sessions
 from clickweave.streaming.session_state import SESSION_SCHEMA, STATE_SCHEMA, make_session_function
 from clickweave.streaming.sinks import UpsertTable, start_append_table, start_feed, start_lake, start_upsert
 
@@ -106,6 +105,3 @@ def start_session_history(messages: DataFrame, path: str, checkpoint: str, trigg
     """Append every emitted session to a history table."""
     return start_append_table(session_stream(define_events(messages)), path, checkpoint, trigger)
 
-
-def latest_of(sessions: DataFrame) -> DataFrame:
-    return latest_sessions(sessions)
