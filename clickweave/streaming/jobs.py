@@ -105,3 +105,10 @@ def start_session_history(messages: DataFrame, path: str, checkpoint: str, trigg
     """Append every emitted session to a history table."""
     return start_append_table(session_stream(define_events(messages)), path, checkpoint, trigger)
 
+
+
+def rows_dropped_as_late(query) -> int:
+    """Rows the stateful operators of a running or finished query dropped as too late, over
+    all its micro-batches so far (from the query's progress reports)."""
+    return sum(op.get("numRowsDroppedByWatermark", 0)
+               for progress in query.recentProgress for op in progress.get("stateOperators", []))

@@ -10,6 +10,7 @@ Failures propagate, so Spark retries the batch from its checkpoint.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 
 from clickweave.operators.serving import split_by_key_constraints
 
+log = logging.getLogger("clickweave.sinks")
+
 
 @dataclass
 class UpsertTable:
@@ -49,6 +52,10 @@ class UpsertTable:
             self.written[batch_id] = n
             if n:
                 reduced.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+                log.info("batch %s for %s: upserted %s keys, rejected %s rows", batch_id, self.path, n,
+                         self.rejected[batch_id])
+            else:
+                log.info("batch %s for %s: no rows", batch_id, self.path)
         finally:
             reduced.unpersist()
 

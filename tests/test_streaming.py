@@ -48,6 +48,7 @@ def test_live_page_view_stream_matches_replay_with_engine_lag(spark):
     kept = lateness.kept_tumbling(replay(spark, rows), "page_views", 60, lag=2)
     assert live == rows_of(windows.page_view_counts(kept))
     assert len(live) == 3
+    assert jobs.rows_dropped_as_late(q) >= 1
 
 
 def session_replay_rows():
