@@ -15,6 +15,7 @@ from clickweave.operators import lake as lake_ops
 from clickweave.operators import messages as msg_ops
 from clickweave.functions.times import floor_time
 from clickweave.operators import lateness, models, reports, serving, sessions, sketches, windows
+from clickweave.plans import serving_jobs
 from clickweave.operators.parsing import (
     enrich_events,
     quarantine_counts,
@@ -49,15 +50,12 @@ def parsed_events(spark, data_dir):
     return events(spark, data_dir)
 
 
-def quarantine_bad_messages(spark, data_dir, side_table: str | None = None):
-    """Quarantine unusable messages; with ``side_table`` they are also written there.
-
-    Returns the quarantined rows; the accepted events go on as parsed events.
-    """
-    accepted, bad = split_messages(read_messages(ensure_utc(spark), data_dir))
-    if side_table:
-        bad.write.mode("overwrite").parquet(side_table)
-    return bad
+def quarantine_bad_messages(spark, data_dir):
+    """Quarantine unusable messages into a side table (accepted ones become parsed events);
+    returns the quarantined rows read back from the side table."""
+    root = serving_jobs.scratch(spark, "quarantine")
+    serving_jobs.quarantine_job(spark, data_dir, f"{root}/accepted", f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/quarantine")
 
 
 def quarantined_messages(spark, data_dir):
@@ -183,8 +181,8 @@ def lake_sessions_history(spark, data_dir):
 
 
 def merge_sessions_into_serving(spark, data_dir):
-    current = read_table(ensure_utc(spark), data_dir, "user_sessions")
-    return sessions.merge_latest_sessions(current, sessions_with_timeout(spark, data_dir))
+    """The latest-session table after merging all sessions, as written in one commit."""
+    return serving_jobs.merge_sessions_job(spark, data_dir, serving_jobs.scratch(spark, "user_sessions"))
 
 
 def sessions_per_user_daily(spark, data_dir):
@@ -275,8 +273,9 @@ def upsert_view_count_batches(spark, data_dir):
 
 
 def repair_page_views_from_lake(spark, data_dir):
-    table = read_table(ensure_utc(spark), data_dir, "page_view_counts")
-    return serving.repair_page_views(table, lake(spark, data_dir), OVERLAP_FIRST, OVERLAP_END)
+    """The page-view table with the overlap windows recounted from the lake, as written in one commit."""
+    return serving_jobs.repair_page_views_job(spark, data_dir, serving_jobs.scratch(spark, "page_view_counts"),
+                                              OVERLAP_FIRST, OVERLAP_END)
 
 
 def serving_count_audit(spark, data_dir):
