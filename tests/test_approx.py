@@ -76,3 +76,29 @@ def test_top_pages_approx_covers_heavy_pages(spark, data_root):
             assert key in got and abs(got[key] - n) <= 0.001 * totals[key[0]]
         if share <= 0.005:
             assert key not in got
+
+
+def test_stream_active_users_bounds(spark, data_root):
+    from clickweave.operators import lateness
+
+    d = f"{data_root}/sf0.01"
+    est = Q.stream_active_users(spark, d).select("window_start", F.col("active_user_count").alias("e"))
+    kept = lateness.sliding_memberships(Q.replay_events(spark, d), 300, 60).where(~F.col("dropped"))
+    exact = kept.groupBy("window_start").agg(F.count_distinct("user_id").alias("x"))
+    assert rel_errors(est, exact, "window_start", "e", "x", 3, 0.15) <= 0.03
+
+
+def test_stream_unique_visitors_hourly_bounds(spark, data_root):
+    from clickweave.functions.times import floor_time
+    from clickweave.operators import lateness
+
+    d = f"{data_root}/sf0.01"
+    est = Q.stream_unique_visitors_hourly(spark, d).withColumnRenamed("visitors", "e")
+    kept = lateness.kept_tumbling(Q.replay_events(spark, d), "page_views", 3600).where(F.col("user_id").isNotNull())
+    exact = kept.groupBy(floor_time("event_time", 3600).alias("hour_start"), "page_url").agg(
+        F.count_distinct("user_id").alias("x"))
+    joined = est.join(exact, (est.hour_start == exact.hour_start) & est.page_url.eqNullSafe(exact.page_url), "full_outer")
+    rows = joined.select(est.e, exact.x).collect()
+    assert all(r.e is not None and r.x is not None for r in rows)
+    assert all(abs(r.e - r.x) <= max(3, 0.15 * r.x) for r in rows)
+    assert sum(abs(r.e - r.x) / r.x for r in rows) / len(rows) <= 0.03
