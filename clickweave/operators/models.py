@@ -67,7 +67,7 @@ def kmeans_segments(features: DataFrame, k: int = 5, seed: int = 7, max_rounds:
     # recomputing the features, and a lost executor costs nothing.
     feats = features.checkpoint(eager=True)
     vec = VectorAssembler(inputCols=list(SEGMENT_FEATURES), outputCol="_v").transform(feats)
-    model = KMeans(k=k, seed=seed, featuresCol="_v", maxIter=100, tol=0.0).fit(vec)
+    model = KMeans(k=k, seed=seed, featuresCol="_v", maxIter=20).fit(vec)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
     for _ in range(max_rounds):
         assigned = feats.withColumn("segment", _nearest(centers))
