@@ -163,3 +163,35 @@ def test_stateless_feeds_match_batch(spark, data_root):
     n = queries.parsed_events(spark, d).count()
     assert counts["lake"] == n and counts["enriched_feed"] == n
     assert counts["user_sessions"] >= spark.read.parquet(f"{d}/user_sessions.parquet").count()
+
+
+CROSS_BATCH = [
+    ("across batches", [("10:00:10", "10:00:00", "session_start"), ("10:01:10", "10:01:00", "session_end")],
+     [("10:00:00", "10:01:00", 60)]),
+    ("earlier end arrives second", [("10:01:10", "10:01:00", "session_start"), ("10:02:10", "10:00:30", "session_end")],
+     [("10:01:00", None, 900)]),
+    ("earlier start arrives second", [("10:01:10", "10:01:00", "session_end"), ("10:02:10", "10:00:30", "session_start")],
+     [("10:00:30", "10:01:00", 30)]),
+]
+
+
+def test_live_sessions_across_batches(spark):
+    import datetime as dt
+
+
+    day = "2024-01-01"
+    for name, marks, want in CROSS_BATCH:
+        rows = [message(f"{day} {b}", i, f"{day}T{t}Z", "u", kind) for i, (b, t, kind) in enumerate(marks)]
+        rows.append(message(f"{day} 11:00:00", 99, f"{day}T12:00:00Z", "zz", "session_end"))
+        root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        src = stage_replay(rows, f"{root}/src")
+        q = jobs.start_session_history(read_message_files_stream(spark, src, 1), f"{root}/history", f"{root}/ck",
+                                       {"processingTime": "0 seconds"})
+        q.processAllAvailable()
+        q.stop()
+        got = rows_of(spark.read.parquet(f"{root}/history").where("user_id = 'u'").drop("user_id"))
+
+        def at(hms):
+            return dt.datetime.fromisoformat(f"{day}T{hms}")
+
+        assert got == [(at(s), at(e) if e else None, d) for s, e, d in want], name
