@@ -14,8 +14,9 @@ DAY_MICROS = 86_400 * MICROS
 
 # ISO-8601 event time: date, 'T', time with an optional fraction of up to six
 # digits, and an optional zone 'Z' or +hh:mm / -hh:mm.
-ISO_EVENT_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
-_HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})$"
+# (``\z`` anchors at the very end; ``$`` would also accept a trailing line break.)
+ISO_EVENT_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
+_HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})\z"
 
 
 def _col(c) -> Column:

@@ -34,7 +34,7 @@ def test_time_forms_and_dates(spark):
 
 def test_bad_times_give_null_without_failing(spark):
     bad = ["nope", "", "03/04/2024 10:15", "2024-13-45T99:00:00Z", "2024-02-30T00:00:00Z", "2024-01-01 00:00:01Z",
-           "2024-01-01T00:00:01.1234567Z", "yesterday"]
+           "2024-01-01T00:00:01.1234567Z", "yesterday", "2024-01-01T00:00:01Z\n", " 2024-01-01T00:00:01Z"]
     values = [json.dumps({"event_time": b, "user_id": "u"}).encode() for b in bad]
     values += [b'{"event_time":1709547322,"user_id":"u"}', b'{"event_time":null,"user_id":"u"}', b'{"user_id":"u"}']
     got = parse(spark, values)
