@@ -81,18 +81,32 @@ def quarantine_reason(value_col: str = "msg_value") -> Column:
             .when(F.col("_f_page_url").isNull(), F.lit("no_url")))
 
 
+def tag_messages(messages: DataFrame, value_col: str = "msg_value") -> DataFrame:
+    """Each message with its event columns, its quarantine ``reason`` (null when valid) and,
+    for quarantined ones only, the payload decoded as text (``raw_value``)."""
+    cols = list(messages.columns)
+    flagged = messages.select("*", F.is_valid_utf8(F.col(value_col).cast("string")).alias("_utf8"))
+    tagged = _decoded(flagged, value_col, [*cols, "_utf8"]).select("*", quarantine_reason(value_col).alias("reason"))
+    keep = ["kafka_partition", "kafka_offset", "broker_time", "reason"]
+    events = _events_from_decoded(tagged, keep + [value_col])
+    return events.select(*keep, *EVENT_COLUMNS,
+                         F.when(F.col("reason").isNotNull(), decode_utf8(value_col)).alias("raw_value"))
+
+
 def split_messages(messages: DataFrame, value_col: str = "msg_value") -> tuple[DataFrame, DataFrame]:
     """(accepted parsed events, quarantined messages with reason).
 
     Both outputs come from one tagged decode, so every input row lands in
     exactly one of them, and the payload is parsed once per row.
     """
-    cols = list(messages.columns)
-    flagged = messages.select("*", F.is_valid_utf8(F.col(value_col).cast("string")).alias("_utf8"))
-    tagged = _decoded(flagged, value_col, [*cols, "_utf8"]).select("*", quarantine_reason(value_col).alias("reason"))
-    accepted = _events_from_decoded(tagged.where(F.col("reason").isNull()), []).select(*EVENT_COLUMNS)
+    return split_tagged(tag_messages(messages, value_col))
+
+
+def split_tagged(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split rows of ``tag_messages`` into accepted events and quarantined messages."""
+    accepted = tagged.where(F.col("reason").isNull()).select(*EVENT_COLUMNS)
     quarantined = tagged.where(F.col("reason").isNotNull()).select(
-        "kafka_partition", "kafka_offset", "broker_time", decode_utf8(value_col).alias("raw_value"), "reason")
+        "kafka_partition", "kafka_offset", "broker_time", "raw_value", "reason")
     return accepted, quarantined
 
 

@@ -9,9 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickweave.config import SESSION_TIMEOUT_SECONDS, ensure_utc, work_dir
+from clickweave.config import SESSION_TIMEOUT_SECONDS, ensure_checkpoint_dir, ensure_utc, work_dir
 from clickweave.operators import serving, sessions
-from clickweave.operators.parsing import parse_events, split_messages
+from clickweave.operators.parsing import parse_events, split_tagged, tag_messages
 from clickweave.sources.tables import read_lake, read_messages, read_table, table_path
 
 
@@ -26,7 +26,12 @@ def quarantine_job(spark: SparkSession, data_dir: str, accepted_path: str, quara
 
     Returns rows per reason, read from the written quarantine.
     """
-    accepted, bad = split_messages(read_messages(ensure_utc(spark), data_dir))
+    ensure_utc(spark)
+    ensure_checkpoint_dir(spark)
+    # Tagged once and checkpointed (payload text kept only for rejected rows), so both
+    # outputs come from one decode of the messages.
+    tagged = tag_messages(read_messages(spark, data_dir)).checkpoint(eager=True)
+    accepted, bad = split_tagged(tagged)
     accepted.write.mode("overwrite").parquet(accepted_path)
     written = write_table(bad, quarantine_path)
     return written.groupBy("reason").count()
