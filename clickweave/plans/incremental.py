@@ -1,0 +1,91 @@
+"""Incremental page-view counting over a stored topic, resumable from committed state.
+
+A run processes the broker-minute micro-batches after the last committed one.
+It carries two things between runs in a state folder: the latest page-view
+event time seen (so the watermark continues where it stopped) and the counts of
+every window counted so far.  A run first writes its counts (the sink output)
+into a new state version and then commits the version by writing its marker
+row.  A run stopped before its commit leaves no marker; the next run starts from
+the last committed version and redoes the same batches, replacing the
+uncommitted output instead of adding to it.  The final table therefore equals
+that of an uninterrupted run.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from clickweave.config import PAGE_VIEW, WATERMARK_DELAY_SECONDS
+from clickweave.functions.times import MICROS
+from clickweave.operators import serving
+from clickweave.operators.lateness import BATCH, late, window_end
+
+COUNT_KEY = ["window_start", "page_url"]
+MARKER_SCHEMA = "version int, last_batch timestamp, max_time timestamp"
+
+
+def _read_or_none(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    try:
+        reader = spark.read.schema(schema) if schema else spark.read
+        return reader.parquet(path)
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise
+
+
+def committed(spark: SparkSession, state_root: str):
+    """(version, last committed batch, latest page-view time, counts) of the last commit, or empty state."""
+    markers = _read_or_none(spark, f"{state_root}/markers", MARKER_SCHEMA)
+    last = markers.orderBy(F.col("version").desc()).first() if markers is not None else None
+    if last is None:
+        empty = spark.createDataFrame([], "window_start timestamp, page_url string, view_count long")
+        return 0, None, None, empty
+    counts = spark.read.parquet(f"{state_root}/counts/version={last.version}")
+    return last.version, last.last_batch, last.max_time, counts
+
+
+def run_increment(spark: SparkSession, replay: DataFrame, state_root: str, until=None, commit: bool = True,
+                  delay_seconds: int = WATERMARK_DELAY_SECONDS) -> int:
+    """Process the batches after the last commit (up to ``until``) and write a new state version.
+
+    ``replay`` holds parsed events with ``batch_start`` (their broker minute).
+    With ``commit=False`` the run stops after writing its output, before the
+    commit, as a crash at that point would.  Returns the version written.
+    """
+    version, last_batch, max_time, counts = committed(spark, state_root)
+    rows = replay.where(F.col("event_type") == PAGE_VIEW)
+    if last_batch is not None:
+        rows = rows.where(F.col(BATCH) > F.lit(last_batch))
+    if until is not None:
+        rows = rows.where(F.col(BATCH) <= F.lit(until))
+    seed = F.lit(max_time).cast("timestamp")
+    per_batch = rows.groupBy(BATCH).agg(F.max("event_time").alias("_max"))
+    before = Window.orderBy(BATCH).rowsBetween(Window.unboundedPreceding, -1)
+    latest = F.greatest(F.max("_max").over(before), seed)
+    marks = per_batch.select(BATCH, F.timestamp_micros(F.unix_micros(latest) - F.lit(delay_seconds * MICROS))
+                             .alias("prev_watermark"))
+    kept = rows.join(marks, BATCH, "left").where(F.col("event_time").isNotNull() & ~late(window_end(60)))
+    fresh = (kept.where(F.col("page_url").isNotNull())
+             .groupBy(F.window("event_time", "60 seconds").start.alias("window_start"), "page_url")
+             .agg(F.count(F.lit(1)).alias("view_count")))
+    total = (counts.unionByName(fresh).groupBy(*COUNT_KEY).agg(F.sum("view_count").alias("view_count")))
+    new_version = version + 1
+    total.write.mode("overwrite").parquet(f"{state_root}/counts/version={new_version}")
+    if commit:
+        summary = rows.agg(F.max(BATCH).alias("b"), F.max("event_time").alias("t")).first()
+        new_last = until if until is not None else (summary.b or last_batch)
+        new_max = max([t for t in (max_time, summary.t) if t is not None], default=None)
+        marker = spark.createDataFrame([(new_version, new_last, new_max)], MARKER_SCHEMA)
+        marker.write.mode("append").parquet(f"{state_root}/markers")
+    return new_version
+
+
+def serving_table(spark: SparkSession, base: DataFrame, state_root: str) -> DataFrame:
+    """The page-view serving table: ``base`` with every committed window count upserted."""
+    _, _, _, counts = committed(spark, state_root)
+    updates = counts.select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 MINUTE")).alias("window_end"),
+                            "page_url", "view_count", F.lit(0).alias("_o"))
+    return serving.upsert(base.select(*serving.PAGE_VIEW_COLUMNS), updates, serving.PAGE_VIEW_KEY,
+                          ("window_end", "view_count"), ("_o",))

@@ -15,7 +15,7 @@ from clickweave.operators import lake as lake_ops
 from clickweave.operators import messages as msg_ops
 from clickweave.functions.times import floor_time
 from clickweave.operators import lateness, models, reports, serving, sessions, sketches, windows
-from clickweave.plans import serving_jobs
+from clickweave.plans import incremental, serving_jobs
 from clickweave.operators.parsing import (
     enrich_events,
     quarantine_counts,
@@ -425,3 +425,20 @@ def page_dwell_time_daily(spark, data_dir):
 def partition_lateness_hourly(spark, data_dir):
     """Lateness of delivered messages per topic partition and broker hour."""
     return msg_ops.partition_lateness_hourly(events(spark, data_dir, keep=("kafka_partition", "broker_time")))
+
+
+def resume_after_stop(spark, data_dir):
+    """Page-view table after an incremental run is committed partway, a second run stops after writing
+    but before committing, and a restart finishes from the last commit."""
+    replay = replay_events(spark, data_dir)
+    span = replay.agg(F.min(lateness.BATCH).alias("lo"), F.max(lateness.BATCH).alias("hi")).first()
+    if span.lo is None:
+        return read_table(spark, data_dir, "page_view_counts").select(*serving.PAGE_VIEW_COLUMNS)
+    first_stop = span.lo + (span.hi - span.lo) / 3
+    second_stop = span.lo + (span.hi - span.lo) * 2 / 3
+    state = serving_jobs.scratch(spark, "page_view_state")
+    incremental.run_increment(spark, replay, state, until=first_stop)
+    incremental.run_increment(spark, replay, state, until=second_stop, commit=False)
+    incremental.run_increment(spark, replay, state)
+    base = read_table(spark, data_dir, "page_view_counts")
+    return incremental.serving_table(spark, base, state)

@@ -1,0 +1,23 @@
+"""Incremental page-view runs resume from the last commit and redo uncommitted work once."""
+
+import tempfile
+
+from clickweave.plans import incremental
+from clickweave.plans import queries as Q
+from conftest import rows_of
+
+
+def test_uncommitted_run_is_redone_without_double_counting(spark, data_root):
+    d = f"{data_root}/sf0.001"
+    replay = Q.replay_events(spark, d)
+    span = replay.agg({"batch_start": "min"}).first()[0], replay.agg({"batch_start": "max"}).first()[0]
+    middle = span[0] + (span[1] - span[0]) / 2
+    state = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/state"
+    incremental.run_increment(spark, replay, state, until=middle)
+    version = incremental.committed(spark, state)[0]
+    for _ in range(2):  # two crashed attempts after writing their output
+        incremental.run_increment(spark, replay, state, commit=False)
+        assert incremental.committed(spark, state)[0] == version
+    incremental.run_increment(spark, replay, state)
+    base = spark.read.parquet(f"{d}/page_view_counts.parquet")
+    assert rows_of(incremental.serving_table(spark, base, state)) == rows_of(Q.stream_page_view_counts(spark, d))
