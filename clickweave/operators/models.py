@@ -33,13 +33,17 @@ def user_features(events: DataFrame) -> DataFrame:
         (F.count(F.when(F.col("event_type") == CLICK, 1)) / F.count(F.lit(1))).alias("click_share"),
         F.log1p(F.count_distinct(floor_time("event_time", 3600))).alias("log_active_hours"),
         F.log1p(F.count_distinct("page_url")).alias("log_pages"))
-    # The global mean and deviation come from a one-row aggregate broadcast to every row.
+    # The global mean and deviation are one aggregate row (ten numbers), applied as constants.
     stats = raw.agg(*[F.avg(c).alias("m_" + c) for c in SEGMENT_FEATURES],
-                    *[F.stddev_pop(c).alias("s_" + c) for c in SEGMENT_FEATURES])
-    joined = raw.join(F.broadcast(stats), how="inner")
-    return joined.select("user_id", *[
-        F.when(F.col("s_" + c) > 0, (F.col(c) - F.col("m_" + c)) / F.col("s_" + c)).otherwise(F.lit(0.0)).alias(c)
-        for c in SEGMENT_FEATURES])
+                    *[F.stddev_pop(c).alias("s_" + c) for c in SEGMENT_FEATURES]).first()
+
+    def scaled(c):
+        mean, dev = stats["m_" + c], stats["s_" + c]
+        if mean is None or not dev:
+            return F.lit(0.0).alias(c)
+        return ((F.col(c) - F.lit(mean)) / F.lit(dev)).alias(c)
+
+    return raw.select("user_id", *[scaled(c) for c in SEGMENT_FEATURES])
 
 
 def _sq_dist(center) -> Column:

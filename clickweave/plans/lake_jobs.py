@@ -20,9 +20,9 @@ from clickweave.streaming.sinks import start_feed, start_lake
 MESSAGES_FILE = "activity_messages.parquet"
 
 
-def message_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def message_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The stored activity topic of a data folder, read as a stream."""
-    return read_message_files_stream(spark, data_dir, max_files_per_trigger, file_glob=MESSAGES_FILE)
+    return read_message_files_stream(spark, folder, max_files_per_trigger, file_glob=MESSAGES_FILE)
 
 
 # Writer tasks per event date: a busy day is split over this many files instead of one task.

@@ -39,3 +39,15 @@ def test_scans_read_only_needed_columns(spark, data_root):
 def test_json_parse_runs_once_per_row(spark, data_root):
     text = plan(Q.page_views_per_minute(spark, f"{data_root}/sf0.001"))
     assert text.count("from_json") == 1
+
+
+def test_no_cross_joins_or_python_in_batch_jobs(spark, data_root):
+    from clickweave.__main__ import batch_jobs
+
+    live = {"run_all_outputs", "ingest_events_to_lake", "stream_enriched_feed"}
+    for name, job in batch_jobs().items():
+        if name in live:
+            continue
+        text = plan(job(spark, f"{data_root}/sf0.001"))
+        for node in ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas"):
+            assert node not in text, (name, node)
