@@ -34,11 +34,13 @@ OVERLAP_END = "2024-03-04 00:00:00"
 
 
 def events(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Parsed events of the data folder's messages, optionally with message columns kept."""
     ensure_utc(spark)
     return parse_events(read_messages(spark, data_dir), keep=keep)
 
 
 def lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event lake table of the data folder."""
     ensure_utc(spark)
     return read_lake(spark, table_path(data_dir, "lake_events"))
 
@@ -77,106 +79,131 @@ def enriched_feed_roundtrip(spark, data_dir, processing_time: str = FIXED_PROCES
 # --- windows -----------------------------------------------------------------
 
 def page_views_per_minute(spark, data_dir):
+    """Page views per URL in 1-minute event-time windows over all messages."""
     return windows.page_view_counts(events(spark, data_dir))
 
 
 def active_users_exact(spark, data_dir):
+    """Exact distinct users in 5-minute windows sliding by 1 minute, all event types."""
     return windows.active_users(events(spark, data_dir), exact=True)
 
 
 def active_users_approx(spark, data_dir):
+    """HyperLogLog estimate of distinct users in 5-minute windows sliding by 1 minute."""
     return windows.active_users(events(spark, data_dir), exact=False)
 
 
 def event_type_counts_hourly(spark, data_dir):
+    """Events per UTC hour and event type, unknown and missing types kept."""
     return windows.event_type_counts(events(spark, data_dir), 3600, "hour_start")
 
 
 def busiest_minutes(spark, data_dir):
+    """The twenty event-time minutes with most events, ties to the earlier minute."""
     return windows.busiest_minutes(events(spark, data_dir), 20)
 
 
 def page_views_hourly(spark, data_dir):
+    """Lake page views per UTC hour and page."""
     return windows.page_views_hourly(lake(spark, data_dir))
 
 
 # --- daily reports -------------------------------------------------------------
 
 def daily_active_users(spark, data_dir):
+    """Exact distinct users per event date over the lake."""
     return reports.daily_active_users(lake(spark, data_dir))
 
 
 def top_pages_daily(spark, data_dir):
+    """The ten most viewed pages of each event date."""
     return reports.top_pages_daily(events(spark, data_dir), 10)
 
 
 def unique_visitors_per_page_daily(spark, data_dir):
+    """Exact distinct visitors and views per event date and page."""
     return reports.unique_visitors_per_page(events(spark, data_dir))
 
 
 def user_daily_summary(spark, data_dir):
+    """Per user and date: events, counts per known type, first and last event time."""
     return reports.user_daily_summary(events(spark, data_dir))
 
 
 def hot_user_share(spark, data_dir):
+    """Per date, the most active user and its share of all events."""
     return reports.hot_user_share(events(spark, data_dir))
 
 
 def unknown_event_types(spark, data_dir):
+    """Event type values outside the known four, with events, users and first time."""
     return reports.unknown_event_types(with_event_columns(read_messages(ensure_utc(spark), data_dir)))
 
 
 def late_arrival_profile(spark, data_dir):
+    """Messages per broker hour and lateness bucket."""
     return reports.late_arrival_profile(events(spark, data_dir, keep=("broker_time",)))
 
 
 def user_activity_span(spark, data_dir):
+    """Per user over lake and stream: first and last seen, active days, events, in lake."""
     return reports.user_activity_span(lake(spark, data_dir), events(spark, data_dir))
 
 
 def returning_users_weekly(spark, data_dir):
+    """Users of each first-seen week that are active in each later week."""
     return reports.returning_users_weekly(lake(spark, data_dir), events(spark, data_dir))
 
 
 def page_transitions(spark, data_dir):
+    """Counts of consecutive page views of a user at most 30 minutes apart."""
     return reports.page_transitions(events(spark, data_dir), 1800)
 
 
 def next_page_model(spark, data_dir):
+    """Per page, the three most likely next pages with their probability."""
     return reports.next_page_model(page_transitions(spark, data_dir), 3)
 
 
 def checkout_funnel_daily(spark, data_dir):
+    """Users per date reaching item page, bag, payment and confirmation in order."""
     return reports.checkout_funnel_daily(events(spark, data_dir))
 
 
 # --- sessions ------------------------------------------------------------------
 
 def session_pairs(spark, data_dir):
+    """Every start paired with a directly following end, of any length."""
     return sessions.sessionize(events(spark, data_dir), timeout_seconds=None)
 
 
 def sessions_with_timeout(spark, data_dir):
+    """Completed and timed-out sessions under the 15-minute timeout."""
     return sessions.sessionize(events(spark, data_dir), SESSION_TIMEOUT_SECONDS)
 
 
 def sessions_day_timeout(spark, data_dir):
+    """Completed and timed-out sessions under a 24-hour timeout."""
     return sessions.sessionize(events(spark, data_dir), 86_400)
 
 
 def latest_session_per_user(spark, data_dir):
+    """Each user's session with the latest start."""
     return sessions.latest_sessions(sessions_with_timeout(spark, data_dir))
 
 
 def open_session_state(spark, data_dir):
+    """Sessions still open at the end of the input, with their deadline."""
     return sessions.open_sessions(events(spark, data_dir), SESSION_TIMEOUT_SECONDS)
 
 
 def session_timeout_sweep(spark, data_dir):
+    """Session counts for timeouts of 5, 15, 30, 60 and 1440 minutes."""
     return sessions.session_timeout_sweep(events(spark, data_dir))
 
 
 def lake_sessions_history(spark, data_dir):
+    """Sessions of the lake period under the 15-minute rules."""
     return sessions.sessionize(lake(spark, data_dir), SESSION_TIMEOUT_SECONDS)
 
 
@@ -186,87 +213,106 @@ def merge_sessions_into_serving(spark, data_dir):
 
 
 def sessions_per_user_daily(spark, data_dir):
+    """Sessions per user and start date, completed and timed out."""
     return reports.sessions_per_user_daily(sessions_with_timeout(spark, data_dir))
 
 
 def session_completion_daily(spark, data_dir):
+    """Sessions, completed sessions and completion rate per start date."""
     return reports.session_completion_daily(sessions_with_timeout(spark, data_dir))
 
 
 def session_duration_stats_daily(spark, data_dir):
+    """Count, mean, minimum, lower median and maximum of completed durations per day."""
     return reports.session_duration_stats_daily(sessions_with_timeout(spark, data_dir))
 
 
 def pages_per_session(spark, data_dir):
+    """Each session with the page views of its user while it lasted."""
     activity = sessions.user_activity(events(spark, data_dir))
     return reports.sessions_with_page_views(sessions.sessionize(activity, SESSION_TIMEOUT_SECONDS), activity)
 
 
 def bounce_sessions_daily(spark, data_dir):
+    """Sessions with at most one page view, and their share, per start date."""
     return reports.bounce_sessions_daily(pages_per_session(spark, data_dir))
 
 
 # --- sketches --------------------------------------------------------------------
 
 def unique_visitors_per_page_approx(spark, data_dir):
+    """HyperLogLog estimate of distinct visitors per date and page."""
     return sketches.unique_visitors_per_page_approx(events(spark, data_dir))
 
 
 def daily_active_users_from_sketches(spark, data_dir):
+    """Daily and weekly active users merged from hourly HLL sketches."""
     return sketches.active_users_from_sketches(sketches.hourly_user_sketches(events(spark, data_dir)))
 
 
 def session_duration_percentiles_approx(spark, data_dir):
+    """Approximate median, 90th and 99th percentile of completed durations per day."""
     return sketches.duration_percentiles_daily(sessions_with_timeout(spark, data_dir))
 
 
 def top_pages_approx(spark, data_dir):
+    """Pages above 1% of a day's views with their counts."""
     return sketches.top_pages_approx(events(spark, data_dir))
 
 
 # --- messages --------------------------------------------------------------------
 
 def dedup_messages(spark, data_dir):
+    """One row per delivered message identity."""
     return msg_ops.dedup_messages(read_messages(ensure_utc(spark), data_dir))
 
 
 def duplicate_messages_report(spark, data_dir):
+    """Per broker date: delivered rows, messages, repeated rows and producer retries."""
     return msg_ops.duplicate_messages_report(read_messages(ensure_utc(spark), data_dir))
 
 
 def partition_offset_gaps(spark, data_dir):
+    """Per topic partition: offset range, messages, missing offsets and broker time range."""
     return msg_ops.partition_offset_gaps(read_messages(ensure_utc(spark), data_dir))
 
 
 # --- lake and serving tables ---------------------------------------------------------
 
 def lake_partition_counts(spark, data_dir):
+    """Per lake date partition: rows, users and event time range."""
     return lake_ops.lake_partition_counts(lake(spark, data_dir))
 
 
 def lake_daily_event_mix(spark, data_dir):
+    """Lake rows and users per date and event type."""
     return lake_ops.lake_daily_event_mix(lake(spark, data_dir))
 
 
 def lake_date_range_scan(spark, data_dir, first_date: str = "2024-02-20", last_date: str = "2024-02-26"):
+    """Lake rows of an event-date range, reading only those partitions."""
     return read_lake_range(ensure_utc(spark), table_path(data_dir, "lake_events"), first_date, last_date)
 
 
 def key_constraint_split(spark, data_dir):
+    """Page-view update rows that the serving table's key constraints reject, with the reason."""
     _, rejected = serving.split_by_key_constraints(read_table(ensure_utc(spark), data_dir, "view_count_batches"))
     return rejected.select("batch_id", "row_seq", "reason")
 
 
 def batch_row_counts(spark, data_dir):
+    """Rows per update batch id, empty and redelivered batches flagged."""
     return serving.batch_row_counts(read_table(ensure_utc(spark), data_dir, "view_count_batches"))
 
 
 def serving_table_preview(spark, data_dir, n: int = 10):
+    """The first rows of the page-view serving table in key order."""
     table = read_table(ensure_utc(spark), data_dir, "page_view_counts")
     return serving.table_preview(table, ["window_start", "page_url"], n)
 
 
 def upsert_view_count_batches(spark, data_dir):
+    """The page-view serving table after applying all update batches in order."""
     table = read_table(ensure_utc(spark), data_dir, "page_view_counts")
     batches = read_table(spark, data_dir, "view_count_batches")
     return serving.apply_view_count_batches(table, batches)
@@ -279,11 +325,13 @@ def repair_page_views_from_lake(spark, data_dir):
 
 
 def serving_count_audit(spark, data_dir):
+    """Windows where the page-view serving table disagrees with a lake recount."""
     table = read_table(ensure_utc(spark), data_dir, "page_view_counts")
     return serving.serving_count_audit(table, lake(spark, data_dir), OVERLAP_FIRST, OVERLAP_END)
 
 
 def session_table_audit(spark, data_dir):
+    """Rows of the latest-session table that break the session rules."""
     return serving.session_table_audit(read_table(ensure_utc(spark), data_dir, "user_sessions"))
 
 
