@@ -81,6 +81,18 @@ class UpsertTable:
         return latest.select(*self.keys, *[F.col("r." + c).alias(c) for c in cols]).select(*schema_cols)
 
 
+def compact_to(spark: SparkSession, table: UpsertTable, new_path: str) -> UpsertTable:
+    """Write the current rows of ``table`` once, as the base of a new table at ``new_path``.
+
+    Reading an upsert table merges every batch folder; after many micro-batches,
+    point the stream at the compacted table (with a new checkpoint) so reads touch
+    one folder again.  The old folders are left in place for the owner to retire.
+    """
+    table.read(spark).write.mode("overwrite").parquet(f"{new_path}/base")
+    base = spark.read.parquet(f"{new_path}/base")
+    return UpsertTable(f"{new_path}/batches", table.keys, table.columns, table.order_col, table.required, base)
+
+
 def start_upsert(stream: DataFrame, table: UpsertTable, checkpoint: str, output_mode: str = "update",
                  trigger: dict | None = None, name: str | None = None):
     writer = (stream.writeStream.outputMode(output_mode).foreachBatch(table.write_batch)

@@ -4,7 +4,7 @@ import datetime as dt
 import tempfile
 
 from clickweave.operators import serving
-from clickweave.streaming.sinks import UpsertTable
+from clickweave.streaming.sinks import UpsertTable, compact_to
 from conftest import rows_of
 
 W = dt.datetime(2024, 1, 1, 10, 0)
@@ -52,6 +52,10 @@ def test_upsert_sink_is_idempotent_per_batch(spark):
     got = {r.page_url: r.view_count for r in table.read(spark).collect()}
     assert got == {"a": 3, "b": 4, "c": None, "d": 1}
     assert table.rejected[5] == 1 and table.written[2] == 0
+    compacted = compact_to(spark, table, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/compacted")
+    assert rows_of(compacted.read(spark)) == rows_of(table.read(spark))
+    compacted.write_batch(spark.createDataFrame([row(0, 0, "a", 8)], BATCH_SCHEMA), 0)
+    assert {r.page_url: r.view_count for r in compacted.read(spark).collect()}["a"] == 8
 
 
 def test_batch_row_counts_fill_gaps(spark):
