@@ -51,6 +51,9 @@ def build_session(master: str | None = None, app_name: str = "clickweave",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        # One watermark per query: late rows are judged against the watermark after the
+        # previous micro-batch (see streaming.jobs.single_watermark).
+        "spark.sql.streaming.statefulOperator.allowMultiple": "false",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }

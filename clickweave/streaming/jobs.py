@@ -30,17 +30,32 @@ def _delay(seconds: int) -> str:
     return f"{seconds} seconds"
 
 
+def single_watermark(spark) -> None:
+    """Judge late rows against the watermark after the previous micro-batch.
+
+    By default Spark (3.4 and later) filters late rows of a stateful operator
+    with the watermark from one batch earlier still, to support chains of
+    stateful operators.  Every output here has a single stateful operator, and
+    its rule is: a row of batch k is late when its window ends (or, for session
+    markers, its time is) at or before the watermark after batch k-1.  Spark's
+    single-watermark mode applies exactly that.
+    """
+    spark.conf.set("spark.sql.streaming.statefulOperator.allowMultiple", "false")
+
+
 def define_events(messages: DataFrame) -> DataFrame:
     """Parsed events of a message stream (no watermark; outputs add their own)."""
     return parse_events(messages)
 
 
 def page_view_stream(events: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS) -> DataFrame:
+    single_watermark(events.sparkSession)
     views = events.where(F.col("event_type") == PAGE_VIEW).withWatermark("event_time", _delay(delay_seconds))
     return windows.page_view_counts(views)
 
 
 def active_user_stream(events: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS) -> DataFrame:
+    single_watermark(events.sparkSession)
     return windows.active_users(events.withWatermark("event_time", _delay(delay_seconds)), exact=False)
 
 
@@ -48,6 +63,7 @@ def session_stream(events: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECON
                    timeout_seconds: int = SESSION_TIMEOUT_SECONDS) -> DataFrame:
     """Sessions emitted once final: completed or timed out, each exactly once."""
     ship_package(events.sparkSession)
+    single_watermark(events.sparkSession)
     markers = (events.where(F.col("event_type").isin(SESSION_START, SESSION_END) & F.col("user_id").isNotNull()
                             & F.col("event_time").isNotNull())
                .select("user_id", "event_time", (F.col("event_type") == SESSION_END).cast("int").alias("is_end"))

@@ -36,7 +36,7 @@ def test_replay_drop_rule_uses_watermark_after_previous_batch(spark):
     assert starts == [("10:08", 1), ("10:10", 1)]
 
 
-def test_live_page_view_stream_matches_replay_with_engine_lag(spark):
+def test_live_page_view_stream_matches_replay(spark):
     rows = late_page_views()
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     src = stage_replay(rows, f"{root}/src")
@@ -45,9 +45,9 @@ def test_live_page_view_stream_matches_replay_with_engine_lag(spark):
     q = start_upsert(jobs.page_view_stream(stream), table, f"{root}/ck")
     q.awaitTermination()
     live = rows_of(table.read(spark))
-    kept = lateness.kept_tumbling(replay(spark, rows), "page_views", 60, lag=2)
+    kept = lateness.kept_tumbling(replay(spark, rows), "page_views", 60)
     assert live == rows_of(windows.page_view_counts(kept))
-    assert len(live) == 3
+    assert len(live) == 2
     assert jobs.rows_dropped_as_late(q) >= 1
 
 
@@ -149,7 +149,7 @@ def test_failed_sink_batch_is_reapplied_on_restart(spark):
     assert FailingOnce.failed
     stream = jobs.define_events(read_message_files_stream(spark, src, max_files_per_trigger=1))
     start_upsert(jobs.page_view_stream(stream), table, f"{root}/ck").awaitTermination()
-    kept = lateness.kept_tumbling(replay(spark, rows), "page_views", 60, lag=2)
+    kept = lateness.kept_tumbling(replay(spark, rows), "page_views", 60)
     assert rows_of(table.read(spark)) == rows_of(windows.page_view_counts(kept))
 
 
@@ -195,3 +195,16 @@ def test_live_sessions_across_batches(spark):
             return dt.datetime.fromisoformat(f"{day}T{hms}")
 
         assert got == [(at(s), at(e) if e else None, d) for s, e, d in want], name
+
+
+def test_live_active_users_drop_per_window(spark):
+    rows = late_page_views() + [message("2024-01-01 10:12:30", 6, "2024-01-01T10:07:40Z", "u2", "click")]
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    src = stage_replay(rows, f"{root}/src")
+    stream = jobs.define_events(read_message_files_stream(spark, src, max_files_per_trigger=1))
+    table = jobs.active_user_table(f"{root}/table")
+    start_upsert(jobs.active_user_stream(stream), table, f"{root}/ck").awaitTermination()
+    live = rows_of(table.read(spark))
+    kept = lateness.sliding_memberships(replay(spark, rows), 300, 60).where(~F.col("dropped"))
+    exact = kept.groupBy("window_start", "window_end").agg(F.count_distinct("user_id").alias("n"))
+    assert live == rows_of(exact)
