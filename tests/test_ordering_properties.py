@@ -32,3 +32,25 @@ def test_next_row_matches_sorted_model(spark, rows, bucket):
             nxt = ordered[i + 1] if i + 1 < len(ordered) else (None, None)
             want.append((key, t, e, nxt[0], nxt[1]))
     assert got == sorted(want, key=none_safe)
+
+
+points_strategy = st.lists(st.tuples(st.sampled_from(["hot", "hot", "a"]), st.integers(0, 5000)), max_size=50)
+ranges_strategy = st.lists(st.tuples(st.sampled_from(["hot", "a", "b"]), st.integers(-100, 5000),
+                                     st.sampled_from([0, 1, 30, 900, 4000])), min_size=1, max_size=15)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(points=points_strategy, ranges=ranges_strategy, bucket=st.sampled_from([1, 13, 600]))
+def test_range_counts_match_brute_force(spark, points, ranges, bucket):
+    from pyspark.sql import functions as F
+
+    from clickweave.operators.ordering import count_in_ranges
+
+    pts = [(k, T0 + dt.timedelta(seconds=s)) for k, s in points]
+    rng = [(k, i, T0 + dt.timedelta(seconds=s), T0 + dt.timedelta(seconds=s + w)) for i, (k, s, w) in enumerate(ranges)]
+    p = spark.createDataFrame(pts, "k string, t timestamp")
+    r = spark.createDataFrame(rng, "k string, id int, s timestamp, e timestamp")
+    got = sorted(tuple(x) for x in
+                 count_in_ranges(p, r, ["k"], "t", ["id"], "s", "e", {"n": F.lit(1)}, bucket_seconds=bucket).collect())
+    want = sorted((i, sum(1 for pk, pt in pts if pk == k and s <= pt <= e)) for k, i, s, e in rng)
+    assert got == want
