@@ -54,6 +54,8 @@ def build_session(master: str | None = None, app_name: str = "clickweave",
         # One watermark per query: late rows are judged against the watermark after the
         # previous micro-batch (see streaming.jobs.single_watermark).
         "spark.sql.streaming.statefulOperator.allowMultiple": "false",
+        # Checkpointed intermediate tables are removed by Spark once nothing refers to them.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
