@@ -19,7 +19,7 @@ from clickweave.config import (
     SESSION_TIMEOUT_SECONDS,
     WATERMARK_DELAY_SECONDS,
 )
-from clickweave.config import ship_package
+from clickweave.config import ensure_utc, ship_package
 from clickweave.operators import windows
 from clickweave.operators.parsing import enrich_events, parse_events
 from clickweave.streaming.session_state import SESSION_SCHEMA, STATE_SCHEMA, make_session_function
@@ -103,6 +103,7 @@ def start_all(messages: DataFrame, root: str, processing_time=None, page_view_ba
     Returns the queries and the three upsert tables; wait with
     ``spark.streams.awaitAnyTermination()`` to end when any output ends.
     """
+    ensure_utc(messages.sparkSession)
     p = OutputPaths(root)
     events = define_events(messages)
     pv, au, us = page_view_table(p.page_views, page_view_base), active_user_table(p.active_users), \
