@@ -30,6 +30,8 @@ CANDIDATES = (0.9, 0.8, 0.7, 0.6, 0.5, 0.45, 0.4, 0.35, 0.3, 0.25, 0.2, 0.15, 0.
 # Strata: documents with fewer words than each bound, then the rest.
 LENGTH_BOUNDS = (200, 1000)
 
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
+
 RULES = {
     "symbols": "n_symbols / greatest(word_chars, 1)",
     "repeated_lines": "n_dup_lines / greatest(n_lines, 1)",
@@ -83,8 +85,10 @@ def with_text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
         "n_symbols": F.col("n_symbols"), "n_lines": F.size("lines").cast("long"),
         "n_dup_lines": (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
         "n_repeat_words": F.col("n_repeat_words")}
-    return counted.select(*[F.col("row").getField(c).alias(c) for c in docs.columns if c not in counts],
-                          *[column.alias(name) for name, column in counts.items()])
+    # Through a generator of one row, since a filter on a count would otherwise be moved below these
+    # steps together with a copy of all their expressions.
+    counts = F.inline(F.array(F.struct(*[column.alias(name) for name, column in counts.items()])))
+    return counted.select(*[F.col("row").getField(c).alias(c) for c in docs.columns if c not in COUNTS], counts)
 
 
 def fails_base_rules() -> Column:
