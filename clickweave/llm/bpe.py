@@ -199,16 +199,14 @@ class Encoder:
         self.tokens = np.zeros(0, np.uint32)
 
     def _remember(self, hashes, data, start, lengths):
-        """Adds words with new hashes, given by place in ``data``."""
+        """Adds words with new hashes, in ascending order, given by place in ``data``."""
         spans = np.repeat(start - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
         ids, counts = self.encode_words(data[spans], lengths)
-        if len(self.known) + len(hashes) > REMEMBERED_WORDS:
-            self.forget()
-        known = np.concatenate([self.known, hashes])
-        order = np.argsort(known, kind="stable")
-        self.known_start = np.concatenate([self.known_start, len(self.tokens) + np.cumsum(counts) - counts])[order]
-        self.known_count = np.concatenate([self.known_count, counts])[order]
-        self.known = known[order]
+        # Both hash lists are sorted, so the new words are put in their places.
+        at = np.searchsorted(self.known, hashes)
+        self.known_start = np.insert(self.known_start, at, len(self.tokens) + np.cumsum(counts) - counts)
+        self.known_count = np.insert(self.known_count, at, counts)
+        self.known = np.insert(self.known, at, hashes)
         self.tokens = np.concatenate([self.tokens, ids.astype(np.uint32)])
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -225,7 +223,9 @@ class Encoder:
         values = _BYTE_VALUES[data] * (_PLACE_VALUES[place & 0xFFFF] + ((place >> 16) << 1).astype(np.uint64))
         hashes = mixed(np.add.reduceat(values, start) + lengths.astype(np.uint64))
         distinct, sample, back = np.unique(hashes, return_index=True, return_inverse=True)
-        new = ~np.isin(distinct, self.known, assume_unique=True) if len(self.known) else np.ones(len(distinct), bool)
+        at = np.searchsorted(self.known, distinct)
+        new = np.append(self.known, np.uint64(0))[at] != distinct
+        new |= at == len(self.known)
         if len(self.known) + new.sum() > REMEMBERED_WORDS:
             self.forget()
             new[:] = True

@@ -1,6 +1,6 @@
 """Removing passages that repeat across documents, by seed and extend.
 
-1. Seeds: in each stretch of 13 words, the six-word run with the smallest hash is the anchor.
+1. Seeds: in each stretch of 13 words, the five-word run with the smallest hash is the anchor.
    Equal stretches have equal anchors, and neighbouring ones mostly share theirs, so a
    document has far fewer anchors than words.  Anchors are joined across documents.
 2. Extension: around anchors that several documents share, a match is extended both ways as
@@ -27,7 +27,7 @@ from clickweave.llm.text_arrays import Words, text_slices, words_in
 from clickweave.llm.texts import whole_text
 
 REPEAT_WORDS = 13
-ANCHOR_WORDS = 6
+ANCHOR_WORDS = 5
 LAST_DOCUMENT = (1 << 63) - 1
 
 
@@ -116,26 +116,28 @@ def remove_repeats(docs: DataFrame, repeat_words: int = REPEAT_WORDS) -> DataFra
     don't remove each other's words.  Null and empty texts have no words.
     """
     ship_package(docs.sparkSession)
-    # The same projection of the documents serves each join by `doc`, so their texts are shuffled once.
+    # All joins of texts use exactly these columns and this key, so Spark shuffles the texts once.
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_DOCUMENT)).alias("doc"),
-                        F.col("doc_id").cast("long").alias("doc_id"), whole_text(F.col("text")).alias("text"))
+                        whole_text(F.col("text")).alias("text"))
     digests = texts.select("doc", F.xxhash64("text").alias("version"), F.unhex(F.sha2("text", 256)).alias("digest"))
     first = digests.groupBy("digest").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
-    copies = digests.join(first, "digest").where("doc > first").select("doc", "version").distinct()
+    copied = digests.join(first, "digest").where("doc > first").groupBy("doc").agg(F.collect_set("version").alias("copied"))
 
-    anchors = texts.select("doc", "text").mapInArrow(_find_anchors(repeat_words), "anchor long, doc long")
+    is_copy = F.coalesce(F.array_contains("copied", F.xxhash64("text")), F.lit(False))
+    originals = texts.join(copied, "doc", "left").where(~is_copy).select("doc", "text")
+    anchors = originals.mapInArrow(_find_anchors(repeat_words), "anchor long, doc long")
     shared = anchors.groupBy("anchor").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
     # At most one entry for each word of the document.
     by_document = anchors.join(shared.select("anchor"), "anchor").groupBy("doc").agg(F.collect_list("anchor").alias("anchors"))
 
-    searched = (texts.join(by_document, "doc").withColumn("version", F.xxhash64("text"))
-                .join(copies, ["doc", "version"], "left_anti").select("doc", "version", "text", "anchors"))
+    searched = (texts.join(by_document.join(copied, "doc", "left"), "doc").where(~is_copy)
+                .select("doc", F.xxhash64("text").alias("version"), "text", "anchors"))
     stretches = searched.mapInArrow(_find_stretches(repeat_words), "stretch long, doc long, version long, place int")
     owners = stretches.groupBy("stretch").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
     repeats = (stretches.join(owners, "stretch").where("doc > first").groupBy("doc")
                .agg(F.collect_list(F.struct("version", "place")).alias("repeats")))
 
-    copied = copies.groupBy("doc").agg(F.collect_set("version").alias("copied"))
-    judged = texts.join(repeats, "doc", "left").join(copied, "doc", "left").withColumn("version", F.xxhash64("text"))
-    return judged.select("doc_id", "text", "version", F.coalesce(F.array_contains("copied", F.col("version")), F.lit(False)).alias("is_copy"),
-                         "repeats").mapInArrow(_remove(repeat_words), "doc_id long, n_words long, n_removed long, text string")
+    judged = texts.join(repeats.join(copied, "doc", "full"), "doc", "left")
+    return judged.select(
+        F.when(F.col("doc") != LAST_DOCUMENT, F.col("doc")).alias("doc_id"), "text", F.xxhash64("text").alias("version"),
+        is_copy.alias("is_copy"), "repeats").mapInArrow(_remove(repeat_words), "doc_id long, n_words long, n_removed long, text string")
