@@ -85,12 +85,15 @@ _PRIVATE_BASE: list[str] = []
 def shared_base(spark: SparkSession) -> str:
     """The cluster's shared folder for intermediate data (``spark.checkpoint.dir``).
 
-    A session without that setting (a local one) gets one private temporary
-    folder per process instead.
+    A local session without that setting gets one private temporary folder per process
+    instead.  On a cluster the setting is required, since executors don't share local disks.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if base:
         return base
+    master = spark.conf.get("spark.master", "local")
+    if master != "local" and not master.startswith("local["):
+        raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
     if not _PRIVATE_BASE:
         _PRIVATE_BASE.append(tempfile.mkdtemp(prefix="clickweave-"))
     return _PRIVATE_BASE[0]
@@ -98,10 +101,7 @@ def shared_base(spark: SparkSession) -> str:
 
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for intermediate tables under the shared folder."""
-    path = shared_base(spark).rstrip("/") + f"/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    return shared_base(spark).rstrip("/") + f"/{name}-{uuid.uuid4().hex[:12]}"
 
 
 _SHIPPED: set[int] = set()

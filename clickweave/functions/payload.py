@@ -21,22 +21,3 @@ def _col(c) -> Column:
 def decode_utf8(value) -> Column:
     """Binary payload as text, invalid UTF-8 sequences replaced by U+FFFD."""
     return F.make_valid_utf8(_col(value).cast("string"))
-
-
-def is_json_object(text) -> Column:
-    """True when the text is one well-formed JSON object."""
-    return F.json_object_keys(_col(text)).isNotNull()
-
-
-def parse_payload(text) -> Column:
-    """Struct of the four wire fields as text.
-
-    Strings keep their exact characters; numbers and booleans become their JSON
-    text; JSON null or a missing field gives null.  Non-objects give null.
-    """
-    t = _col(text)
-    return F.when(is_json_object(t), F.from_json(t, WIRE_SCHEMA))
-
-
-def field_text(parsed, name: str) -> Column:
-    return _col(parsed).getField(name)

@@ -37,18 +37,24 @@ def iso_utc_timestamp(text) -> Column:
 def floor_time(ts, seconds: int) -> Column:
     """Start of the epoch-aligned period of ``seconds`` that contains ``ts``."""
     step = seconds * MICROS
-    return F.timestamp_micros(F.floor(F.unix_micros(_col(ts)) / F.lit(step)) * F.lit(step))
+    micros = F.unix_micros(_col(ts))
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(step).cast("long")))
+
+
+def _epoch_day(ts) -> Column:
+    """Days since 1970-01-01 UTC, in whole numbers: doubles would round far-off times to the next day."""
+    micros = F.unix_micros(_col(ts))
+    return F.call_function("div", micros - F.pmod(micros, F.lit(DAY_MICROS).cast("long")), F.lit(DAY_MICROS).cast("long")).cast("int")
 
 
 def utc_date_text(ts) -> Column:
     """'yyyy-MM-dd' of the UTC day of ``ts``; null for a null time."""
-    days = F.floor(F.unix_micros(_col(ts)) / F.lit(DAY_MICROS)).cast("int")
-    return F.date_from_unix_date(days).cast("string")
+    return F.date_from_unix_date(_epoch_day(ts)).cast("string")
 
 
 def week_start(ts) -> Column:
     """Monday 00:00 UTC of the week holding ``ts`` as a date (1970-01-05 was a Monday)."""
-    days = F.floor(F.unix_micros(_col(ts)) / F.lit(DAY_MICROS)).cast("int")
+    days = _epoch_day(ts)
     return F.date_from_unix_date(days - F.pmod(days - F.lit(4), F.lit(7)))
 
 
@@ -62,8 +68,7 @@ def seconds_between(start, end) -> Column:
     Subtracting second-truncated epochs would give 2 for 00:00:00.9 to
     00:00:02.1; working on microseconds gives the right 1.
     """
-    us = micros_between(start, end)
-    return F.when(us >= 0, F.floor(us / F.lit(MICROS))).otherwise(-F.floor(-us / F.lit(MICROS))).cast("long")
+    return F.call_function("div", micros_between(start, end), F.lit(MICROS).cast("long"))
 
 
 def timestamp_text(ts) -> Column:

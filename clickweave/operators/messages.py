@@ -30,14 +30,14 @@ def duplicate_messages_report(messages: DataFrame) -> DataFrame:
     the (possibly very repeated) value.
     """
     day = utc_date_text("broker_time")
-    distinct = dedup_messages(messages).select(*MESSAGE_ID, "broker_time", "msg_value")
+    # Values are compared by their SHA-256 digest and length, computed before any shuffle, so that
+    # none carries the payloads.
+    digested = messages.select(*MESSAGE_ID, "broker_time", F.sha2("msg_value", 256).alias("_sha"), F.length("msg_value").alias("_len"))
+    distinct = dedup_messages(digested)
     delivered = messages.groupBy(day.alias("broker_date")).agg(F.count(F.lit(1)).alias("delivered"))
     per_day = distinct.groupBy(day.alias("broker_date")).agg(
-        F.count(F.lit(1)).alias("messages"), F.count("msg_value").alias("_valued"))
-    # Values are grouped by their SHA-256 digest and length (40 bytes) rather than by the
-    # payload itself, so the shuffle does not carry every payload.
-    digest = [F.sha2(F.col("msg_value"), 256).alias("_sha"), F.length("msg_value").alias("_len")]
-    firsts = (distinct.where(F.col("msg_value").isNotNull()).groupBy(*digest)
+        F.count(F.lit(1)).alias("messages"), F.count("_sha").alias("_valued"))
+    firsts = (distinct.where(F.col("_sha").isNotNull()).groupBy("_sha", "_len")
               .agg(F.min(F.struct("broker_time", "kafka_partition", "kafka_offset")).alias("first"))
               .groupBy(utc_date_text("first.broker_time").alias("broker_date"))
               .agg(F.count(F.lit(1)).alias("_firsts")))

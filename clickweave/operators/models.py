@@ -59,7 +59,7 @@ def _nearest(centers) -> Column:
     return best.getField("k")
 
 
-def kmeans_segments(features: DataFrame, k: int = 5, seed: int = 7, max_rounds: int = 200) -> DataFrame:
+def kmeans_segments(features: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
     """Assign users to ``k`` segments at a fixed point of k-means.
 
     Spark ML's k-means|| gives starting centres; exact Lloyd rounds then repeat
@@ -73,7 +73,7 @@ def kmeans_segments(features: DataFrame, k: int = 5, seed: int = 7, max_rounds:
     vec = VectorAssembler(inputCols=list(SEGMENT_FEATURES), outputCol="_v").transform(feats)
     model = KMeans(k=k, seed=seed, featuresCol="_v", maxIter=20).fit(vec)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
-    for _ in range(max_rounds):
+    while True:
         assigned = feats.withColumn("segment", _nearest(centers))
         means = {r["segment"]: [r[c] for c in SEGMENT_FEATURES] for r in
                  assigned.groupBy("segment").agg(*[F.avg(c).alias(c) for c in SEGMENT_FEATURES]).collect()}
@@ -83,7 +83,7 @@ def kmeans_segments(features: DataFrame, k: int = 5, seed: int = 7, max_rounds:
                 new_centers.append(means[i])
             else:
                 # An empty segment restarts at the user farthest from its centre.
-                far = (assigned.withColumn("_d", F.greatest(*[_sq_dist(c) for c in centers]))
+                far = (assigned.withColumn("_d", F.least(*[_sq_dist(c) for c in centers]))
                        .orderBy(F.col("_d").desc(), "user_id").first())
                 new_centers.append([far[c] for c in SEGMENT_FEATURES])
         changed = feats.where(_nearest(centers) != _nearest(new_centers)).limit(1).count()

@@ -23,18 +23,20 @@ ENRICHED_FIELDS = ("event_time", "user_id", "page_url", "event_type", "processin
 def _decoded(messages: DataFrame, value_col: str, keep: list) -> DataFrame:
     """Stage 1: decode and parse each payload exactly once.
 
-    The parse keeps malformed or non-object text in a corrupt-record field, so the
-    same pass tells whether the payload was one JSON object.  The parsed fields
+    The payload is read as the first of two array elements, the second being ``{}``.  Only
+    a text that is exactly one strict JSON object gives an array of two with a first element, so the same
+    pass tells whether the payload was an object.  The parsed fields
     are released through a one-element ``inline`` generator: filters on event
     fields then stay above it instead of being pushed down with a fresh copy of
     the JSON parse for every column they mention.
     """
     text = decode_utf8(value_col)
-    parsed = F.from_json(text, WIRE_SCHEMA + ", _bad string", {"columnNameOfCorruptRecord": "_bad"})
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), f"array<struct<{WIRE_SCHEMA}>>",
+                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     staged = messages.select(*keep, parsed.alias("_d"))
-    d = F.col("_d")
+    d = F.get("_d", F.lit(0))
     fields = F.struct(*[d.getField(n).alias("_f_" + n) for n in EVENT_FIELDS],
-                      (d.isNotNull() & d.getField("_bad").isNull()).alias("is_object"))
+                      F.coalesce((F.size("_d") == 2) & d.isNotNull(), F.lit(False)).alias("is_object"))
     return staged.select(*keep, F.inline(F.array(fields)))
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickweave.config import CLICK, KNOWN_EVENT_TYPES, PAGE_VIEW, SESSION_END, SESSION_START
+from clickweave.config import CLICK, KNOWN_EVENT_TYPES, PAGE_VIEW, SESSION_END, SESSION_START, ensure_checkpoint_dir
 from clickweave.functions.times import MICROS, utc_date_text, week_start
 from clickweave.operators.ordering import count_in_ranges, top_k_per_group, with_next_row
 
@@ -62,14 +62,11 @@ def hot_user_share(events: DataFrame) -> DataFrame:
     """Per day, the most active user (ties by smallest id) and its share of events."""
     rows = events.where(F.col("event_date").isNotNull() & F.col("user_id").isNotNull())
     per_user = rows.groupBy("event_date", "user_id").agg(F.count(F.lit(1)).alias("n"))
-    # Highest count first, then the smallest id: maximise (n, -id) via (n, reversed order).
-    best = per_user.groupBy("event_date").agg(
-        F.sum("n").alias("events"),
-        F.max("n").alias("top_events"))
-    top = per_user.join(best, "event_date").where(F.col("n") == F.col("top_events")).groupBy(
-        "event_date", "events", "top_events").agg(F.min("user_id").alias("top_user"))
-    return top.select("event_date", "events", "top_user", "top_events",
-                      (F.col("top_events") / F.col("events")).cast("double").alias("top_share"))
+    # The smallest (-count, id) is the most active user; it combines map-side like the sum.
+    top = per_user.groupBy("event_date").agg(
+        F.sum("n").alias("events"), F.min(F.struct((-F.col("n")).alias("n"), "user_id")).alias("top"))
+    return top.select("event_date", "events", F.col("top.user_id").alias("top_user"), (-F.col("top.n")).alias("top_events"),
+                      (-F.col("top.n") / F.col("events")).cast("double").alias("top_share"))
 
 
 def unknown_event_types(events: DataFrame) -> DataFrame:
@@ -147,6 +144,9 @@ def checkout_funnel_daily(events: DataFrame) -> DataFrame:
     found with a join against one row per (user, day) and a partial aggregate.
     """
     views = _views(events, "user_id", "event_date", "page_url").select("user_id", "event_date", "page_url", "event_time")
+    # Only the funnel's pages matter; they are stored once, so that the steps don't decode the events again.
+    ensure_checkpoint_dir(views.sparkSession)
+    views = views.where(F.col("page_url").startswith("/shop/item/") | F.col("page_url").isin("/bag", "/pay", "/pay/done")).checkpoint()
     key = ["user_id", "event_date"]
     step = views.where(F.col("page_url").startswith("/shop/item/")).groupBy(*key).agg(
         F.min("event_time").alias("t1"))

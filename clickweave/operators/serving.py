@@ -68,13 +68,6 @@ def upsert(current: DataFrame, updates: DataFrame, keys: Sequence[str], update_c
     return res.select(*[F.col(c) if c in keys else kept[c].alias(c) for c in current.columns])
 
 
-def reduce_batch(batch: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
-    """One row per key: the row with the largest ``order_col`` (the newest in the batch)."""
-    cols = [c for c in batch.columns if c not in keys]
-    red = batch.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col(order_col)).alias("r"))
-    return red.select(*keys, *[F.col("r." + c).alias(c) for c in cols])
-
-
 def apply_view_count_batches(table: DataFrame, batches: DataFrame) -> DataFrame:
     """Page-view serving table after applying update batches in batch order.
 
@@ -110,7 +103,10 @@ def recount_page_views(lake: DataFrame, first: str, end_exclusive: str) -> DataF
     views = lake.where((F.col("event_type") == "page_view") & F.col("event_time").isNotNull()
                        & F.col("page_url").isNotNull())
     start = floor_time("event_time", 60)
-    views = views.where((start >= F.lit(first).cast("timestamp")) & (start < F.lit(end_exclusive).cast("timestamp")))
+    first, end = F.lit(first).cast("timestamp"), F.lit(end_exclusive).cast("timestamp")
+    # The plain bounds on event_time reach the Parquet scan; windows that begin before `first` are cut after.
+    views = views.where((F.col("event_time") >= first) & (F.col("event_time") < end + F.expr("INTERVAL 1 MINUTE"))
+                        & (start >= first) & (start < end))
     counts = views.groupBy(start.alias("window_start"), "page_url").agg(F.count(F.lit(1)).alias("view_count"))
     return counts.select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 MINUTE")).alias("window_end"),
                          "page_url", "view_count")

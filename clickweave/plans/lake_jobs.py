@@ -25,30 +25,17 @@ def message_stream(spark: SparkSession, folder: str, max_files_per_trigger: int
     return read_message_files_stream(spark, folder, max_files_per_trigger, file_glob=MESSAGES_FILE)
 
 
-# Writer tasks per event date: a busy day is split over this many files instead of one task.
-FILES_PER_DATE = 16
-
-
-def write_lake(events: DataFrame, path: str, files_per_date: int = FILES_PER_DATE) -> None:
+def write_lake(events: DataFrame, path: str) -> None:
     """Write events to a lake partitioned by event_date, replacing only the dates present.
 
     Dynamic partition overwrite touches only the partitions in ``events`` (the
     null date included), so writing the same input twice leaves the same lake.
-    Rows are grouped by date and a hash slice of the row, so one busy date is
-    written by several tasks; the slice is a hash, not a random number, so a
-    retried task sends every row to the same place.  The write is one Spark job
-    whose output is committed at job end.
+    Rows are brought together by date, and Spark splits a busy date by size into as
+    many tasks as it needs.  The write is one Spark job whose output is committed at job end.
     """
-    spark = events.sparkSession
     cols = ["event_time", "user_id", "page_url", "event_type", "event_date"]
-    slice_ = F.pmod(F.xxhash64(*cols), F.lit(files_per_date))
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (events.select(*cols).repartition(F.col("event_date"), slice_)
-         .write.mode("overwrite").partitionBy("event_date").parquet(path))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (events.select(*cols).hint("rebalance", "event_date").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(path))
 
 
 def backfill_lake(messages: DataFrame, lake_path: str) -> None:
@@ -86,16 +73,33 @@ def stream_enriched_feed(spark: SparkSession, data_dir: str, processing_time: st
     return spark.read.text(f"{root}/feed")
 
 
+def await_all(spark: SparkSession, queries: list) -> None:
+    """Wait until every output has ended; if one fails, stop the others and raise its error."""
+    try:
+        while any(q.isActive for q in queries):
+            spark.streams.awaitAnyTermination(1)
+            spark.streams.resetTerminated()
+            failed = next((q.exception() for q in queries if q.exception()), None)
+            if failed:
+                raise failed
+        for q in queries:
+            q.awaitTermination()
+    finally:
+        for q in queries:
+            if q.isActive:
+                q.stop()
+
+
 def run_all_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the five live outputs from one definition of the stored topic; report rows per output."""
     ensure_utc(spark)
     root = work_dir(spark, "outputs")
     base = spark.read.parquet(f"{data_dir.rstrip('/')}/page_view_counts.parquet")
     sessions = spark.read.parquet(f"{data_dir.rstrip('/')}/user_sessions.parquet")
+    spark.streams.resetTerminated()
     queries, tables = jobs.start_all(message_stream(spark, data_dir), root, processing_time=F.current_timestamp(),
                                      page_view_base=base, session_base=sessions)
-    for q in queries:
-        q.awaitTermination()
+    await_all(spark, queries)
     counts = [("lake", read_lake(spark, f"{root}/lake").count()),
               ("enriched_feed", spark.read.text(f"{root}/feed").count())]
     counts += [(name, t.read(spark).count()) for name, t in tables.items()]

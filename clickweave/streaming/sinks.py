@@ -40,6 +40,8 @@ class UpsertTable:
     written: dict = field(default_factory=dict)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        # Stored once: counting and writing would otherwise run the stateful query twice.
+        batch = batch.persist()
         accepted, rejected = split_by_key_constraints(batch, self.required or self.keys)
         cols = [c for c in self.columns if c not in self.keys]
         order = F.col(self.order_col) if self.order_col else F.lit(0)
@@ -58,6 +60,7 @@ class UpsertTable:
                 log.info("batch %s for %s: no rows", batch_id, self.path)
         finally:
             reduced.unpersist()
+            batch.unpersist()
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current table: latest row per key over the base and all batches."""
