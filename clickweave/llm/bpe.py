@@ -30,7 +30,7 @@ from clickweave.llm.text_arrays import mixed, text_slices
 
 TOKENS = np.dtype("<u4")
 # Words whose tokens a task remembers; beyond it, it starts afresh.
-REMEMBERED_WORDS = 1 << 20
+REMEMBERED_WORDS = 3 << 18
 
 LETTER, NUMBER, SPACE, OTHER = 1, 2, 3, 0
 _CONTRACTIONS = ("s", "t", "m", "d", "re", "ve", "ll")
