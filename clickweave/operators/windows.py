@@ -39,14 +39,19 @@ def page_view_counts(events: DataFrame, window_seconds: int = PAGE_VIEW_WINDOW_S
 
 
 def active_users(events: DataFrame, exact: bool = False, window_seconds: int = ACTIVE_USER_WINDOW_SECONDS,
-                 slide_seconds: int = ACTIVE_USER_SLIDE_SECONDS, rsd: float = ACTIVE_USERS_RSD) -> DataFrame:
+                 slide_seconds: int = ACTIVE_USER_SLIDE_SECONDS, rsd: float = ACTIVE_USERS_RSD,
+                 closed_until: str | None = None) -> DataFrame:
     """Distinct non-null users per sliding window, over every event type.
 
     ``exact=False`` keeps a fixed-size HyperLogLog++ sketch per window, which is
     what a stream can hold; ``exact=True`` counts distinct users (batch only).
+    ``closed_until`` names a column with a time: the row doesn't count in windows that end by then.
     """
     rows = events.where(F.col("event_time").isNotNull())
     win = F.window("event_time", _dur(window_seconds), _dur(slide_seconds)).alias("w")
+    if closed_until:
+        rows = rows.withColumn("w", win).where(F.col(closed_until).isNull() | (F.col("w.end") > F.col(closed_until)))
+        win = F.col("w")
     measure = (F.count_distinct("user_id") if exact else F.approx_count_distinct("user_id", rsd))
     agg = rows.groupBy(win).agg(measure.alias("active_user_count"))
     return agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from clickweave.config import ensure_utc, work_dir
 from clickweave.operators.parsing import enrich_events, parse_events
 from clickweave.sources.streams import read_message_files_stream
-from clickweave.sources.tables import read_lake
+from clickweave.sources.tables import read_lake, read_messages
 from clickweave.streaming import jobs
 from clickweave.streaming.sinks import start_feed, start_lake
 
@@ -50,17 +50,20 @@ def ingest_events(spark: SparkSession, messages: DataFrame, lake_path: str, chec
 
 
 def ingest_events_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the stored topic into a fresh lake, stopping once and resuming, then read the lake back."""
+    """Stream the stored topic into a fresh lake in two runs, then read the lake back.
+
+    The first half of the topic's time span arrives before the first run; the second run
+    resumes from the checkpoint and takes only what arrived since.
+    """
     ensure_utc(spark)
     root = work_dir(spark, "ingest")
-    lake_path, checkpoint = f"{root}/lake", f"{root}/checkpoint"
-    # First run processes one micro-batch and stops; the restart resumes from the checkpoint.
-    first = ingest_events(spark, message_stream(spark, data_dir, 1), lake_path, checkpoint,
-                          {"processingTime": "0 seconds"})
-    first.processAllAvailable()
-    first.stop()
-    ingest_events(spark, message_stream(spark, data_dir), lake_path, checkpoint).awaitTermination()
-    return read_lake(spark, lake_path)
+    messages = read_messages(spark, data_dir)
+    middle = messages.agg(F.timestamp_micros(F.expr("(unix_micros(min(broker_time)) + unix_micros(max(broker_time))) div 2"))).first()[0]
+    is_later = F.coalesce(F.col("broker_time") >= F.lit(middle), F.lit(False))
+    for arrived in (messages.where(~is_later), messages.where(is_later)):
+        arrived.write.mode("append").parquet(f"{root}/topic")
+        ingest_events(spark, read_message_files_stream(spark, f"{root}/topic"), f"{root}/lake", f"{root}/checkpoint").awaitTermination()
+    return read_lake(spark, f"{root}/lake")
 
 
 def stream_enriched_feed(spark: SparkSession, data_dir: str, processing_time: str = "2024-03-11 00:00:00"

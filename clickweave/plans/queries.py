@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweave.config import SESSION_TIMEOUT_SECONDS, ensure_checkpoint_dir, ensure_utc
+from clickweave.config import PAGE_VIEW, SESSION_END, SESSION_TIMEOUT_SECONDS, ensure_checkpoint_dir, ensure_utc
 from clickweave.operators import lake as lake_ops
 from clickweave.operators import messages as msg_ops
 from clickweave.functions.times import floor_time
 from clickweave.operators import lateness, models, reports, serving, sessions, sketches, windows
-from clickweave.plans import incremental, serving_jobs
+from clickweave.plans import serving_jobs
 from clickweave.operators.parsing import (
     enrich_events,
     quarantine_counts,
@@ -24,6 +24,10 @@ from clickweave.operators.parsing import (
     split_messages,
     with_event_columns,
 )
+from clickweave.streaming import jobs as live
+from clickweave.streaming.replay import TopicReplay
+from clickweave.streaming.session_state import SESSION_SCHEMA
+from clickweave.streaming.sinks import StoppedOnce, UpsertTable, start_append_table, start_upsert
 from clickweave.sources.tables import read_lake, read_lake_range, read_messages, read_table, table_path
 
 # Processing time stamped on the enriched feed when a fixed clock is wanted.
@@ -335,13 +339,11 @@ def session_table_audit(spark, data_dir):
     return serving.session_table_audit(read_table(ensure_utc(spark), data_dir, "user_sessions"))
 
 
-# --- stream outputs over a broker-minute replay -----------------------------------------
+# --- stream outputs over a replay of the stored topic ------------------------------------
 #
-# The streaming jobs in ``clickweave.streaming`` run these outputs live.  Here the
-# same outputs are evaluated for a replay of the stored topic in which every
-# broker-time minute is one micro-batch: each row's fate under the watermark is
-# computed from the per-batch watermark table, then the ordinary batch operators
-# build the final tables.
+# The ``stream_*`` jobs run the live outputs of ``clickweave.streaming`` over the topic, a broker
+# day at a time.  The lateness reports further down need no stream: they evaluate the same
+# watermark rule, with every broker minute as one micro-batch, for all rows at once.
 
 def replay_events(spark, data_dir, materialize: bool = True):
     """Parsed events with their message position and broker-minute micro-batch.
@@ -357,53 +359,93 @@ def replay_events(spark, data_dir, materialize: bool = True):
     return ev.checkpoint(eager=True)
 
 
-def stream_page_view_counts(spark, data_dir):
-    """Page-view serving table after the replayed stream upserted its per-minute counts."""
-    kept = lateness.kept_tumbling(replay_events(spark, data_dir), "page_views", 60)
-    counts = windows.page_view_counts(kept)
-    accepted, _ = serving.split_by_key_constraints(counts)
+def topic_replay(spark, data_dir, output: str) -> TopicReplay:
+    """The data folder's topic, ready to be replayed through one live output."""
+    return TopicReplay(read_messages(ensure_utc(spark), data_dir), serving_jobs.scratch(spark, "replay"), output)
+
+
+def in_open_windows(stream: DataFrame, window_seconds: int) -> DataFrame:
+    """Rows whose window was still open when they arrived (null times never are)."""
+    return stream.where(F.col("event_time").isNotNull() & ~lateness.late(lateness.window_end(window_seconds)))
+
+
+def upserted(replay: TopicReplay, define, keys: list[str], schema: str, required: list[str] | None = None,
+             order_col: str | None = None, output_mode: str = "update", table_type: type[UpsertTable] = UpsertTable,
+             **run_options) -> DataFrame:
+    """The table that is left when every micro-batch of ``define(stream)`` is upserted by ``keys``, starting empty."""
+    empty = replay.spark.createDataFrame([], schema)
+    table = table_type(f"{replay.folder}/table", keys, empty.columns, order_col, required or keys, empty)
+    replay.run(lambda stream: start_upsert(define(stream), table, f"{replay.folder}/checkpoint", output_mode),
+               **run_options)
+    return table.read(replay.spark)
+
+
+def stream_page_view_counts(spark, data_dir, **options):
+    """Page-view serving table after the stream upserted its per-minute counts."""
+    counts = upserted(topic_replay(spark, data_dir, "page_views"),
+                      lambda stream: live.page_view_stream(in_open_windows(stream, 60)), serving.PAGE_VIEW_KEY,
+                      "window_start timestamp, window_end timestamp, page_url string, view_count long", **options)
     table = read_table(spark, data_dir, "page_view_counts").select(*serving.PAGE_VIEW_COLUMNS)
-    return serving.upsert(table, accepted.withColumn("_o", F.lit(0)), serving.PAGE_VIEW_KEY,
+    return serving.upsert(table, counts.withColumn("_o", F.lit(0)), serving.PAGE_VIEW_KEY,
                           ("window_end", "view_count"), ("_o",))
 
 
-def stream_active_users(spark, data_dir):
-    """Active-user table (starting empty) after the replayed stream upserted its windows."""
-    m = lateness.sliding_memberships(replay_events(spark, data_dir), 300, 60).where(~F.col("dropped"))
-    res = m.groupBy("window_start", "window_end").agg(
-        F.approx_count_distinct("user_id", windows.ACTIVE_USERS_RSD).alias("active_user_count"))
-    return res.select("window_start", "window_end", F.col("active_user_count").cast("long"))
+def resume_after_stop(spark, data_dir):
+    """Page-view serving table of a stream that is stopped inside a micro-batch, after its rows were written
+    and before Spark commits it, and restarted from its checkpoint."""
+    return stream_page_view_counts(spark, data_dir, table_type=StoppedOnce, restarts=1)
+
+
+def stream_active_users(spark, data_dir, **options):
+    """Active-user table (starting empty) after the stream upserted its windows."""
+    return upserted(topic_replay(spark, data_dir, "active_users"),
+                    lambda stream: live.active_user_stream(stream, closed_until="prev_watermark"), ["window_start"],
+                    "window_start timestamp, window_end timestamp, active_user_count long", **options)
 
 
 def stream_session_rows(spark, data_dir):
-    """Every session the replayed session stream emits."""
-    return sessions.sessionize(lateness.kept_markers(replay_events(spark, data_dir)), SESSION_TIMEOUT_SECONDS)
+    """Every session the session stream emits, appended to a history table."""
+    return emitted_rows(topic_replay(spark, data_dir, "sessions"), session_markers_in_time, SESSION_END)
+
+
+def session_markers_in_time(stream: DataFrame) -> DataFrame:
+    """The session stream over the markers that arrived in time."""
+    return live.session_stream(stream.where(~lateness.late(F.col("event_time"))))
+
 
+def emitted_rows(replay: TopicReplay, define, closing_event: str) -> DataFrame:
+    """Rows that ``define(stream)`` appends to a history table, each once it is final."""
+    history = f"{replay.folder}/history"
+    replay.run(lambda stream: start_append_table(define(stream), history, f"{replay.folder}/checkpoint"), closing_event)
+    return replay.spark.read.schema(define(replay.stream()).schema).parquet(history)
 
-def stream_user_sessions(spark, data_dir):
-    """Latest-session table after the replayed session stream upserted each user's latest session."""
-    current = read_table(spark, data_dir, "user_sessions")
-    return sessions.merge_latest_sessions(current, stream_session_rows(spark, data_dir))
+
+def stream_user_sessions(spark, data_dir, **options):
+    """Latest-session table after the session stream upserted each user's latest session."""
+    latest = upserted(topic_replay(spark, data_dir, "sessions"), session_markers_in_time, ["user_id"], SESSION_SCHEMA,
+                      order_col="session_start_time", output_mode="append", closing_event=SESSION_END, **options)
+    return sessions.merge_latest_sessions(read_table(spark, data_dir, "user_sessions"), latest)
 
 
 def stream_page_views_hourly(spark, data_dir):
-    """Final hourly page-view counts of the replayed stream (each hour written once)."""
-    kept = lateness.kept_tumbling(replay_events(spark, data_dir), "page_views", 3600)
-    return windows.page_views_hourly(kept)
+    """Hourly page-view counts, each hour appended once when the watermark has passed it."""
+    counts = emitted_rows(topic_replay(spark, data_dir, "page_views"),
+                          lambda stream: live.page_view_stream(in_open_windows(stream, 3600), window_seconds=3600), PAGE_VIEW)
+    return counts.select(F.col("window_start").alias("hour_start"), "page_url", "view_count")
 
 
 def stream_unique_visitors_hourly(spark, data_dir):
-    """Approximate distinct visitors per page and hour from the replayed stream."""
-    kept = lateness.kept_tumbling(replay_events(spark, data_dir), "page_views", 3600)
-    kept = kept.where(F.col("user_id").isNotNull())
-    return kept.groupBy(floor_time("event_time", 3600).alias("hour_start"), "page_url").agg(
-        F.approx_count_distinct("user_id", sketches.VISITORS_RSD).alias("visitors"))
+    """Approximate distinct visitors per page and hour, upserted by the stream."""
+    return upserted(topic_replay(spark, data_dir, "page_views"),
+                    lambda stream: live.visitor_stream(in_open_windows(stream, 3600)), ["hour_start", "page_url"],
+                    "hour_start timestamp, page_url string, visitors long", required=["hour_start"])
 
 
 def stream_event_type_counts(spark, data_dir):
-    """Per-minute counts of each event type kept by the replayed stream."""
-    kept = lateness.kept_tumbling(replay_events(spark, data_dir), "all", 60)
-    return windows.event_type_counts(kept, 60, "window_start")
+    """Per-minute counts of each event type, upserted by the stream."""
+    return upserted(topic_replay(spark, data_dir, "all"),
+                    lambda stream: live.event_type_stream(in_open_windows(stream, 60)), ["window_start", "event_type"],
+                    "window_start timestamp, event_type string, event_count long", required=["window_start"])
 
 
 def late_rows_by_output(spark, data_dir):
@@ -473,20 +515,3 @@ def page_dwell_time_daily(spark, data_dir):
 def partition_lateness_hourly(spark, data_dir):
     """Lateness of delivered messages per topic partition and broker hour."""
     return msg_ops.partition_lateness_hourly(events(spark, data_dir, keep=("kafka_partition", "broker_time")))
-
-
-def resume_after_stop(spark, data_dir):
-    """Page-view table after an incremental run is committed partway, a second run stops after writing
-    but before committing, and a restart finishes from the last commit."""
-    replay = replay_events(spark, data_dir)
-    span = replay.agg(F.min(lateness.BATCH).alias("lo"), F.max(lateness.BATCH).alias("hi")).first()
-    if span.lo is None:
-        return read_table(spark, data_dir, "page_view_counts").select(*serving.PAGE_VIEW_COLUMNS)
-    first_stop = span.lo + (span.hi - span.lo) / 3
-    second_stop = span.lo + (span.hi - span.lo) * 2 / 3
-    state = serving_jobs.scratch(spark, "page_view_state")
-    incremental.run_increment(spark, replay, state, until=first_stop)
-    incremental.run_increment(spark, replay, state, until=second_stop, commit=False)
-    incremental.run_increment(spark, replay, state)
-    base = read_table(spark, data_dir, "page_view_counts")
-    return incremental.serving_table(spark, base, state)

@@ -7,13 +7,16 @@ its own checkpoint so it can be restarted on its own.
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQueryListener
 
 from clickweave.config import (
     PAGE_VIEW,
+    PAGE_VIEW_WINDOW_SECONDS,
     SESSION_END,
     SESSION_START,
     SESSION_TIMEOUT_SECONDS,
@@ -22,6 +25,7 @@ from clickweave.config import (
 from clickweave.config import ensure_utc, ship_package
 from clickweave.operators import windows
 from clickweave.operators.parsing import enrich_events, parse_events
+from clickweave.operators.sketches import VISITORS_RSD
 from clickweave.streaming.session_state import SESSION_SCHEMA, STATE_SCHEMA, make_session_function
 from clickweave.streaming.sinks import UpsertTable, start_append_table, start_feed, start_lake, start_upsert
 
@@ -48,15 +52,34 @@ def define_events(messages: DataFrame) -> DataFrame:
     return parse_events(messages)
 
 
-def page_view_stream(events: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS) -> DataFrame:
+def page_view_stream(events: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS,
+                     window_seconds: int = PAGE_VIEW_WINDOW_SECONDS) -> DataFrame:
     single_watermark(events.sparkSession)
     views = events.where(F.col("event_type") == PAGE_VIEW).withWatermark("event_time", _delay(delay_seconds))
-    return windows.page_view_counts(views)
+    return windows.page_view_counts(views, window_seconds)
 
 
-def active_user_stream(events: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS) -> DataFrame:
+def active_user_stream(events: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS,
+                       closed_until: str | None = None) -> DataFrame:
     single_watermark(events.sparkSession)
-    return windows.active_users(events.withWatermark("event_time", _delay(delay_seconds)), exact=False)
+    return windows.active_users(events.withWatermark("event_time", _delay(delay_seconds)), closed_until=closed_until)
+
+
+def visitor_stream(events: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS) -> DataFrame:
+    """Approximate distinct visitors per page and hour."""
+    single_watermark(events.sparkSession)
+    views = events.where((F.col("event_type") == PAGE_VIEW) & F.col("user_id").isNotNull())
+    hours = views.withWatermark("event_time", _delay(delay_seconds)).groupBy(F.window("event_time", "1 hour"), "page_url")
+    return hours.agg(F.approx_count_distinct("user_id", VISITORS_RSD).alias("visitors")).select(
+        F.col("window.start").alias("hour_start"), "page_url", "visitors")
+
+
+def event_type_stream(events: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS) -> DataFrame:
+    """Events per minute and type."""
+    single_watermark(events.sparkSession)
+    minutes = events.withWatermark("event_time", _delay(delay_seconds)).groupBy(F.window("event_time", "1 minute"), "event_type")
+    return minutes.agg(F.count(F.lit(1)).alias("event_count")).select(
+        F.col("window.start").alias("window_start"), "event_type", "event_count")
 
 
 def session_stream(events: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS,
@@ -123,9 +146,24 @@ def start_session_history(messages: DataFrame, path: str, checkpoint: str, trigg
     return start_append_table(session_stream(define_events(messages)), path, checkpoint, trigger)
 
 
+class LateRowCounter(StreamingQueryListener):
+    """Counts the rows that stateful operators drop as too late, over all micro-batches.
+
+    Register it with ``spark.streams.addListener`` before the outputs start.  ``dropped``
+    has the count for each run id, and ``ended`` the runs whose count is complete.
+    """
+
+    def __init__(self):
+        self.dropped, self.ended = Counter(), set()
+
+    def onQueryStarted(self, event):
+        pass
+
+    def onQueryIdle(self, event):
+        pass
+
+    def onQueryProgress(self, event):
+        self.dropped[str(event.progress.runId)] += sum(op.numRowsDroppedByWatermark for op in event.progress.stateOperators)
 
-def rows_dropped_as_late(query) -> int:
-    """Rows the stateful operators of a running or finished query dropped as too late, over
-    all its micro-batches so far (from the query's progress reports)."""
-    return sum(op.get("numRowsDroppedByWatermark", 0)
-               for progress in query.recentProgress for op in progress.get("stateOperators", []))
+    def onQueryTerminated(self, event):
+        self.ended.add(str(event.runId))

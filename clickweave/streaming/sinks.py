@@ -84,6 +84,21 @@ class UpsertTable:
         return latest.select(*self.keys, *[F.col("r." + c).alias(c) for c in cols]).select(*schema_cols)
 
 
+class StoppedOnce(UpsertTable):
+    """Stops its stream once, after a micro-batch was written and before Spark commits it.
+
+    For rehearsing a restart: the stream writes the same micro-batch again.
+    """
+
+    stopped = False
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        super().write_batch(batch, batch_id)
+        if batch_id >= 2 and self.written[batch_id] and not self.stopped:
+            self.stopped = True
+            raise InterruptedError(f"stopped before micro-batch {batch_id} was committed")
+
+
 def compact_to(spark: SparkSession, table: UpsertTable, new_path: str) -> UpsertTable:
     """Write the current rows of ``table`` once, as the base of a new table at ``new_path``.
 

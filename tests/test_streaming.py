@@ -1,6 +1,7 @@
 """Live Structured Streaming jobs against the replay evaluation of the same messages."""
 
 import tempfile
+import time
 
 from pyspark.sql import functions as F
 
@@ -42,13 +43,19 @@ def test_live_page_view_stream_matches_replay(spark):
     src = stage_replay(rows, f"{root}/src")
     stream = jobs.define_events(read_message_files_stream(spark, src, max_files_per_trigger=1))
     table = jobs.page_view_table(f"{root}/table")
+    counter = jobs.LateRowCounter()
+    spark.streams.addListener(counter)
     q = start_upsert(jobs.page_view_stream(stream), table, f"{root}/ck")
     q.awaitTermination()
     live = rows_of(table.read(spark))
     kept = lateness.kept_tumbling(replay(spark, rows), "page_views", 60)
     assert live == rows_of(windows.page_view_counts(kept))
     assert len(live) == 2
-    assert jobs.rows_dropped_as_late(q) >= 1
+    deadline = time.monotonic() + 30
+    while str(q.runId) not in counter.ended and time.monotonic() < deadline:
+        time.sleep(0.1)
+    spark.streams.removeListener(counter)
+    assert counter.dropped[str(q.runId)] == 1
 
 
 def session_replay_rows():
