@@ -1,20 +1,22 @@
-"""Replays a stored topic through the live outputs, one broker day per micro-batch.
+"""Replays a stored topic through the live outputs, a few broker days per micro-batch.
 
 A live output sees the topic in micro-batches of about a minute, and drops a row that
 is late against the watermark after the micro-batch before.  Replaying weeks of messages
-a minute at a time would take thousands of micro-batches.  Here a day of messages is
+a minute at a time would take thousands of micro-batches.  Here whole days of messages are
 delivered at once, and the watermark of every broker minute comes from a stored table
-that the stream is joined with.  Spark's own watermark moves once a day, so it is never
+that the stream is joined with.  Spark's own watermark moves once a delivery, so it is never
 ahead of that table: it closes windows and sessions, but drops nothing more.
 
-Every day is one run of the output that resumes from its checkpoint, so windows, open
-sessions and the watermark are carried from day to day in Spark's own state.
+Every delivery is one run of the output that resumes from its checkpoint, so windows, open
+sessions and the watermark are carried from run to run in Spark's own state.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
@@ -25,10 +27,12 @@ from clickweave.operators import lateness
 from clickweave.operators.parsing import parse_events
 
 END_OF_INPUT = "end of input"
+# A run costs some seconds whatever it reads; fewer days a run bound the markers that wait in one user's session state.
+DAYS_PER_RUN = 4
 
 
 class TopicReplay:
-    """Events of a stored topic, decoded once into ``folder`` and delivered from there day by day.
+    """Events of a stored topic, decoded once into ``folder`` and delivered from there in order of broker days.
 
     ``output`` names the rows that move the watermark (see ``lateness.output_filter``).
     """
@@ -49,18 +53,19 @@ class TopicReplay:
         return lateness.output_rows(delivered, self.output).join(self.watermarks, lateness.BATCH, "left")
 
     def run(self, start: Callable[[DataFrame], object], closing_event: str | None = None,
-            restarts: int = 0) -> None:
+            restarts: int = 0, days_per_run: int = DAYS_PER_RUN) -> None:
         """Deliver all days; ``start`` starts the output on the stream and returns its query.
 
-        An output that fails is started again from its checkpoint, up to ``restarts`` times a day.
+        An output that fails is started again from its checkpoint, up to ``restarts`` times a delivery.
 
         An output that writes only what is final needs ``closing_event``: after the last day,
         one event of this type, a day later than all others, moves the watermark past
         them.  It is never final itself, so it isn't written.
         """
         days = [row.broker_day for row in self.topic.select("broker_day").distinct().orderBy("broker_day").collect()]
-        for day in days or [None]:
-            self._deliver(self.topic.where(F.col("broker_day").eqNullSafe(F.lit(day))).drop("broker_day"), start, restarts)
+        for i in range(0, max(len(days), 1), days_per_run):
+            delivered = reduce(or_, [F.col("broker_day").eqNullSafe(F.lit(day)) for day in days[i:i + days_per_run]], F.lit(False))
+            self._deliver(self.topic.where(delivered).drop("broker_day"), start, restarts)
         last = self.topic.agg(F.max("event_time")).first()[0]
         if closing_event and last:
             closing = {"event_time": last + timedelta(days=1), "user_id": END_OF_INPUT, "event_type": closing_event}

@@ -40,26 +40,22 @@ class UpsertTable:
     written: dict = field(default_factory=dict)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        required = list(self.required or self.keys)
         # Stored once: counting and writing would otherwise run the stateful query twice.
         batch = batch.persist()
-        accepted, rejected = split_by_key_constraints(batch, self.required or self.keys)
-        cols = [c for c in self.columns if c not in self.keys]
-        order = F.col(self.order_col) if self.order_col else F.lit(0)
-        reduced = (accepted.groupBy(*self.keys).agg(F.max_by(F.struct(*cols), order).alias("r"))
-                   .select(*self.keys, *[F.col("r." + c).alias(c) for c in cols]))
-        reduced = reduced.select(*self.columns).persist()
         try:
-            n = reduced.count()
-            self.rejected[batch_id] = rejected.count() if self.required else 0
-            self.written[batch_id] = n
-            if n:
-                reduced.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
-                log.info("batch %s for %s: upserted %s keys, rejected %s rows", batch_id, self.path, n,
-                         self.rejected[batch_id])
-            else:
-                log.info("batch %s for %s: no rows", batch_id, self.path)
+            lacks_key = F.array_contains(F.array(*[F.col(c).isNull() for c in required]), True)
+            rows, rejected = batch.agg(F.count(F.lit(1)), F.count_if(lacks_key)).first()
+            self.written[batch_id], self.rejected[batch_id] = rows - rejected, rejected
+            if rows > rejected:
+                accepted, _ = split_by_key_constraints(batch, required)
+                cols = [c for c in self.columns if c not in self.keys]
+                order = F.col(self.order_col) if self.order_col else F.lit(0)
+                (accepted.groupBy(*self.keys).agg(F.max_by(F.struct(*cols), order).alias("r"))
+                 .select(*[F.col(c) if c in self.keys else F.col("r." + c).alias(c) for c in self.columns])
+                 .write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}"))
+            log.info("batch %s for %s: %s rows accepted, %s rejected", batch_id, self.path, rows - rejected, rejected)
         finally:
-            reduced.unpersist()
             batch.unpersist()
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -94,7 +90,7 @@ class StoppedOnce(UpsertTable):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         super().write_batch(batch, batch_id)
-        if batch_id >= 2 and self.written[batch_id] and not self.stopped:
+        if batch_id >= 1 and self.written[batch_id] and not self.stopped:
             self.stopped = True
             raise InterruptedError(f"stopped before micro-batch {batch_id} was committed")
 

@@ -55,7 +55,8 @@ def test_live_page_view_stream_matches_replay(spark):
     while str(q.runId) not in counter.ended and time.monotonic() < deadline:
         time.sleep(0.1)
     spark.streams.removeListener(counter)
-    assert counter.dropped[str(q.runId)] == 1
+    late = lateness.with_prev_watermark(replay(spark, rows), "page_views").where(lateness.late(lateness.window_end(60)))
+    assert counter.dropped[str(q.runId)] == late.count() > 0
 
 
 def session_replay_rows():
