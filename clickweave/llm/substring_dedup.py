@@ -62,41 +62,49 @@ def _find_anchors(repeat_words: int):
 def _find_stretches(repeat_words: int):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, versions = batch.column("doc").to_numpy(), batch.column("version").to_numpy()
+            ids = batch.column("doc").to_numpy()
             shared = batch.column("anchors")
             ends, shared = shared.offsets.to_numpy() - shared.offsets[0].as_py(), shared.flatten().to_numpy().view(np.uint64)
             for row, end, data, offsets in text_slices(batch.column("text")):
                 words = words_in(data, offsets)
                 anchors, stretches = _anchors(words, repeat_words), words.run_hashes(repeat_words)
-                places = [a + np.flatnonzero(np.isin(anchors[a:max(a, b - repeat_words + 1)], shared[ends[i]:ends[i + 1]]))
-                          for i, a, b in zip(range(row, end), words.first[:-1], words.first[1:])]
-                counts = [len(p) for p in places]
-                joined = np.concatenate(places).astype(np.int64)
+                found = []
+                for i, a, b in zip(range(row, end), words.first[:-1], words.first[1:]):
+                    b = max(a, b - repeat_words + 1)
+                    found.append(np.unique(stretches[a:b][np.isin(anchors[a:b], shared[ends[i]:ends[i + 1]])]))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(stretches[joined].view(np.int64)), pa.array(np.repeat(ids[row:end], counts)),
-                     pa.array(np.repeat(versions[row:end], counts)),
-                     pa.array((joined - np.repeat(words.first[:-1], counts)).astype(np.int32))],
-                    names=["stretch", "doc", "version", "place"])
+                    [pa.array(np.concatenate(found).view(np.int64)), pa.array(np.repeat(ids[row:end], [len(f) for f in found]))],
+                    names=["stretch", "doc"])
 
     return find
 
 
+def _covered_words(texts: pa.Array, repeats: pa.Array, repeat_words: int) -> Iterator[np.ndarray]:
+    """For each text, which of its words lie in one of the stretches listed for it."""
+    for row, end, data, offsets in text_slices(texts):
+        words = words_in(data, offsets)
+        stretches = words.run_hashes(repeat_words)
+        for i, a, b in zip(range(row, end), words.first[:-1], words.first[1:]):
+            begins = np.isin(stretches[a:max(a, b - repeat_words + 1)], repeats[i].values.to_numpy().view(np.uint64))
+            # +1 where a stretch begins and -1 behind its end: words with a positive sum are covered.
+            steps = np.zeros(b - a + 1, np.int64)
+            steps[:len(begins)] += begins
+            steps[repeat_words:repeat_words + len(begins)] -= begins
+            yield np.cumsum(steps[:-1]) > 0
+
+
 def _remove(repeat_words: int):
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             totals, removed, texts = [], [], []
-            for text, version, is_copy, repeats in zip(*map(batch.column, ("text", "version", "is_copy", "repeats"))):
+            searched = batch.filter(batch.column("repeats").is_valid())
+            covered = _covered_words(searched.column("text"), searched.column("repeats"), repeat_words)
+            for text, is_copy, repeats in zip(*map(batch.column, ("text", "is_copy", "repeats"))):
                 # On bytes, split() cuts at exactly the white space that separates words here.
                 words = text.as_buffer().to_pybytes().split()
-                kept = words
+                kept = list(compress(words, ~next(covered))) if repeats.is_valid else words
                 if is_copy.as_py() and len(words) >= repeat_words:
                     kept = []
-                elif repeats.is_valid:
-                    found = repeats.values
-                    places = found.field("place").to_numpy()[found.field("version").to_numpy() == version.as_py()]
-                    # +1 where a stretch begins and -1 behind its end: words with a positive sum are covered.
-                    steps = np.bincount(places, minlength=len(words) + 1) - np.bincount(places + repeat_words, minlength=len(words) + 1)
-                    kept = list(compress(words, np.cumsum(steps[:-1]) == 0))
                 totals.append(len(words))
                 removed.append(len(words) - len(kept))
                 texts.append(b" ".join(kept))
@@ -131,13 +139,14 @@ def remove_repeats(docs: DataFrame, repeat_words: int = REPEAT_WORDS) -> DataFra
     by_document = anchors.join(shared.select("anchor"), "anchor").groupBy("doc").agg(F.collect_list("anchor").alias("anchors"))
 
     searched = (texts.join(by_document.join(copied, "doc", "left"), "doc").where(~is_copy)
-                .select("doc", F.xxhash64("text").alias("version"), "text", "anchors"))
-    stretches = searched.mapInArrow(_find_stretches(repeat_words), "stretch long, doc long, version long, place int")
+                .select("doc", "text", "anchors"))
+    # Hashes alone are shuffled; their places are found again in the text that they are removed from.
+    stretches = searched.mapInArrow(_find_stretches(repeat_words), "stretch long, doc long")
     owners = stretches.groupBy("stretch").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
     repeats = (stretches.join(owners, "stretch").where("doc > first").groupBy("doc")
-               .agg(F.collect_list(F.struct("version", "place")).alias("repeats")))
+               .agg(F.collect_list("stretch").alias("repeats")))
 
     judged = texts.join(repeats.join(copied, "doc", "full"), "doc", "left")
     return judged.select(
-        F.when(F.col("doc") != LAST_DOCUMENT, F.col("doc")).alias("doc_id"), "text", F.xxhash64("text").alias("version"),
+        F.when(F.col("doc") != LAST_DOCUMENT, F.col("doc")).alias("doc_id"), "text",
         is_copy.alias("is_copy"), "repeats").mapInArrow(_remove(repeat_words), "doc_id long, n_words long, n_removed long, text string")
