@@ -359,7 +359,7 @@ def replay_events(spark, data_dir, materialize: bool = True):
     return ev.checkpoint(eager=True)
 
 
-def topic_replay(spark, data_dir, output: str) -> TopicReplay:
+def _topic_replay(spark, data_dir, output: str) -> TopicReplay:
     """The data folder's topic, ready to be replayed through one live output."""
     return TopicReplay(read_messages(ensure_utc(spark), data_dir), serving_jobs.scratch(spark, "replay"), output)
 
@@ -382,7 +382,7 @@ def upserted(replay: TopicReplay, define, keys: list[str], schema: str, required
 
 def stream_page_view_counts(spark, data_dir, **options):
     """Page-view serving table after the stream upserted its per-minute counts."""
-    counts = upserted(topic_replay(spark, data_dir, "page_views"),
+    counts = upserted(_topic_replay(spark, data_dir, "page_views"),
                       lambda stream: live.page_view_stream(in_open_windows(stream, 60)), serving.PAGE_VIEW_KEY,
                       "window_start timestamp, window_end timestamp, page_url string, view_count long", **options)
     table = read_table(spark, data_dir, "page_view_counts").select(*serving.PAGE_VIEW_COLUMNS)
@@ -398,14 +398,14 @@ def resume_after_stop(spark, data_dir):
 
 def stream_active_users(spark, data_dir, **options):
     """Active-user table (starting empty) after the stream upserted its windows."""
-    return upserted(topic_replay(spark, data_dir, "active_users"),
+    return upserted(_topic_replay(spark, data_dir, "active_users"),
                     lambda stream: live.active_user_stream(stream, closed_until="prev_watermark"), ["window_start"],
                     "window_start timestamp, window_end timestamp, active_user_count long", **options)
 
 
 def stream_session_rows(spark, data_dir):
     """Every session the session stream emits, appended to a history table."""
-    return emitted_rows(topic_replay(spark, data_dir, "sessions"), session_markers_in_time, SESSION_END)
+    return emitted_rows(_topic_replay(spark, data_dir, "sessions"), session_markers_in_time, SESSION_END)
 
 
 def session_markers_in_time(stream: DataFrame) -> DataFrame:
@@ -422,28 +422,28 @@ def emitted_rows(replay: TopicReplay, define, closing_event: str) -> DataFrame:
 
 def stream_user_sessions(spark, data_dir, **options):
     """Latest-session table after the session stream upserted each user's latest session."""
-    latest = upserted(topic_replay(spark, data_dir, "sessions"), session_markers_in_time, ["user_id"], SESSION_SCHEMA,
+    latest = upserted(_topic_replay(spark, data_dir, "sessions"), session_markers_in_time, ["user_id"], SESSION_SCHEMA,
                       order_col="session_start_time", output_mode="append", closing_event=SESSION_END, **options)
     return sessions.merge_latest_sessions(read_table(spark, data_dir, "user_sessions"), latest)
 
 
 def stream_page_views_hourly(spark, data_dir):
     """Hourly page-view counts, each hour appended once when the watermark has passed it."""
-    counts = emitted_rows(topic_replay(spark, data_dir, "page_views"),
+    counts = emitted_rows(_topic_replay(spark, data_dir, "page_views"),
                           lambda stream: live.page_view_stream(in_open_windows(stream, 3600), window_seconds=3600), PAGE_VIEW)
     return counts.select(F.col("window_start").alias("hour_start"), "page_url", "view_count")
 
 
 def stream_unique_visitors_hourly(spark, data_dir):
     """Approximate distinct visitors per page and hour, upserted by the stream."""
-    return upserted(topic_replay(spark, data_dir, "page_views"),
+    return upserted(_topic_replay(spark, data_dir, "page_views"),
                     lambda stream: live.visitor_stream(in_open_windows(stream, 3600)), ["hour_start", "page_url"],
                     "hour_start timestamp, page_url string, visitors long", required=["hour_start"])
 
 
 def stream_event_type_counts(spark, data_dir):
     """Per-minute counts of each event type, upserted by the stream."""
-    return upserted(topic_replay(spark, data_dir, "all"),
+    return upserted(_topic_replay(spark, data_dir, "all"),
                     lambda stream: live.event_type_stream(in_open_windows(stream, 60)), ["window_start", "event_type"],
                     "window_start timestamp, event_type string, event_count long", required=["window_start"])
 
