@@ -14,7 +14,8 @@ similarity, and registers of a union are the maxima of the registers.
    pairs.
 4. Links become components.
 
-A pair at the threshold of 0.85 shares no band with a probability of about 1 in 80,000.
+A pair at a similarity of 0.80 shares no band with a probability of about 1 in 100,000, and a
+more similar one with less.
 A cluster larger than a cell is dealt out as pairs of blocks, so that all of its pairs are
 still compared; that work grows with the square of the number of different texts in one
 cluster.
@@ -35,15 +36,15 @@ from clickweave.llm.components import connected_components
 from clickweave.llm.text_arrays import mixed, text_slices, words_in
 
 SHINGLE_WORDS = 5
-BANDS = 24
-ROWS = 6
+BANDS = 29
+ROWS = 5
 SCALE = 1.001
 RATE = 20.0
 TOP_REGISTER = 65535
 # Shingles of one block; a cell holds one or two blocks.
 CELL_SHINGLES = 1 << 20
-# How far below the threshold an estimate may lie: over four standard errors of 144 registers.
-MARGIN = 0.13
+# How far below the threshold an estimate may lie: over four standard errors of 145 registers at 0.80.
+MARGIN = 0.16
 
 _random = np.random.default_rng(7)
 _FACTORS = _random.integers(1, 1 << 31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)

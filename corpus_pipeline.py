@@ -26,8 +26,8 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document for each group of near duplicates."""
-    return near_dedup.drop_near_duplicates(docs)
+    """One document for each group of near duplicates, linked from a similarity of 0.80 on."""
+    return near_dedup.drop_near_duplicates(docs, threshold=80)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
