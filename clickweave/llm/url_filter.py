@@ -56,10 +56,14 @@ def _host_ending() -> Column:
 
 
 def ending_statistics(labelled: DataFrame) -> dict[str, float]:
-    """Smoothed share of blocked URLs for each frequent host ending, and under "" for all others."""
+    """Smoothed share of blocked URLs for each frequent host ending, and under "" for all others.
+
+    An ending with a single label has no share of its own.  Host rules label all of an ending's URLs
+    alike, and the trees would then repeat that label for the whole ending instead of reading the URL.
+    """
     overall = labelled.agg(F.coalesce(F.avg("blocked"), F.lit(0.5))).first()[0]
     counts = (labelled.groupBy(_host_ending().alias("ending")).agg(F.count(F.lit(1)).alias("n"), F.sum("blocked").alias("blocked"))
-              .where(F.col("n") >= LEAST_URLS).orderBy(F.desc("n"), "ending").limit(KNOWN_ENDINGS).collect())
+              .where((F.col("n") >= LEAST_URLS) & F.col("blocked").between(1, F.col("n") - 1)).orderBy(F.desc("n"), "ending").limit(KNOWN_ENDINGS).collect())
     return {"": overall} | {r["ending"]: (r["blocked"] + 10 * overall) / (r["n"] + 10) for r in counts if r["ending"]}
 
 

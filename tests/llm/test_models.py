@@ -81,6 +81,15 @@ def test_url_rules_and_model(spark):
     assert url_filter.learn_urls(rows.limit(0)).verdicts(rows).where("predicted = 'allow'").count() == 300
 
 
+def test_endings_with_one_label_do_not_decide(spark):
+    # Made-up URLs: every .com one is blocked and every .org one allowed; nine in ten also differ in shape.
+    shapes = ["http://site.{}/" + "7" * 20 + "{}?a=1&b=2", "http://site.{}/about/page{}"]
+    labelled = [(shapes[(i % 10 == 0) ^ (ending == "org")].format(ending, i), int(ending == "com")) for i in range(300) for ending in ("com", "org")]
+    model = url_filter.learn_urls(url_filter.with_host_and_path(spark.createDataFrame(labelled, "url string, blocked int")), trees=3)
+    probes = spark.createDataFrame([(shape.format(ending, 555),) for shape in shapes for ending in ("com", "org")], "url string")
+    assert [r["verdict"] for r in url_filter.filter_urls(probes, [], model).collect()] == ["block", "block", "allow", "allow"]
+
+
 def test_languages_on_held_out_documents(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     prototypes = language_id.learn_languages(docs.where("doc_id % 5 <> 0"))
