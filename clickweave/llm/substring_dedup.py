@@ -1,10 +1,10 @@
-"""Removing passages that repeat across documents, by seed and extend.
+"""Removing passages that repeat across documents.
 
-1. Seeds: in each stretch of 13 words, the five-word run with the smallest hash is the anchor.
+1. Anchors: in each stretch of 13 words, the five-word run with the smallest hash is the anchor.
    Equal stretches have equal anchors, and neighbouring ones mostly share theirs, so a
    document has far fewer anchors than words.  Anchors are joined across documents.
-2. Extension: around anchors that several documents share, a match is extended both ways as
-   far as words agree.  A stretch of 13 words counts as matched when its first document is an
+2. Stretches: those whose anchor several documents share are hashed whole and grouped by hash.
+   A stretch of 13 words counts as matched when its first document is an
    earlier one; that is settled by stretch, never by pairs of documents, so a passage
    that a third of all documents share costs each of them one row per stretch.
 3. Matched stretches that overlap join into maximal repeats, which are removed.
