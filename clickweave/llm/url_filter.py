@@ -15,13 +15,12 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickweave.config import work_dir
+
 BLOCK, ALLOW = "block", "allow"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Labelled URLs used for training, at most about; chosen by a hash of the URL.
 TRAINING_URLS = 10_000
-# Host endings with statistics of their own: the most frequent ones among labelled URLs.
-KNOWN_ENDINGS = 500
-LEAST_URLS = 20
 
 FEATURES = ("url_length", "host_length", "path_length", "host_labels", "depth", "digit_share", "sign_share", "entropy",
             "parameters", "longest_segment", "has_fragment", "ending_blocked")
@@ -55,20 +54,19 @@ def _host_ending() -> Column:
     return F.substring_index("host", ".", -1)
 
 
-def ending_statistics(labelled: DataFrame) -> dict[str, float]:
-    """Smoothed share of blocked URLs for each frequent host ending, and under "" for all others.
+def ending_statistics(labelled: DataFrame, overall: float) -> DataFrame:
+    """``ending`` and ``ending_blocked``, the share of blocked URLs smoothed towards ``overall``, for host endings with both labels.
 
     An ending with a single label has no share of its own.  Host rules label all of an ending's URLs
     alike, and the trees would then repeat that label for the whole ending instead of reading the URL.
     """
-    overall = labelled.agg(F.coalesce(F.avg("blocked"), F.lit(0.5))).first()[0]
-    counts = (labelled.groupBy(_host_ending().alias("ending")).agg(F.count(F.lit(1)).alias("n"), F.sum("blocked").alias("blocked"))
-              .where((F.col("n") >= LEAST_URLS) & F.col("blocked").between(1, F.col("n") - 1)).orderBy(F.desc("n"), "ending").limit(KNOWN_ENDINGS).collect())
-    return {"": overall} | {r["ending"]: (r["blocked"] + 10 * overall) / (r["n"] + 10) for r in counts if r["ending"]}
+    counts = labelled.groupBy(_host_ending().alias("ending")).agg(F.count(F.lit(1)).alias("n"), F.sum("blocked").alias("blocked"))
+    return counts.where((F.col("ending") != "") & F.col("blocked").between(1, F.col("n") - 1)).select(
+        "ending", ((F.col("blocked") + 10 * overall) / (F.col("n") + 10)).alias("ending_blocked"))
 
 
-def with_features(urls: DataFrame, endings: dict[str, float]) -> DataFrame:
-    """Adds the lexical features; an empty or null URL has zeros."""
+def with_features(urls: DataFrame, endings: DataFrame, overall: float) -> DataFrame:
+    """Adds the lexical features; an empty or null URL has zeros, and an ending not in ``endings`` the ``overall`` share."""
     url = F.coalesce(F.col("url"), F.lit(""))
     length = F.greatest(F.length(url), F.lit(1))
     # Shannon entropy of the characters, from the number of each distinct one.
@@ -76,8 +74,7 @@ def with_features(urls: DataFrame, endings: dict[str, float]) -> DataFrame:
         c != "", (F.length(url) - F.length(F.replace(url, c, F.lit("")))) / length * F.log2(
             (F.length(url) - F.length(F.replace(url, c, F.lit("")))) / length)).otherwise(0.0))
     query = F.when(F.contains(url, F.lit("?")), F.regexp_extract(url, r"(?s)\?([^#]*)", 1)).otherwise("")
-    known = F.create_map(*[x for k, v in endings.items() for x in (F.lit(k), F.lit(float(v)))])
-    return urls.withColumns({
+    return urls.withColumn("ending", _host_ending()).join(endings, "ending", "left").withColumns({
         "url_length": F.length(url), "host_length": F.length("host"), "path_length": F.length("path"),
         "host_labels": F.size(F.split("host", r"\.")), "depth": F.size(F.split("path", "/")) - 1,
         "digit_share": F.regexp_count(url, F.lit("[0-9]")) / length,
@@ -85,14 +82,14 @@ def with_features(urls: DataFrame, endings: dict[str, float]) -> DataFrame:
         "parameters": F.when(query != "", F.size(F.split(query, "&"))).otherwise(0),
         "longest_segment": F.array_max(F.transform(F.split("path", "/"), F.length)),
         "has_fragment": F.contains(url, F.lit("#")).cast("int"),
-        "ending_blocked": F.coalesce(known[_host_ending()], known[F.lit("")])})
+        "ending_blocked": F.coalesce("ending_blocked", F.lit(overall))})
 
 
 class UrlModel:
     """Trained trees with the host statistics they need."""
 
-    def __init__(self, endings: dict[str, float], trees: PipelineModel | None, only_label: str):
-        self.endings, self.trees, self.only_label = endings, trees, only_label
+    def __init__(self, endings: DataFrame | None, overall: float, trees: PipelineModel | None, only_label: str):
+        self.endings, self.overall, self.trees, self.only_label = endings, overall, trees, only_label
 
     def verdicts(self, urls: DataFrame) -> DataFrame:
         """Adds ``predicted``, block or allow, to rows with url, host and path."""
@@ -100,7 +97,7 @@ class UrlModel:
             return urls.withColumn("predicted", F.lit(self.only_label))
         # A row's own columns travel in one struct, so none can clash with a feature.
         rows = urls.select(F.struct(*[F.col(f"`{c}`") for c in urls.columns]).alias("row"), "url", "host", "path")
-        scored = self.trees.transform(with_features(rows, self.endings))
+        scored = self.trees.transform(with_features(rows, self.endings, self.overall))
         return scored.select(*[F.col("row").getField(c).alias(c) for c in urls.columns],
                              F.when(F.col("prediction") == 1, BLOCK).otherwise(ALLOW).alias("predicted"))
 
@@ -113,15 +110,19 @@ def learn_urls(labelled: DataFrame, training_urls: int = TRAINING_URLS, trees: i
     """
     labelled = labelled.select("url", "host", "path", F.col("blocked").cast("int").alias("blocked")).where("blocked is not null")
     total, blocked = labelled.agg(F.count(F.lit(1)), F.coalesce(F.sum("blocked"), F.lit(0))).first()
-    endings = ending_statistics(labelled)
     if blocked in (0, total):
-        return UrlModel(endings, None, BLOCK if blocked else ALLOW)
+        return UrlModel(None, 0.0, None, BLOCK if blocked else ALLOW)
+    overall = blocked / total
+    # Written once, since training and scoring both read it.
+    path = f"{work_dir(labelled.sparkSession, 'url-endings')}/table"
+    ending_statistics(labelled, overall).write.parquet(path)
+    endings = labelled.sparkSession.read.parquet(path)
     share = min(1.0, training_urls / total)
     chosen = labelled.where(F.pmod(F.xxhash64("url"), F.lit(1 << 30)) < F.lit(int(share * (1 << 30))))
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    rows = assembler.transform(with_features(chosen, endings)).select("features", F.col("blocked").alias("label"))
+    rows = assembler.transform(with_features(chosen, endings, overall)).select("features", F.col("blocked").alias("label"))
     model = GBTClassifier(maxIter=trees, maxDepth=depth, seed=5, featuresCol="features", labelCol="label").fit(rows.coalesce(1))
-    return UrlModel(endings, PipelineModel([assembler, model]), "")
+    return UrlModel(endings, overall, PipelineModel([assembler, model]), "")
 
 
 def filter_urls(urls: DataFrame, rules: Sequence[tuple[str, str]], model: UrlModel) -> DataFrame:

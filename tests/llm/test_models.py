@@ -90,6 +90,15 @@ def test_endings_with_one_label_do_not_decide(spark):
     assert [r["verdict"] for r in url_filter.filter_urls(probes, [], model).collect()] == ["block", "block", "allow", "allow"]
 
 
+def test_rare_endings_keep_their_statistics(spark):
+    # Made-up URLs of one shape under 600 endings: nine in ten are blocked under even endings, one in ten under odd ones.
+    labelled = [(f"http://site.e{e}/page{i}", int((i == 0) == (e % 2 == 1))) for e in range(100, 700) for i in range(10)]
+    model = url_filter.learn_urls(url_filter.with_host_and_path(spark.createDataFrame(labelled, "url string, blocked int")), trees=3)
+    probes = spark.createDataFrame([(f"http://site.e{e}/page5",) for e in range(100, 700)], "url string")
+    got = {r["host"]: r["verdict"] for r in url_filter.filter_urls(probes, [], model).collect()}
+    assert got == {f"site.e{e}": "allow" if e % 2 else "block" for e in range(100, 700)}
+
+
 def test_languages_on_held_out_documents(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     prototypes = language_id.learn_languages(docs.where("doc_id % 5 <> 0"))
