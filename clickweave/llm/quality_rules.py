@@ -4,12 +4,16 @@ Every rule compares one ratio of a document (symbols per character, repeated
 lines, repeated words) with a cutoff.  The cutoffs are not set by hand: on labelled
 documents, ``certify_cutoffs`` tests for each rule, each stratum of document
 lengths and each candidate cutoff whether the share of good documents above it is
-provably below ``risk``.  The test is the exact binomial tail.  Candidates are
+provably below a part of ``risk``.  The test is the exact binomial tail.  Candidates are
 tested from the loosest to the strictest and testing stops at the first failure, so
-only the number of rules and strata needs a (Bonferroni) correction: with
-probability ``1 - error`` all chosen cutoffs keep their limit.  Of the certified
+only the number of rules, strata and parts needs a (Bonferroni) correction.  Of the certified
 cutoffs, the one that rejects the most bad documents net of good ones is chosen.
 
+A document goes when any rule rejects it, so the rules of a stratum share its risk: one rule
+may use all of it, two rules half each, three a third each.  The division that rejects the
+most is chosen.  With probability ``1 - error``, all rules together reject at most ``risk`` of
+the good documents of every stratum.
+
 Only built-in functions are used.  The labelled documents are summed up to one row
 for each rule, stratum and cutoff before anything reaches the driver.
 """
@@ -104,7 +108,7 @@ def _stratum() -> Column:
     return column
 
 
-def binomial_tail(k: Column, n: Column, p: float) -> Column:
+def binomial_tail(k: Column, n: Column, p: Column | float) -> Column:
     """P(X <= k) for X ~ Binomial(n, p), summed term by term in logarithms."""
     first = n * F.log(F.lit(1.0 - p))
     start = F.struct(first.alias("term"), F.exp(first).alias("total"))
@@ -146,19 +150,28 @@ def certify_cutoffs(labelled: DataFrame, risk: float = 0.05, error: float = 0.05
                            lambda a, b: a + b[field])
 
     tested = tested.withColumns({"false_rejections": above("good"), "true_rejections": above("bad")})
-    strata = len(LENGTH_BOUNDS) + 1
-    certified = (F.col("false_rejections") <= risk * F.col("n_good")) & (
-        binomial_tail(F.col("false_rejections"), F.col("n_good"), risk) <= error / (len(RULES) * strata))
+    # `sharing` is the number of rules that divide the risk.
+    tested = tested.withColumn("sharing", F.explode(F.sequence(F.lit(1), F.lit(len(RULES)))))
+    strata, part = len(LENGTH_BOUNDS) + 1, F.lit(risk) / F.col("sharing")
+    certified = (F.col("false_rejections") <= part * F.col("n_good")) & (
+        binomial_tail(F.col("false_rejections"), F.col("n_good"), part) <= error / (len(RULES) ** 2 * strata))
     score = F.col("true_rejections") - F.col("false_rejections")
     steps = F.sort_array(F.collect_list(F.struct(
         "step", certified.alias("certified"), score.alias("score"), "cutoff", "false_rejections", "true_rejections")))
-    return (tested.where("n_good > 0").groupBy("rule", "stratum", "n_good").agg(steps.alias("steps"))
+    best = (tested.where("n_good > 0").groupBy("rule", "stratum", "n_good", "sharing").agg(steps.alias("steps"))
             .withColumn("failed", F.array_min(F.transform(F.filter("steps", lambda s: ~s["certified"]), lambda s: s["step"])))
             .withColumn("best", F.array_max(F.transform(
                 F.filter("steps", lambda s: (s["step"] < F.coalesce("failed", F.lit(len(candidates)))) & (s["score"] > 0)),
                 lambda s: F.struct(s["score"], s["cutoff"], s["false_rejections"], s["true_rejections"]))))
             .where("best is not null")
-            .select("rule", "stratum", "best.cutoff", "n_good", "best.false_rejections", "best.true_rejections"))
+            .select("stratum", "sharing", F.struct("best.score", "rule", "best.cutoff", "n_good", "best.false_rejections",
+                                                   "best.true_rejections").alias("chosen")))
+    divided = (best.groupBy("stratum", "sharing").agg(F.sort_array(F.collect_list("chosen"), asc=False).alias("chosen"))
+               .withColumn("chosen", F.slice("chosen", F.lit(1), F.col("sharing")))
+               .withColumn("total", F.aggregate("chosen", F.lit(0).cast("long"), lambda a, c: a + c["score"])))
+    return (divided.groupBy("stratum").agg(F.max_by("chosen", F.struct("total", -F.col("sharing"))).alias("chosen"))
+            .select("stratum", F.inline("chosen"))
+            .select("rule", "stratum", "cutoff", "n_good", "false_rejections", "true_rejections"))
 
 
 def judge(docs: DataFrame, cutoffs: DataFrame) -> DataFrame:

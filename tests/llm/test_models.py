@@ -44,6 +44,16 @@ def test_cutoffs_need_enough_good_documents(spark):
     assert 0.01 < cutoff["cutoff"] < 0.4
 
 
+def test_rules_share_the_risk_of_a_stratum(spark):
+    # Each rule alone would reject other 3 % of the good documents.
+    odd = [(600, 0, 0), (15, 6, 0), (15, 0, 120)]
+    rows = [(True, 15, 0, 0)] * 1820 + [(good, *o) for o in odd for good in [True] * 60 + [False] * 300]
+    docs = spark.createDataFrame(rows, "good boolean, n_symbols long, n_dup_lines long, n_repeat_words long").withColumns(
+        {"n_words": F.lit(300), "word_chars": F.lit(1500), "n_lines": F.lit(10)})
+    judged = quality_rules.judge(docs, quality_rules.certify_cutoffs(docs)).where("NOT kept")
+    assert 0 < judged.where("good").count() <= 0.05 * 2000
+
+
 def test_mix_nears_its_targets(spark):
     rng = random.Random(2)
     rows = [(i, rng.choice(["a", "a", "a", "a", "b", "c", "é", None]), rng.randint(0, 300)) for i in range(6000)]
