@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from clickweave.config import work_dir
 from clickweave.llm import (
-    bpe, exact_dedup, language_id, near_dedup, quality_rules, source_mix, substring_dedup, token_files, toxicity, url_filter)
+    bpe, exact_dedup, language_id, near_dedup, quality_classifier, quality_rules, source_mix, substring_dedup, token_files,
+    toxicity, url_filter)
+from clickweave.llm.tables import stored
 from clickweave.llm.texts import word_count
 from clickweave.sources.tables import read_table
 
@@ -17,13 +19,6 @@ from clickweave.sources.tables import read_table
 URL_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once to the cluster's shared folder and read back, for tables that several steps read."""
-    path = f"{work_dir(df.sparkSession, name)}/table"
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def tokenizer_file() -> str:
     """The byte-level BPE vocabulary in the folder that the environment names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -99,6 +94,15 @@ def score_toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
 
 
+def score_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learned from three quarters of the labelled ones."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").where(_remainder(4) != 2).select("doc_id", "quality")
+    model = quality_classifier.learn_quality(docs.join(labels, "doc_id").select("text", "quality"))
+    scored = quality_classifier.score_quality(docs.select("doc_id", (_remainder(4) == 2).alias("held_out"), "text"), model)
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
 def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's words, how many lie in passages of earlier documents, and the digest of the rest."""
     cleaned = substring_dedup.remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
