@@ -19,10 +19,10 @@ from clickweave.config import build_session
 
 def batch_jobs() -> dict:
     """Every job of the form ``job(spark, data_dir) -> DataFrame``."""
-    from clickweave.plans import lake_jobs, queries
+    from clickweave.plans import lake_jobs, queries, table_jobs
 
     found = {}
-    for module in (queries, lake_jobs):
+    for module in (queries, lake_jobs, table_jobs):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if fn.__module__ == module.__name__ and params[:2] == ["spark", "data_dir"] and not name.startswith("_"):

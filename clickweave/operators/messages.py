@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickweave.functions.payload import decode_utf8
 from clickweave.functions.times import utc_date_text
 
 MESSAGE_ID = ("topic", "kafka_partition", "kafka_offset")
@@ -71,3 +72,19 @@ def partition_lateness_hourly(events: DataFrame, late_seconds: int = 120) -> Dat
         (F.avg(late_us) / F.lit(1_000_000)).cast("double").alias("mean_lateness_seconds"),
         (F.max(late_us) / F.lit(1_000_000)).cast("double").alias("max_lateness_seconds"),
         F.count(F.when(late_us > F.lit(late_seconds * 1_000_000), 1)).alias("late_messages"))
+
+
+def message_field_profile(decoded: DataFrame) -> DataFrame:
+    """Per top-level field and JSON type: messages, first and last broker time.
+
+    ``decoded`` has the message columns and ``is_object``.  Payloads are read as Spark's Variant type, so fields
+    that no schema knows are found too.  If a name occurs twice in an object, its last value counts.
+    """
+    spark = decoded.sparkSession
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    objects = decoded.where("is_object").select("broker_time", F.try_parse_json(decode_utf8("msg_value")).alias("payload"))
+    fields = objects.lateralJoin(spark.tvf.variant_explode(F.col("payload").outer()))
+    kind = F.regexp_extract(F.schema_of_variant("value"), "^[A-Z]+", 0)
+    json_type = (F.when(kind == "VOID", "null").when(kind.isin("STRING", "BOOLEAN", "OBJECT", "ARRAY"), F.lower(kind)).otherwise("number"))
+    return fields.groupBy(F.col("key").alias("field"), json_type.alias("json_type")).agg(
+        F.count(F.lit(1)).alias("messages"), F.min("broker_time").alias("first_broker_time"), F.max("broker_time").alias("last_broker_time"))

@@ -38,6 +38,11 @@ def split_by_key_constraints(rows: DataFrame, required: Sequence[str] = ("window
     return accepted, rejected
 
 
+def plain_user_name(user_id: Column) -> Column:
+    """A user id without spaces and tabs at its ends and with A-Z in lower case."""
+    return F.translate(F.btrim(user_id, F.lit(" \t")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
 def rejected_per_batch(rejected: DataFrame) -> DataFrame:
     return rejected.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rejected_rows"))
 

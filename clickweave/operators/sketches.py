@@ -17,6 +17,8 @@ from clickweave.functions.times import floor_time, utc_date_text, week_start
 HLL_LG_K = 14
 # HyperLogLog++ relative standard deviation for per-page visitor estimates.
 VISITORS_RSD = 0.02
+# Pages that a frequent-items sketch tracks at once.
+TRACKED_PAGES = 10_000
 
 
 def unique_visitors_per_page_approx(events: DataFrame, rsd: float = VISITORS_RSD) -> DataFrame:
@@ -57,16 +59,17 @@ def duration_percentiles_daily(sessions: DataFrame, accuracy: int = 10_000) -> D
 
 
 def top_pages_approx(events: DataFrame, share: float = 0.01, report_floor: float = 0.005) -> DataFrame:
-    """Pages holding more than ``share`` of a day's views, with their view counts.
+    """Pages with more than ``share`` of a day's views, with estimated counts, in bounded memory.
 
-    Per-(day, page) counts are combined map-side, so a task holds one counter per
-    distinct page it saw, not the views.  Pages between ``report_floor`` and
-    ``share`` of the views may be reported; counts are exact, which is within any
-    error bound.
+    A day's views pass through frequent-items sketches of a fixed size, which tasks fill and
+    then merge.  An estimate is off by at most 3.5 views in ``TRACKED_PAGES``, far less than half the distance
+    between ``report_floor`` and ``share``, so no page below the floor is reported.
     """
     views = events.where((F.col("event_type") == PAGE_VIEW) & F.col("event_date").isNotNull()
                          & F.col("page_url").isNotNull())
-    counts = views.groupBy("event_date", "page_url").agg(F.count(F.lit(1)).alias("estimated_views"))
-    totals = views.groupBy("event_date").agg(F.count(F.lit(1)).alias("_n"))
-    return counts.join(totals, "event_date").where(F.col("estimated_views") > F.col("_n") * F.lit(share)).select(
-        "event_date", "page_url", "estimated_views")
+    days = views.groupBy("event_date").agg(
+        F.expr(f"approx_top_k_estimate(approx_top_k_accumulate(page_url, {TRACKED_PAGES}), {int(1 / report_floor)})").alias("pages"),
+        F.count(F.lit(1)).alias("n"))
+    found = days.select("event_date", "n", F.inline("pages"))
+    return found.where(F.col("count") > F.col("n") * (share + report_floor) / 2).select(
+        "event_date", F.col("item").alias("page_url"), F.col("count").alias("estimated_views"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from clickweave.config import ensure_utc, work_dir
 from clickweave.operators.parsing import enrich_events, parse_events
 from clickweave.sources.streams import read_message_files_stream
-from clickweave.sources.tables import read_lake, read_messages
+from clickweave.sources.tables import read_lake, read_messages, table_path
 from clickweave.streaming import jobs
 from clickweave.streaming.sinks import start_feed, start_lake
 
@@ -43,6 +43,14 @@ def backfill_lake(messages: DataFrame, lake_path: str) -> None:
     write_lake(parse_events(messages), lake_path)
 
 
+def backfill_lake_from_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event lake after the messages of the topic were backfilled into it, in a copy; other dates stay."""
+    path = work_dir(ensure_utc(spark), "lake")
+    write_lake(read_lake(spark, table_path(data_dir, "lake_events")), path)
+    backfill_lake(read_messages(spark, data_dir), path)
+    return read_lake(spark, path)
+
+
 def ingest_events(spark: SparkSession, messages: DataFrame, lake_path: str, checkpoint: str,
                   trigger: dict | None = None):
     """Start the streaming lake writer: every parsed message appended once, by event date."""

@@ -7,6 +7,8 @@ Each function takes a session and the folder that holds the tables
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from clickweave.operators import messages as msg_ops
 from clickweave.functions.times import floor_time
 from clickweave.operators import lateness, models, reports, serving, sessions, sketches, windows
 from clickweave.plans import serving_jobs
+from clickweave.plans.table_jobs import OVERLAP_END, OVERLAP_FIRST
 from clickweave.operators.parsing import (
     enrich_events,
     quarantine_counts,
@@ -30,11 +33,10 @@ from clickweave.streaming.session_state import SESSION_SCHEMA
 from clickweave.streaming.sinks import StoppedOnce, UpsertTable, start_append_table, start_upsert
 from clickweave.sources.tables import read_lake, read_lake_range, read_messages, read_table, table_path
 
+log = logging.getLogger("clickweave.plans")
+
 # Processing time stamped on the enriched feed when a fixed clock is wanted.
 FIXED_PROCESSING_TIME = "2024-03-11 00:00:00"
-# Windows both the serving table and the lake cover.
-OVERLAP_FIRST = "2024-03-02 00:00:00"
-OVERLAP_END = "2024-03-04 00:00:00"
 
 
 def events(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -60,7 +62,8 @@ def quarantine_bad_messages(spark, data_dir):
     """Quarantine unusable messages into a side table (accepted ones become parsed events);
     returns the quarantined rows read back from the side table."""
     root = serving_jobs.scratch(spark, "quarantine")
-    serving_jobs.quarantine_job(spark, data_dir, f"{root}/accepted", f"{root}/quarantine")
+    for reason, messages in serving_jobs.quarantine_job(spark, data_dir, f"{root}/accepted", f"{root}/quarantine").collect():
+        log.info("quarantined %s messages: %s", messages, reason)
     return spark.read.parquet(f"{root}/quarantine")
 
 
@@ -249,11 +252,6 @@ def unique_visitors_per_page_approx(spark, data_dir):
     return sketches.unique_visitors_per_page_approx(events(spark, data_dir))
 
 
-def daily_active_users_from_sketches(spark, data_dir):
-    """Daily and weekly active users merged from hourly HLL sketches."""
-    return sketches.active_users_from_sketches(sketches.hourly_user_sketches(events(spark, data_dir)))
-
-
 def session_duration_percentiles_approx(spark, data_dir):
     """Approximate median, 90th and 99th percentile of completed durations per day."""
     return sketches.duration_percentiles_daily(sessions_with_timeout(spark, data_dir))
@@ -266,6 +264,11 @@ def top_pages_approx(spark, data_dir):
 
 # --- messages --------------------------------------------------------------------
 
+def message_field_profile(spark, data_dir):
+    """Fields that producers send, by JSON type, with the first and last time each was seen."""
+    return msg_ops.message_field_profile(with_event_columns(read_messages(ensure_utc(spark), data_dir)))
+
+
 def dedup_messages(spark, data_dir):
     """One row per delivered message identity."""
     return msg_ops.dedup_messages(read_messages(ensure_utc(spark), data_dir))
@@ -298,12 +301,6 @@ def lake_date_range_scan(spark, data_dir, first_date: str = "2024-02-20", last_d
     return read_lake_range(ensure_utc(spark), table_path(data_dir, "lake_events"), first_date, last_date)
 
 
-def key_constraint_split(spark, data_dir):
-    """Page-view update rows that the serving table's key constraints reject, with the reason."""
-    _, rejected = serving.split_by_key_constraints(read_table(ensure_utc(spark), data_dir, "view_count_batches"))
-    return rejected.select("batch_id", "row_seq", "reason")
-
-
 def batch_row_counts(spark, data_dir):
     """Rows per update batch id, empty and redelivered batches flagged."""
     return serving.batch_row_counts(read_table(ensure_utc(spark), data_dir, "view_count_batches"))
@@ -315,19 +312,6 @@ def serving_table_preview(spark, data_dir, n: int = 10):
     return serving.table_preview(table, ["window_start", "page_url"], n)
 
 
-def upsert_view_count_batches(spark, data_dir):
-    """The page-view serving table after applying all update batches in order."""
-    table = read_table(ensure_utc(spark), data_dir, "page_view_counts")
-    batches = read_table(spark, data_dir, "view_count_batches")
-    return serving.apply_view_count_batches(table, batches)
-
-
-def repair_page_views_from_lake(spark, data_dir):
-    """The page-view table with the overlap windows recounted from the lake, as written in one commit."""
-    return serving_jobs.repair_page_views_job(spark, data_dir, serving_jobs.scratch(spark, "page_view_counts"),
-                                              OVERLAP_FIRST, OVERLAP_END)
-
-
 def serving_count_audit(spark, data_dir):
     """Windows where the page-view serving table disagrees with a lake recount."""
     table = read_table(ensure_utc(spark), data_dir, "page_view_counts")
@@ -501,12 +485,6 @@ def quarantine_reason_counts(spark, data_dir):
     return quarantine_counts(bad)
 
 
-def rejected_rows_per_batch(spark, data_dir):
-    """Update rows per batch that the serving table's key constraints reject."""
-    _, rejected = serving.split_by_key_constraints(read_table(ensure_utc(spark), data_dir, "view_count_batches"))
-    return serving.rejected_per_batch(rejected)
-
-
 def page_dwell_time_daily(spark, data_dir):
     """Time users stay on each page before their next view, per day."""
     return reports.page_dwell_time_daily(events(spark, data_dir), 1800)

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickweave.config import SESSION_TIMEOUT_SECONDS, ensure_checkpoint_dir, ensure_utc, work_dir
-from clickweave.operators import serving, sessions
+from clickweave.operators import sessions
 from clickweave.operators.parsing import parse_events, split_tagged, tag_messages
-from clickweave.sources.tables import read_lake, read_messages, read_table, table_path
+from clickweave.sources.tables import read_messages, read_table
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
@@ -46,14 +46,5 @@ def merge_sessions_job(spark: SparkSession, data_dir: str, out_path: str,
     return write_table(sessions.merge_latest_sessions(current, found), out_path)
 
 
-def repair_page_views_job(spark: SparkSession, data_dir: str, out_path: str, first: str, end_exclusive: str
-                          ) -> DataFrame:
-    """Write the page-view table with the windows in [first, end) recounted from the lake."""
-    ensure_utc(spark)
-    table = read_table(spark, data_dir, "page_view_counts")
-    lake = read_lake(spark, table_path(data_dir, "lake_events"))
-    return write_table(serving.repair_page_views(table, lake, first, end_exclusive), out_path)
-
-
 def scratch(spark: SparkSession, name: str) -> str:
     return work_dir(spark, name)

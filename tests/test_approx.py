@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickweave.plans import queries as Q
+from clickweave.plans import table_jobs as J
 
 
 def rel_errors(est, exact, key, col_est, col_exact, floor, share):
@@ -34,7 +35,7 @@ def test_visitors_approx_bounds(spark, data_root):
 
 def test_sketch_merges_meet_bound(spark, data_root):
     d = f"{data_root}/sf0.01"
-    est = {(r.period, r.period_start): r.active_users for r in Q.daily_active_users_from_sketches(spark, d).collect()}
+    est = {(r.period, r.period_start): r.active_users for r in J.daily_active_users_from_sketches(spark, d).collect()}
     ev = Q.events(spark, d).where(F.col("event_time").isNotNull() & F.col("user_id").isNotNull())
     day = ev.groupBy(F.lit("day").alias("p"), F.to_timestamp(F.to_date("event_time")).alias("s")).agg(
         F.count_distinct("user_id").alias("x"))
