@@ -26,6 +26,11 @@ SESSION_START = "session_start"
 SESSION_END = "session_end"
 KNOWN_EVENT_TYPES = (PAGE_VIEW, CLICK, SESSION_START, SESSION_END)
 
+# Shop pages: the bag, the payment confirmation, and how addresses of items begin.
+BAG_PAGE = "/bag"
+PAID_PAGE = "/pay/done"
+ITEM_PAGES = "/shop/item/"
+
 # Width of the time buckets that split one user's ordered rows across tasks, so
 # that a very active user never lands in a single task.  A task then holds at most
 # one minute of one user's rows; the per-(user, bucket) table that joins buckets up

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickweave.config import PAGE_VIEW, SESSION_END, SESSION_START, WATERMARK_DELAY_SECONDS
+from clickweave.config import BAG_PAGE, ITEM_PAGES, PAGE_VIEW, PAID_PAGE, SESSION_END, SESSION_START, WATERMARK_DELAY_SECONDS
 from clickweave.functions.times import MICROS, floor_time
 
 BATCH = "batch_start"
@@ -36,6 +36,10 @@ def output_filter(output: str):
         return F.col("event_type") == PAGE_VIEW
     if output == "sessions":
         return F.col("event_type").isin(SESSION_START, SESSION_END) & F.col("user_id").isNotNull()
+    if output == "bags":
+        page = F.col("page_url")
+        return (F.col("event_type") == PAGE_VIEW) & F.col("user_id").isNotNull() & (
+            page.isin(BAG_PAGE, PAID_PAGE) | page.startswith(ITEM_PAGES))
     if output in ("active_users", "all"):
         return F.lit(True)
     raise ValueError(f"unknown output {output!r}")

@@ -16,7 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickweave.config import CLICK, PAGE_VIEW, SESSION_END, SESSION_START, ensure_checkpoint_dir
+from clickweave.config import BAG_PAGE, CLICK, PAGE_VIEW, SESSION_END, SESSION_START, ensure_checkpoint_dir
 from clickweave.functions.times import MICROS, floor_time
 from clickweave.operators.ordering import count_in_ranges
 
@@ -95,11 +95,23 @@ def kmeans_segments(features: DataFrame, k: int = 5, seed: int = 7) -> DataFrame
     return final.select("user_id", F.col("segment").cast("int"), dist.alias("distance"))
 
 
-def hourly_page_views(lake: DataFrame, stream: DataFrame) -> DataFrame:
-    """Dense hourly page-view counts over lake and stream together (missing hours are 0)."""
+# Days before a forecast that its candidates and their backtest look at.
+FORECAST_HISTORY_DAYS = 14
+
+
+def hourly_page_views(lake: DataFrame, stream: DataFrame, around: str | None = None) -> DataFrame:
+    """Dense hourly page-view counts over lake and stream together (missing hours are 0).
+
+    ``around`` limits them to the hours that a forecast from that time uses, so that one event
+    with a time centuries away doesn't add an hour for each one between.
+    """
     cols = ["event_time", "event_type"]
     views = (lake.select(*cols).unionByName(stream.select(*cols))
              .where((F.col("event_type") == PAGE_VIEW) & F.col("event_time").isNotNull()))
+    if around:
+        start = F.lit(around).cast("timestamp")
+        views = views.where(F.col("event_time").between(start - F.make_dt_interval(F.lit(FORECAST_HISTORY_DAYS)),
+                                                        start + F.make_dt_interval(F.lit(2))))
     counts = views.groupBy(floor_time("event_time", 3600).alias("hour_start")).agg(F.count(F.lit(1)).alias("n"))
     span = counts.agg(F.min("hour_start").alias("lo"), F.max("hour_start").alias("hi"))
     hours = span.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour_start"))
@@ -186,3 +198,44 @@ def completion_model(features: DataFrame, split_time: str) -> DataFrame:
     scored = model.transform(test)
     return scored.select("user_id", "session_start_time",
                          vector_to_array("probability")[1].alias("p_complete"), F.col("label").cast("int"))
+
+
+# Days before the cut-off over which a user's events are counted.
+RETURN_SPANS = (1, 3, 7, 14)
+RETURN_INPUTS = (*[f"last_{days}" for days in RETURN_SPANS], "active_days", "active_days_last_week", "days_since_last", "visits", "bag_views")
+
+
+def return_features(events: DataFrame, cut: str, days_ahead: int = 7) -> DataFrame:
+    """Per user with an event before ``cut``: inputs from the two weeks before it, and ``label``, 1 if the user comes back after it.
+
+    Inputs use events before ``cut`` only.  All are sums, maxima or sets of days as bits, so a very
+    active user costs one row for each task.
+    """
+    cut = F.lit(cut).cast("timestamp")
+    # Whole days before the cut-off, from 0; negative for events after it.
+    age = F.floor((F.unix_micros(cut) - F.unix_micros("event_time") - 1) / F.lit(86_400 * MICROS))
+    rows = events.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull()).select(
+        "user_id", age.alias("age"), F.col("event_type"), F.col("page_url"))
+    before, recent = F.col("age") >= 0, F.col("age").between(0, RETURN_SPANS[-1] - 1)
+    count = lambda condition: F.log1p(F.count_if(condition))
+    # An event in [cut, cut + days_ahead) has an age from -days_ahead to -1.
+    users = rows.groupBy("user_id").agg(
+        F.max(before).alias("known"), F.max(F.col("age").between(-days_ahead, -1).cast("int")).alias("label"),
+        *[count(F.col("age").between(0, days - 1)).alias(f"last_{days}") for days in RETURN_SPANS],
+        F.coalesce(F.bit_or(F.when(recent, F.expr("shiftleft(1, int(age))"))), F.lit(0)).alias("days"),
+        F.log1p(F.least(F.min(F.when(before, F.col("age"))), F.lit(RETURN_SPANS[-1]))).alias("days_since_last"),
+        count(recent & (F.col("event_type") == SESSION_START)).alias("visits"),
+        count(recent & (F.col("page_url") == BAG_PAGE)).alias("bag_views"))
+    return users.where("known").select("user_id", "label", F.bit_count("days").alias("active_days"),
+                                       F.bit_count(F.col("days").bitwiseAND(127)).alias("active_days_last_week"),
+                                       *[c for c in RETURN_INPUTS if not c.startswith("active")])
+
+
+def return_model(events: DataFrame, training_cut: str, cut: str) -> DataFrame:
+    """Chance that each user known at ``cut`` comes back in the week after it, learned from the week after ``training_cut``."""
+    assembler = VectorAssembler(inputCols=list(RETURN_INPUTS), outputCol="inputs")
+    training = assembler.transform(return_features(events, training_cut)).select("inputs", F.col("label").cast("double"))
+    model = LogisticRegression(featuresCol="inputs", labelCol="label", regParam=0.01, maxIter=100).fit(training)
+    scored = model.transform(assembler.transform(return_features(events, cut)))
+    chance = vector_to_array("probability")[1]
+    return scored.select("user_id", F.greatest(F.least(chance, F.lit(1 - 1e-6)), F.lit(1e-6)).alias("p_return"), "label")

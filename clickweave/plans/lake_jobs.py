@@ -86,6 +86,7 @@ def stream_enriched_feed(spark: SparkSession, data_dir: str, processing_time: st
 
 def await_all(spark: SparkSession, queries: list) -> None:
     """Wait until every output has ended; if one fails, stop the others and raise its error."""
+    spark.streams.resetTerminated()  # forgets streams that failed before
     try:
         while any(q.isActive for q in queries):
             spark.streams.awaitAnyTermination(1)
@@ -107,7 +108,6 @@ def run_all_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_dir(spark, "outputs")
     base = spark.read.parquet(f"{data_dir.rstrip('/')}/page_view_counts.parquet")
     sessions = spark.read.parquet(f"{data_dir.rstrip('/')}/user_sessions.parquet")
-    spark.streams.resetTerminated()
     queries, tables = jobs.start_all(message_stream(spark, data_dir), root, processing_time=F.current_timestamp(),
                                      page_view_base=base, session_base=sessions)
     await_all(spark, queries)

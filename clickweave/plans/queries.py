@@ -12,7 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweave.config import PAGE_VIEW, SESSION_END, SESSION_TIMEOUT_SECONDS, ensure_checkpoint_dir, ensure_utc
+from clickweave.config import BAG_PAGE, PAGE_VIEW, SESSION_END, SESSION_TIMEOUT_SECONDS, ensure_checkpoint_dir, ensure_utc
 from clickweave.operators import lake as lake_ops
 from clickweave.operators import messages as msg_ops
 from clickweave.functions.times import floor_time
@@ -28,9 +28,10 @@ from clickweave.operators.parsing import (
     with_event_columns,
 )
 from clickweave.streaming import jobs as live
+from clickweave.streaming.abandoned_bags import abandoned_bag_stream
 from clickweave.streaming.replay import TopicReplay
 from clickweave.streaming.session_state import SESSION_SCHEMA
-from clickweave.streaming.sinks import StoppedOnce, UpsertTable, start_append_table, start_upsert
+from clickweave.streaming.sinks import StoppedOnce, UpsertTable, rocksdb_state, start_append_table, start_upsert
 from clickweave.sources.tables import read_lake, read_lake_range, read_messages, read_table, table_path
 
 log = logging.getLogger("clickweave.plans")
@@ -389,7 +390,7 @@ def stream_active_users(spark, data_dir, **options):
 
 def stream_session_rows(spark, data_dir):
     """Every session the session stream emits, appended to a history table."""
-    return emitted_rows(_topic_replay(spark, data_dir, "sessions"), session_markers_in_time, SESSION_END)
+    return emitted_rows(_topic_replay(spark, data_dir, "sessions"), session_markers_in_time, {"event_type": SESSION_END})
 
 
 def session_markers_in_time(stream: DataFrame) -> DataFrame:
@@ -397,24 +398,33 @@ def session_markers_in_time(stream: DataFrame) -> DataFrame:
     return live.session_stream(stream.where(~lateness.late(F.col("event_time"))))
 
 
-def emitted_rows(replay: TopicReplay, define, closing_event: str) -> DataFrame:
+def emitted_rows(replay: TopicReplay, define, closing_event: dict[str, str]) -> DataFrame:
     """Rows that ``define(stream)`` appends to a history table, each once it is final."""
     history = f"{replay.folder}/history"
     replay.run(lambda stream: start_append_table(define(stream), history, f"{replay.folder}/checkpoint"), closing_event)
     return replay.spark.read.schema(define(replay.stream()).schema).parquet(history)
 
 
+def stream_abandoned_bags(spark, data_dir):
+    """An alert for each bag that a user left for 30 minutes, appended once the watermark has passed them."""
+    with rocksdb_state(spark):
+        return emitted_rows(_topic_replay(spark, data_dir, "bags"),
+                            lambda stream: abandoned_bag_stream(stream.where(~lateness.late(F.col("event_time")))),
+                            {"event_type": PAGE_VIEW, "page_url": BAG_PAGE})
+
+
 def stream_user_sessions(spark, data_dir, **options):
     """Latest-session table after the session stream upserted each user's latest session."""
     latest = upserted(_topic_replay(spark, data_dir, "sessions"), session_markers_in_time, ["user_id"], SESSION_SCHEMA,
-                      order_col="session_start_time", output_mode="append", closing_event=SESSION_END, **options)
+                      order_col="session_start_time", output_mode="append", closing_event={"event_type": SESSION_END}, **options)
     return sessions.merge_latest_sessions(read_table(spark, data_dir, "user_sessions"), latest)
 
 
 def stream_page_views_hourly(spark, data_dir):
     """Hourly page-view counts, each hour appended once when the watermark has passed it."""
     counts = emitted_rows(_topic_replay(spark, data_dir, "page_views"),
-                          lambda stream: live.page_view_stream(in_open_windows(stream, 3600), window_seconds=3600), PAGE_VIEW)
+                          lambda stream: live.page_view_stream(in_open_windows(stream, 3600), window_seconds=3600),
+                          {"event_type": PAGE_VIEW})
     return counts.select(F.col("window_start").alias("hour_start"), "page_url", "view_count")
 
 
@@ -467,7 +477,7 @@ def user_segments(spark, data_dir):
 
 def page_view_forecast(spark, data_dir, test_day: str = "2024-03-10 00:00:00"):
     """Hourly page-view forecast of the last stream day from the hours before it."""
-    return models.forecast_hourly(models.hourly_page_views(lake(spark, data_dir), events(spark, data_dir)), test_day)
+    return models.forecast_hourly(models.hourly_page_views(lake(spark, data_dir), events(spark, data_dir), test_day), test_day)
 
 
 def session_completion_model(spark, data_dir, split_time: str = "2024-03-09 00:00:00"):
@@ -477,6 +487,15 @@ def session_completion_model(spark, data_dir, split_time: str = "2024-03-09 00:0
     return models.completion_model(feats, split_time)
 
 
+def user_return_model(spark, data_dir, training_cut: str = "2024-02-26 00:00:00", cut: str = "2024-03-04 00:00:00"):
+    """Chance that each user known before the stream's week comes back in it."""
+    columns = ("event_time", "user_id", "page_url", "event_type")
+    both = lake(spark, data_dir).select(*columns).unionByName(events(spark, data_dir).select(*columns))
+    # Read several times, so the messages are decoded once.
+    ensure_checkpoint_dir(spark)
+    return models.return_model(both.checkpoint(eager=True), training_cut, cut)
+
+
 # --- sink bookkeeping -------------------------------------------------------------------------
 
 def quarantine_reason_counts(spark, data_dir):

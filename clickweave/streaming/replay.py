@@ -14,7 +14,7 @@ sessions and the watermark are carried from run to run in Spark's own state.
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import timedelta
+from copy import copy
 from functools import reduce
 from operator import or_
 
@@ -38,41 +38,64 @@ class TopicReplay:
     """
 
     def __init__(self, messages: DataFrame, folder: str, output: str, delay_seconds: int = WATERMARK_DELAY_SECONDS):
-        self.spark, self.folder, self.output = messages.sparkSession, folder, output
+        self.spark, self.folder = messages.sparkSession, folder
         events = lateness.assign_batches(parse_events(messages, keep=("broker_time",)), 60).drop("broker_time")
         self.schema = events.schema
         events = events.withColumn("broker_day", F.to_date(lateness.BATCH))
         events.write.partitionBy("broker_day").parquet(f"{folder}/topic")
         self.topic = self.spark.read.schema(events.schema).parquet(f"{folder}/topic")
-        lateness.previous_watermarks(self.topic, None, delay_seconds, output=output).write.parquet(f"{folder}/watermarks")
-        self.watermarks = self.spark.read.parquet(f"{folder}/watermarks")
+        self._judge_by(output, delay_seconds)
+
+    def _judge_by(self, output: str, delay_seconds: int) -> None:
+        self.output, path = output, f"{self.folder}/watermarks/{output}"
+        lateness.previous_watermarks(self.topic, None, delay_seconds, output=output).write.parquet(path)
+        self.watermarks = self.spark.read.parquet(path)
+
+    def for_output(self, output: str, delay_seconds: int = WATERMARK_DELAY_SECONDS) -> TopicReplay:
+        """The same topic and deliveries for another output, with its own watermark."""
+        other = copy(self)
+        other._judge_by(output, delay_seconds)
+        return other
+
+    def delivered(self) -> DataFrame:
+        """All delivered events as a stream, for outputs that drop nothing."""
+        return self.spark.readStream.schema(self.schema).parquet(f"{self.folder}/delivered")
 
     def stream(self) -> DataFrame:
         """The delivered rows that feed the output, each with the watermark it is judged by."""
-        delivered = self.spark.readStream.schema(self.schema).parquet(f"{self.folder}/delivered")
-        return lateness.output_rows(delivered, self.output).join(self.watermarks, lateness.BATCH, "left")
+        return lateness.output_rows(self.delivered(), self.output).join(self.watermarks, lateness.BATCH, "left")
 
-    def run(self, start: Callable[[DataFrame], object], closing_event: str | None = None,
+    def run(self, start: Callable[[DataFrame], object], closing_event: dict[str, str] | None = None,
             restarts: int = 0, days_per_run: int = DAYS_PER_RUN) -> None:
         """Deliver all days; ``start`` starts the output on the stream and returns its query.
 
         An output that fails is started again from its checkpoint, up to ``restarts`` times a delivery.
 
         An output that writes only what is final needs ``closing_event``: after the last day,
-        one event of this type, a day later than all others, moves the watermark past
+        one event with these fields, a day later than all others, moves the watermark past
         them.  It is never final itself, so it isn't written.
         """
         days = [row.broker_day for row in self.topic.select("broker_day").distinct().orderBy("broker_day").collect()]
         for i in range(0, max(len(days), 1), days_per_run):
             delivered = reduce(or_, [F.col("broker_day").eqNullSafe(F.lit(day)) for day in days[i:i + days_per_run]], F.lit(False))
             self._deliver(self.topic.where(delivered).drop("broker_day"), start, restarts)
-        last = self.topic.agg(F.max("event_time")).first()[0]
-        if closing_event and last:
-            closing = {"event_time": last + timedelta(days=1), "user_id": END_OF_INPUT, "event_type": closing_event}
-            self._deliver(self.spark.createDataFrame([closing], self.schema), start, restarts)
+        if closing_event:
+            self._deliver(self.closing(closing_event), start, restarts)
+
+    def closing(self, fields: dict[str, str]) -> DataFrame:
+        """One event a day later than all others, or none for an empty topic."""
+        fields = {"user_id": END_OF_INPUT} | fields
+        # Computed by Spark, whose times reach further than Python's.
+        later = (F.max("event_time") + F.expr("INTERVAL 1 DAY")).alias("event_time")
+        return self.topic.agg(later).where("event_time is not null").select(
+            *[F.lit(fields.get(f.name)).cast(f.dataType).alias(f.name) if f.name != "event_time" else F.col("event_time")
+              for f in self.schema])
+
+    def deliver(self, events: DataFrame) -> None:
+        events.write.mode("append").parquet(f"{self.folder}/delivered")
 
     def _deliver(self, events: DataFrame, start: Callable[[DataFrame], object], restarts: int) -> None:
-        events.write.mode("append").parquet(f"{self.folder}/delivered")
+        self.deliver(events)
         while True:
             try:
                 return start(self.stream()).awaitTermination()

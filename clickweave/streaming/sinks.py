@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -107,6 +108,18 @@ def compact_to(spark: SparkSession, table: UpsertTable, new_path: str) -> Upsert
     return UpsertTable(f"{new_path}/batches", table.keys, table.columns, table.order_col, table.required, base)
 
 
+@contextmanager
+def rocksdb_state(spark: SparkSession):
+    """Streams that start inside keep their state in RocksDB, which lists, maps and timers need."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def start_upsert(stream: DataFrame, table: UpsertTable, checkpoint: str, output_mode: str = "update",
                  trigger: dict | None = None, name: str | None = None):
     writer = (stream.writeStream.outputMode(output_mode).foreachBatch(table.write_batch)

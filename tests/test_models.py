@@ -1,5 +1,6 @@
 """Model laws: k-means fixed point, forecast beats the seasonal naive one, completion beats the base rate."""
 
+import datetime as dt
 import math
 
 import numpy as np
@@ -41,3 +42,31 @@ def test_completion_model_beats_base_rate(spark, data_root):
     loss = -np.mean(y * np.log(p) + (1 - y) * np.log(1 - p))
     base = -np.mean(y * math.log(rate) + (1 - y) * math.log(1 - rate))
     assert loss <= base
+
+
+def test_return_model_beats_the_training_share(spark, data_root):
+    d = f"{data_root}/sf0.01"
+    scored = Q.user_return_model(spark, d).toPandas()
+    share = models.return_features(Q.lake(spark, d), "2024-02-26 00:00:00").select(F.avg("label")).first()[0]
+    p, y = scored.p_return, scored.label
+    assert scored.user_id.is_unique and ((p > 0) & (p < 1)).all()
+    assert -np.mean(y * np.log(p) + (1 - y) * np.log(1 - p)) <= -np.mean(y * math.log(share) + (1 - y) * math.log(1 - share))
+
+
+def test_later_events_change_labels_only(spark):
+    schema = "event_time timestamp, user_id string, page_url string, event_type string"
+    day = lambda n, hour=0: dt.datetime(2024, 3, n, hour)
+    early = [(day(1, 5), "a", "/bag", "page_view"), (day(7, 23), "a", None, "session_start"), (day(2), "b", "/p", "page_view"),
+             (None, "c", "/p", "page_view"), (day(3), None, "/p", "page_view")]
+    later = [(day(8), "a", "/bag", "page_view"), (day(15), "b", "/bag", "page_view"), (day(9), "new", "/p", "click")]
+    before, after = ({r.user_id: r.asDict() for r in models.return_features(spark.createDataFrame(rows, schema), "2024-03-08").collect()}
+                     for rows in (early, early + later))
+    assert {u: r.pop("label") for u, r in before.items()} == {"a": 0, "b": 0}
+    assert {u: r.pop("label") for u, r in after.items()} == {"a": 1, "b": 0}
+    assert before == after and after["a"]["active_days"] == 2
+
+
+def test_a_distant_event_adds_no_hours_to_the_forecast(spark):
+    rows = [(dt.datetime(year, 3, 9), "page_view") for year in (1, 2024, 9999)]
+    views = spark.createDataFrame(rows, "event_time timestamp, event_type string")
+    assert models.hourly_page_views(views, views, "2024-03-10 00:00:00").collect() == [(dt.datetime(2024, 3, 9), 2)]
