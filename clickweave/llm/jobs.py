@@ -42,7 +42,7 @@ def report_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def plan_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document a mix of the sources to target weights takes."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size"))
-    planned = source_mix.plan_copies(stored(docs, "document-sizes"))
+    planned = source_mix.plan_copies(docs)
     return planned.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
 
 

@@ -6,9 +6,13 @@ offset, and is emitted once for each integer the total crosses.  Because the lin
 sorted by size, every stretch of it gives its share, and the words taken come close
 to the target.
 
-The running total of a source is not computed in one task.  Documents are ranked in
-small groups of equal size and hash slice; the groups' counts are summed first and
-give each group its place in the line.
+The running total of a source is not computed in one task: documents are range-partitioned
+by source and size, numbered within their partition, and moved on by what the partitions before
+hold (see ``tables.numbered``).
+
+Of a source with few documents, a single long one can decide how near the words taken come to
+the target.  The random offset is therefore chosen among ``OFFSETS`` evenly spaced ones, as the one
+that misses the target least.
 """
 
 from __future__ import annotations
@@ -18,9 +22,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickweave.llm.tables import numbered, stored
+
 WEIGHTS = (1.0, 2.0, 3.0)
 MOST_COPIES = 3
-SLICES = 64
+OFFSETS = 32
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, most_copies: int = MOST_COPIES) -> DataFrame:
@@ -55,33 +61,40 @@ def plan_copies(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most_copies
                 seed: int = 17) -> DataFrame:
     """Adds ``source_size``, ``target`` and ``copies`` to documents with ``source`` and ``size``.
 
-    A null source is a source of its own.  Sources whose documents are all empty have
-    target 0 and are left out of the mix.  The same input gives the same copies: the
-    offset of a source is a hash of its name and ``seed``, and ties in size are lined up
-    by doc_id.  An empty table gives an empty one.
+    A null source is a source of its own, and a null size counts as 0.  Sources whose documents are
+    all empty have target 0 and are left out of the mix.  The same input gives the same copies: the
+    offsets of a source come from a hash of its name and ``seed``, and ties in size are lined up
+    by doc_id.  Repeated rows are documents of their own.  Columns of the input with the added
+    names give way; all others stay, whatever their names.  An empty table gives an empty one.
     """
-    keyed = docs.withColumns({
-        "source_key": F.coalesce(F.concat(F.lit("="), "source"), F.lit("")),
-        "slice": F.pmod(F.xxhash64("doc_id"), F.lit(SLICES)).cast("int")})
-    group = ["source_key", "size", "slice"]
-    counts = keyed.groupBy(*group).agg(F.count(F.lit(1)).alias("n"), F.first("source").alias("source"))
-    sizes = counts.groupBy("source_key").agg(F.first("source").alias("source"), F.sum(F.col("n") * F.col("size")).alias("source_size"))
-    line = Window.partitionBy("source_key").orderBy("size", "slice").rowsBetween(Window.unboundedPreceding, -1)
-    places = (counts.withColumn("before", F.coalesce(F.sum("n").over(line), F.lit(0)))
-              .join(sizes.select("source_key", "source_size"), "source_key")
-              .join(source_targets(sizes, weights, most_copies), "source_key")
-              .select(*group, "before", "source_size", "target"))
-    offset = F.pmod(F.xxhash64("source_key", F.lit(seed)), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    added = ("source_size", "target", "copies")
+    own = [c for c in docs.columns if c not in added]
+    # The input's own columns travel in one struct, so none can clash with those made here.
+    line = numbered(docs.select(
+        F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("source_key"),
+        F.coalesce("size", F.lit(0)).alias("size"), "doc_id", F.struct(*[F.col(f"`{c}`") for c in own]).alias("own")),
+        "source_key", ["size", "doc_id"])
+    sizes = line.groupBy("source_key").agg(F.first("own.source").alias("source"), F.sum("size").alias("source_size"))
     rate = F.when(F.col("source_size") > 0, F.least(F.col("target") / F.col("source_size"), F.lit(float(most_copies)))).otherwise(0.0)
-    placed = keyed.withColumn("row_in_group", F.row_number().over(Window.partitionBy(*group).orderBy("doc_id"))).join(places, group)
-    rank = F.col("before") + F.col("row_in_group")
-    copies = F.floor(rate * rank + offset) - F.floor(rate * (rank - 1) + offset)
-    return placed.withColumn("copies", copies.cast("int")).select(
-        *[F.col(f"`{c}`") for c in docs.columns], "source_size", "target", "copies")
+    rates = sizes.drop("source").join(source_targets(sizes, weights, most_copies), "source_key").withColumns({
+        "rate": rate, "random": F.pmod(F.xxhash64("source_key", F.lit(seed)), F.lit(1 << 30)) / float(OFFSETS << 30)})
+    rates = stored(rates, "source-rates")
+
+    def copies(offset):
+        return F.floor(F.col("rate") * (F.col("position") + 1) + offset) - F.floor(F.col("rate") * F.col("position") + offset)
+
+    offsets = [F.col("random") + i / OFFSETS for i in range(OFFSETS)]
+    taken = line.select("source_key", "position", "size").join(rates, "source_key").groupBy("source_key", "random", "target").agg(
+        *[F.sum(copies(offset) * F.col("size")).alias(f"taken_{i}") for i, offset in enumerate(offsets)])
+    nearest = F.least(*[F.struct(F.abs(F.col(f"taken_{i}") - F.col("target")), offset.alias("offset")) for i, offset in enumerate(offsets)])
+    chosen = rates.join(taken.select("source_key", nearest["offset"].alias("offset")), "source_key")
+    return line.select("source_key", "position", "own").join(chosen, "source_key").select(
+        *[F.col("own").getField(c).alias(c) for c in own], "source_size", "target", copies(F.col("offset")).cast("int").alias("copies"))
 
 
 def mix(docs: DataFrame, **options) -> DataFrame:
-    """The mixed corpus: each document of ``docs`` repeated as often as the mix takes it."""
-    planned = plan_copies(docs, **options).where("copies > 0")
-    repeated = planned.withColumn("__copy", F.explode(F.array_repeat(F.lit(1), F.col("copies"))))
-    return repeated.select(*[F.col(f"`{c}`") for c in docs.columns])
+    """The mixed corpus: each document of ``docs`` repeated as often as the mix takes it, with all its columns."""
+    rows = docs.select("doc_id", "source", "size", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))
+    planned = plan_copies(rows, **options).where("copies > 0")
+    repeated = planned.select("document", F.explode(F.array_repeat(F.lit(1), F.col("copies"))))
+    return repeated.select("document.*")

@@ -19,12 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickweave.config import ship_package
+from clickweave.llm.tables import stored
 from clickweave.llm.text_arrays import text_slices, words_in
 
-# Labelled texts used for training, at most about; chosen by a hash of id and text.
+# Labelled texts used for training, at most about, and their distinct words in total; chosen by a hash of the id.
 TRAINING_TEXTS = 12_000
-# Words kept for training: those most associated with either label.
-WORDS = 4096
+TRAINING_WORDS = 20_000_000
 IDENTITY_TERMS = (
     ("women", "men"), ("woman", "man"), ("girls", "boys"), ("female", "male"),
     ("gay", "lesbian", "straight", "bisexual", "transgender", "queer"),
@@ -72,13 +72,14 @@ def fit(texts: Sequence[np.ndarray], toxic: np.ndarray, identity_terms=IDENTITY_
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), 0.0)
     row = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
     words, column = np.unique(np.concatenate(texts), return_inverse=True)
-    # Association of each word with the label: chi-squared of its two-by-two table.
-    n, share = np.bincount(column, minlength=len(words)), toxic.mean()
-    hits = np.bincount(column, weights=toxic[row], minlength=len(words))
-    chi = (hits - n * share) ** 2 / np.maximum(n * share * (1 - share), 1e-9)
+    share = toxic.mean()
+    # Both labels weigh the same, however rare one is.
+    weight = np.where(toxic > 0, 0.5 / max(share, 1e-9), 0.5 / max(1 - share, 1e-9))
     groups = [_hash_words(group) for group in identity_terms]
-    chi[np.isin(words, np.concatenate(groups) if groups else [])] = np.inf
-    kept = np.sort(np.argsort(-chi, kind="stable")[:WORDS])
+    # The gradient of a word's weight is at most the mean weight of its texts.  Where that is below the
+    # penalty, the word's weight is zero in every step, so leaving the word out changes nothing.
+    reach = np.bincount(column, weights=weight[row], minlength=len(words)) / len(texts)
+    kept = np.flatnonzero((reach > sparsity) | np.isin(words, np.concatenate(groups) if groups else []))
     new = np.full(len(words), -1)
     new[kept] = np.arange(len(kept))
     words, column = words[kept], new[column]
@@ -98,8 +99,6 @@ def fit(texts: Sequence[np.ndarray], toxic: np.ndarray, identity_terms=IDENTITY_
                     swap_row.append(mentions), swap_column.append(np.full(len(mentions), at[j])), swap_sign.append(-np.ones(len(mentions)))
     swap_row, swap_column, swap_sign = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (swap_row, swap_column, swap_sign))
     size, count = len(words), len(texts)
-    # Both labels weigh the same, however rare one is.
-    weight = np.where(toxic > 0, 0.5 / max(share, 1e-9), 0.5 / max(1 - share, 1e-9))
 
     def slope_of(scores, changes, row, column):
         """Gradient by weight for given slopes by text and, for the swaps, score changes."""
@@ -140,23 +139,29 @@ def fit(texts: Sequence[np.ndarray], toxic: np.ndarray, identity_terms=IDENTITY_
     return ToxicityModel(words[used], w[used], float(bias))
 
 
-def learn_toxicity(labelled: DataFrame, training_texts: int = TRAINING_TEXTS, **options) -> ToxicityModel:
+def learn_toxicity(labelled: DataFrame, training_texts: int = TRAINING_TEXTS, training_words: int = TRAINING_WORDS,
+                   **options) -> ToxicityModel:
     """Trains on ``labelled`` (doc_id, text, toxic); rows without a label teach nothing.
 
-    About ``training_texts`` rows are used.  Their word hashes are made on the executors and
-    only those reach the driver.
+    About ``training_texts`` rows are used, or fewer where these have more than ``training_words``
+    distinct words in total.  Their word hashes are made on the executors and only those reach the driver.
+    Repeated rows count as often as they occur, also with contradictory labels.
     """
     ship_package(labelled.sparkSession)
     labelled = labelled.where("toxic is not null")
     share = min(1.0, training_texts / max(labelled.count(), 1))
-    chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.lit(int(share * (1 << 30)))).select("toxic", "text")
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30))
+    chosen = labelled.where(place < F.lit(int(share * (1 << 30)))).select(F.col("toxic").cast("int").alias("toxic"), place.alias("place"), "text")
 
     def features(batches):
         for batch in batches:
             sets = pa.array([s.view(np.int64) for s in word_sets(batch.column("text"))], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch.column("toxic"), sets], names=["toxic", "words"])
+            yield pa.RecordBatch.from_arrays([batch.column("toxic"), batch.column("place"), sets], names=["toxic", "place", "words"])
 
-    rows = chosen.select(F.col("toxic").cast("int").alias("toxic"), "text").mapInArrow(features, "toxic int, words array<long>").toArrow()
+    found = stored(chosen.mapInArrow(features, "toxic int, place long, words array<long>"), "toxicity-words")
+    total = found.agg(F.coalesce(F.sum(F.size("words")), F.lit(0))).first()[0]
+    share = min(share, share * training_words / max(total, 1))
+    rows = found.where(F.col("place") < F.lit(int(share * (1 << 30)))).select("toxic", "words").toArrow()
     if not rows.num_rows:
         return fit([], np.zeros(0))
     rows = rows.combine_chunks()

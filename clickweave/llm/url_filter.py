@@ -15,11 +15,11 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickweave.config import work_dir
+from clickweave.llm.tables import stored
 
 BLOCK, ALLOW = "block", "allow"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-# Labelled URLs used for training, at most about; chosen by a hash of the URL.
+# Labelled URLs used for training, at most about; chosen at random with a fixed seed.
 TRAINING_URLS = 10_000
 
 FEATURES = ("url_length", "host_length", "path_length", "host_labels", "depth", "digit_share", "sign_share", "entropy",
@@ -114,11 +114,10 @@ def learn_urls(labelled: DataFrame, training_urls: int = TRAINING_URLS, trees: i
         return UrlModel(None, 0.0, None, BLOCK if blocked else ALLOW)
     overall = blocked / total
     # Written once, since training and scoring both read it.
-    path = f"{work_dir(labelled.sparkSession, 'url-endings')}/table"
-    ending_statistics(labelled, overall).write.parquet(path)
-    endings = labelled.sparkSession.read.parquet(path)
+    endings = stored(ending_statistics(labelled, overall), "url-endings")
     share = min(1.0, training_urls / total)
-    chosen = labelled.where(F.pmod(F.xxhash64("url"), F.lit(1 << 30)) < F.lit(int(share * (1 << 30))))
+    # Written first, so that only the chosen rows meet in one task.  A common URL is chosen as often as its rows are.
+    chosen = stored(labelled.where(F.rand(5) < share), "url-sample")
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     rows = assembler.transform(with_features(chosen, endings, overall)).select("features", F.col("blocked").alias("label"))
     model = GBTClassifier(maxIter=trees, maxDepth=depth, seed=5, featuresCol="features", labelCol="label").fit(rows.coalesce(1))
@@ -129,7 +128,8 @@ def filter_urls(urls: DataFrame, rules: Sequence[tuple[str, str]], model: UrlMod
     """Adds host, path, rule and verdict: the rule's where one fits, else the model's."""
     # Columns of the input with these names give way.
     urls = urls.drop("host", "path", "rule", "verdict", "predicted")
-    matched = with_host_and_path(urls).withColumn("matched", matching_rule(rules))
-    judged = model.verdicts(matched)
-    return judged.select(*[F.col(f"`{c}`") for c in urls.columns], "host", "path", F.col("matched.rule").alias("rule"),
+    # The input's own columns travel in one struct, so none can clash with those made here.
+    rows = urls.select(F.struct(*[F.col(f"`{c}`") for c in urls.columns]).alias("own"), "url")
+    judged = model.verdicts(with_host_and_path(rows).withColumn("matched", matching_rule(rules)))
+    return judged.select(*[F.col("own").getField(c).alias(c) for c in urls.columns], "host", "path", F.col("matched.rule").alias("rule"),
                          F.coalesce("matched.verdict", "predicted").alias("verdict"))

@@ -73,6 +73,19 @@ def test_mix_nears_its_targets(spark):
     assert source_mix.plan_copies(docs.limit(0)).count() == 0
 
 
+def test_mixing_keeps_clashing_columns_and_odd_rows(spark):
+    names = ("target", "source_size", "copies", "position", "place", "part", "source_key", "own", "rate")
+    schema = "doc_id long, source string, size long, " + ", ".join(f"{c} string" for c in names)
+    rows = [(i % 90, ["a", "b", "", None][i % 4], i % 7, *[f"{c} {i}" for c in names]) for i in range(100)]
+    rows += [(None, None, None, *names), (1, "empty", 0, *names), rows[5], rows[5]]
+    docs = spark.createDataFrame(rows, schema)
+    mixed = source_mix.mix(docs)
+    assert mixed.columns == docs.columns and {tuple(r) for r in mixed.collect()} <= set(rows)
+    planned = source_mix.plan_copies(docs)
+    assert planned.count() == len(rows) and planned.where("copies is null").count() == 0
+    assert planned.columns == ["doc_id", "source", "size", *names[3:], "source_size", "target", "copies"]
+
+
 def test_url_rules_and_model(spark):
     rules = [("block", "net/"), ("allow", "example.net/en/"), ("block", "bad.org/x/")]
     cases = {"http://A.Example.NET/en/1": ("a.example.net", "/en/1", "example.net/en/", "allow"), "https://x.net/?q=1": ("x.net", "/", "net/", "block"),
