@@ -7,6 +7,7 @@ a stage's result as Parquet in the cluster's shared folder and hands the next st
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickweave.config import work_dir
 from clickweave.llm import bpe, exact_dedup, near_dedup, quality_rules, source_mix
@@ -32,8 +33,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents repeated or left out so that each source nears its target share of words."""
-    mixed = source_mix.mix(docs.withColumn("size", word_count(docs["text"])))
-    return mixed.select(*docs.columns)
+    rows = docs.select("doc_id", "source", word_count(docs["text"]).alias("size"), F.struct(*docs.columns).alias("document"))
+    return source_mix.mix(rows).select("document.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
