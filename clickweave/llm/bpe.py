@@ -294,7 +294,7 @@ def _encoder(content: str) -> Encoder:
 def encode_texts(docs: DataFrame, vocabulary_path: str) -> DataFrame:
     """Replaces ``text`` by ``token_ids`` (binary); other columns stay.
 
-    Null and empty texts give no ids.
+    Null and empty texts give no ids, and bytes that aren't UTF-8 are read as U+FFFD.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -307,7 +307,7 @@ def encode_texts(docs: DataFrame, vocabulary_path: str) -> DataFrame:
             ids = pa.array(encoder.encode_column(batch.column("text")), pa.binary())
             yield pa.RecordBatch.from_arrays([*[batch.column(f.name) for f in others], ids], names=[*[f.name for f in others], "token_ids"])
 
-    chosen = docs.select(*[F.col(f"`{f.name}`") for f in others], "text")
+    chosen = docs.select(*[F.col(f"`{f.name}`") for f in others], F.make_valid_utf8("text").alias("text"))
     return chosen.mapInArrow(encode, StructType([*others, StructField("token_ids", BinaryType())]))
 
 

@@ -115,7 +115,7 @@ def learn_languages(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_L
         return {}
     share = F.create_map(*[x for lang, n in sorted(counts.items()) for x in (F.lit(lang), F.lit(min(1.0, sample_per_language / n)))])
     chance = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    sums = (labelled.where(chance < share[F.col("lang")]).select("text", "lang")
+    sums = (labelled.where(chance < share[F.col("lang")]).select(F.make_valid_utf8("text").alias("text"), "lang")
             .mapInArrow(_sum_profiles, "lang string, profile array<double>")
             .select("lang", F.posexplode("profile").alias("at", "value"))
             .groupBy("lang", "at").agg(F.sum("value").alias("value")).toPandas())
@@ -131,7 +131,8 @@ def identify_languages(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> Da
     """Replaces ``text`` by ``lang_pred`` and ``score`` (cosine, 0 to 1); only ``text`` is looked at.
 
     Texts that are null or have no letter get ``und`` with score 0, as does everything when
-    no language was learned.
+    no language was learned.  Bytes that aren't UTF-8 are read as U+FFFD.  Columns ``lang_pred`` and
+    ``score`` of the input give way, and repeated rows get equal results.
     """
     ship_package(docs.sparkSession)
     names = sorted(prototypes)
@@ -159,6 +160,6 @@ def identify_languages(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> Da
             yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in others], pa.array(found, pa.string()), pa.array(scores, pa.float64())],
                                              names=[*others, "lang_pred", "score"])
 
-    chosen = docs.select(*[F.col(f"`{c}`") for c in others], "text")
+    chosen = docs.select(*[F.col(f"`{c}`") for c in others], F.make_valid_utf8("text").alias("text"))
     schema = chosen.drop("text").schema.add("lang_pred", "string").add("score", "double")
     return chosen.mapInArrow(identify, schema)

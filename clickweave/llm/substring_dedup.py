@@ -121,12 +121,13 @@ def remove_repeats(docs: DataFrame, repeat_words: int = REPEAT_WORDS) -> DataFra
     A word goes if it lies in a stretch of ``repeat_words`` words that also occurs in a
     document with a smaller doc_id; stretches are judged on the whole input.  Documents
     without a doc_id come after all others.  Rows with the same doc_id count as one document, so they
-    don't remove each other's words.  Null and empty texts have no words.
+    don't remove each other's words.  Null and empty texts have no words,
+    and bytes that aren't UTF-8 are read as U+FFFD.
     """
     ship_package(docs.sparkSession)
     # All joins of texts use exactly these columns and this key, so Spark shuffles the texts once.
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_DOCUMENT)).alias("doc"),
-                        whole_text(F.col("text")).alias("text"))
+                        F.make_valid_utf8(whole_text(F.col("text"))).alias("text"))
     digests = texts.select("doc", F.xxhash64("text").alias("version"), F.unhex(F.sha2("text", 256)).alias("digest"))
     first = digests.groupBy("digest").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
     copied = digests.join(first, "digest").where("doc > first").groupBy("doc").agg(F.collect_set("version").alias("copied"))
