@@ -62,10 +62,10 @@ def _hash_words(words: Sequence[str]) -> np.ndarray:
 
 
 def fit(texts: Sequence[np.ndarray], toxic: np.ndarray, identity_terms=IDENTITY_TERMS, swap_penalty: float = 1.0,
-        sparsity: float = 3e-4, steps: int = 600) -> ToxicityModel:
+        sparsity: float = 3e-4, evidence: float = 0.6, steps: int = 600) -> ToxicityModel:
     """Trains on word sets and 0/1 labels by accelerated proximal gradient steps.
 
-    ``sparsity`` is the L1 penalty and ``swap_penalty`` the weight of score changes under swaps.
+    ``sparsity`` is the least L1 penalty and ``swap_penalty`` the weight of score changes under swaps.
     """
     toxic = np.asarray(toxic, np.float64)
     if not len(texts):
@@ -76,10 +76,13 @@ def fit(texts: Sequence[np.ndarray], toxic: np.ndarray, identity_terms=IDENTITY_
     # Both labels weigh the same, however rare one is.
     weight = np.where(toxic > 0, 0.5 / max(share, 1e-9), 0.5 / max(1 - share, 1e-9))
     groups = [_hash_words(group) for group in identity_terms]
-    # The gradient of a word's weight is at most the mean weight of its texts.  Where that is below the
+    # A word that few texts have can follow their label by chance, so its penalty is at least ``evidence``
+    # standard errors of its gradient.
+    penalty = np.maximum(sparsity, evidence * np.sqrt(np.bincount(column, weights=weight[row] ** 2, minlength=len(words))) / len(texts))
+    # The gradient is at most the summed weight of the word's texts.  Where that is below the
     # penalty, the word's weight is zero in every step, so leaving the word out changes nothing.
     reach = np.bincount(column, weights=weight[row], minlength=len(words)) / len(texts)
-    kept = np.flatnonzero((reach > sparsity) | np.isin(words, np.concatenate(groups) if groups else []))
+    kept = np.flatnonzero((reach > penalty) | np.isin(words, np.concatenate(groups) if groups else []))
     new = np.full(len(words), -1)
     new[kept] = np.arange(len(kept))
     words, column = words[kept], new[column]
@@ -132,7 +135,7 @@ def fit(texts: Sequence[np.ndarray], toxic: np.ndarray, identity_terms=IDENTITY_
         return w, bias
 
     # First the penalty picks the words; then their weights are fitted without it.
-    w, bias = descend(np.zeros(size), 0.0, row, column, sparsity, 0.0)
+    w, bias = descend(np.zeros(size), 0.0, row, column, penalty[kept], 0.0)
     picked = w[column] != 0
     w, bias = descend(w, bias, row[picked], column[picked], 0.0, 1e-6)
     used = w != 0
