@@ -34,23 +34,16 @@ def with_next_row(df: DataFrame, keys: Sequence[str], order: Sequence[str], time
     order up to identical rows.
     """
     keys, order = list(keys), list(order)
-    data = df.withColumn(_B, time_bucket(time_col, bucket_seconds))
     row = F.struct(*[F.col(c) for c in order])
     in_bucket = Window.partitionBy(*keys, _B).orderBy(*[F.col(c) for c in order])
-    local = data.withColumn("_next", F.lead(row).over(in_bucket))
-    # First row of every (key, bucket), then the first row of the key's next bucket.
-    # Aggregating the windowed rows reuses their (key, bucket) partitioning: no new
-    # shuffle of the large side and no second pass over the input.
-    # (The last-row flag ties the aggregate to the window output, so column pruning cannot
-    # send this branch back to the source.)
-    heads = (local.groupBy(*keys, _B).agg(F.min(F.struct(row.alias("r"), F.col("_next").isNull().alias("last")))
-                                          .getField("r").alias("_head"))
-             .withColumn("_next_head", F.lead("_head").over(Window.partitionBy(*keys).orderBy(_B)))
-             .select(*keys, _B, "_next_head"))
-    joined = local.join(heads, on=[*keys, _B], how="left")
-    nxt = F.coalesce(F.col("_next"), F.col("_next_head"))
-    out = joined.select(*[c for c in df.columns], *[nxt.getField(c).alias(prefix + c) for c in order])
-    return out
+    local = (df.withColumn(_B, time_bucket(time_col, bucket_seconds))
+             .withColumn("_next", F.lead(row).over(in_bucket))
+             .withColumn("_head", F.first(row).over(in_bucket)))
+    # Only the last row of a bucket looks further: to the first row of the key's next bucket.
+    # Both branches read the same shuffle, and one row per (key, bucket) is shuffled again.
+    last = local.where(F.col("_next").isNull()).withColumn("_next", F.lead("_head").over(Window.partitionBy(*keys).orderBy(_B)))
+    rows = local.where(F.col("_next").isNotNull()).unionByName(last)
+    return rows.select(*df.columns, *[F.col("_next").getField(c).alias(prefix + c) for c in order])
 
 
 def count_in_ranges(points: DataFrame, ranges: DataFrame, keys: Sequence[str], point_time: str,

@@ -112,7 +112,8 @@ def open_sessions(events: DataFrame, timeout_seconds: int = SESSION_TIMEOUT_SECO
     """
     markers = session_markers(events)
     last = markers.groupBy("user_id").agg(F.max(F.struct("event_time", "is_end")).alias("m"))
-    latest_time = markers.select(F.max("event_time")).scalar()
+    # The latest of the users' last markers is the latest of all; both read one aggregate.
+    latest_time = last.select(F.max("m.event_time")).scalar()
     return last.where(
         (F.col("m.is_end") == 0)
         & (micros_between(F.col("m.event_time"), latest_time) <= F.lit(timeout_seconds * MICROS))
