@@ -16,7 +16,7 @@ from clickweave.plans.queries import in_open_windows, session_markers_in_time
 from clickweave.sources.tables import read_lake, read_messages, read_table
 from clickweave.streaming import jobs
 from clickweave.streaming.replay import TopicReplay
-from clickweave.streaming.sinks import UpsertTable, start_feed, start_lake, start_upsert
+from clickweave.streaming.sinks import UpsertTable, rocksdb_state, start_feed, start_lake, start_upsert
 
 
 @dataclass
@@ -46,8 +46,9 @@ class Application:
             self.start_sessions(trigger)]
 
     def start_sessions(self, trigger: dict) -> StreamingQuery:
-        return start_upsert(session_markers_in_time(self.of_sessions.stream()), self.sessions, f"{self.root}/ck_sessions",
-                            "append", trigger)
+        with rocksdb_state(self.topic.spark):
+            return start_upsert(session_markers_in_time(self.of_sessions.stream()), self.sessions, f"{self.root}/ck_sessions",
+                                "append", trigger)
 
     def run_until_stopped(self, waiting: DataFrame) -> None:
         """Lets every output commit the input there is, delivers ``waiting``, and stops all outputs before they read it."""

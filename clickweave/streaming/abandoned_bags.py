@@ -17,7 +17,7 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 
 from clickweave.config import BAG_PAGE, ITEM_PAGES, PAID_PAGE, WATERMARK_DELAY_SECONDS, ship_package
 from clickweave.operators.lateness import output_rows
-from clickweave.streaming.jobs import single_watermark
+from clickweave.streaming.jobs import single_watermark, watermark_time
 
 WAIT_MICROS = 1800 * 1_000_000
 ALERTS = "user_id string, bag_time long, item_url string"
@@ -79,7 +79,8 @@ def abandoned_bag_stream(events: DataFrame, delay_seconds: int = WATERMARK_DELAY
     spark = events.sparkSession
     ship_package(spark)
     single_watermark(spark)
-    views = output_rows(events, "bags").where("event_time is not null").select("user_id", "event_time", F.unix_micros("event_time").alias("at"), "page_url")
+    views = output_rows(events, "bags").where("event_time is not null").select(
+        "user_id", watermark_time("event_time").alias("event_time"), F.unix_micros("event_time").alias("at"), "page_url")
     alerts = views.withWatermark("event_time", f"{delay_seconds} seconds").groupBy("user_id").transformWithStateInPandas(
         BagWatcher(), ALERTS, "Append", "EventTime")
     return alerts.withColumn("bag_time", F.timestamp_micros("bag_time"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections import Counter
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQueryListener
 
@@ -26,8 +26,8 @@ from clickweave.config import ensure_utc, ship_package
 from clickweave.operators import windows
 from clickweave.operators.parsing import enrich_events, parse_events
 from clickweave.operators.sketches import VISITORS_RSD
-from clickweave.streaming.session_state import SESSION_SCHEMA, STATE_SCHEMA, make_session_function
-from clickweave.streaming.sinks import UpsertTable, start_append_table, start_feed, start_lake, start_upsert
+from clickweave.streaming.session_state import SESSION_MICROS, SessionPairer
+from clickweave.streaming.sinks import UpsertTable, rocksdb_state, start_append_table, start_feed, start_lake, start_upsert
 
 
 def _delay(seconds: int) -> str:
@@ -47,6 +47,11 @@ def single_watermark(spark) -> None:
     spark.conf.set("spark.sql.streaming.statefulOperator.allowMultiple", "false")
 
 
+def watermark_time(time: str) -> Column:
+    """A time within the years that pandas can hold, for watermarks of streams with Python state."""
+    return F.least(F.greatest(F.col(time), F.lit("1700-01-01").cast("timestamp")), F.lit("2260-01-01").cast("timestamp"))
+
+
 def define_events(messages: DataFrame) -> DataFrame:
     """Parsed events of a message stream (no watermark; outputs add their own)."""
     return parse_events(messages)
@@ -84,15 +89,21 @@ def event_type_stream(events: DataFrame, delay_seconds: int = WATERMARK_DELAY_SE
 
 def session_stream(events: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS,
                    timeout_seconds: int = SESSION_TIMEOUT_SECONDS) -> DataFrame:
-    """Sessions emitted once final: completed or timed out, each exactly once."""
+    """Sessions emitted once final: completed or timed out, each exactly once.
+
+    Start it inside ``sinks.rocksdb_state``.
+    """
     ship_package(events.sparkSession)
     single_watermark(events.sparkSession)
     markers = (events.where(F.col("event_type").isin(SESSION_START, SESSION_END) & F.col("user_id").isNotNull()
                             & F.col("event_time").isNotNull())
-               .select("user_id", "event_time", (F.col("event_type") == SESSION_END).cast("int").alias("is_end"))
+               .select("user_id", watermark_time("event_time").alias("event_time"), F.unix_micros("event_time").alias("at"),
+                       (F.col("event_type") == SESSION_END).cast("int").alias("is_end"))
                .withWatermark("event_time", _delay(delay_seconds)))
-    return markers.groupBy("user_id").applyInPandasWithState(
-        make_session_function(timeout_seconds), SESSION_SCHEMA, STATE_SCHEMA, "append", "EventTimeTimeout")
+    sessions = markers.groupBy("user_id").transformWithStateInPandas(
+        SessionPairer(timeout_seconds), SESSION_MICROS, "Append", "EventTime")
+    return sessions.select("user_id", F.timestamp_micros("start").alias("session_start_time"),
+                           F.timestamp_micros("end").alias("session_end_time"), F.col("seconds").alias("session_duration_seconds"))
 
 
 def page_view_table(path: str, base: DataFrame | None = None) -> UpsertTable:
@@ -131,19 +142,21 @@ def start_all(messages: DataFrame, root: str, processing_time=None, page_view_ba
     events = define_events(messages)
     pv, au, us = page_view_table(p.page_views, page_view_base), active_user_table(p.active_users), \
         user_session_table(p.user_sessions, session_base)
-    queries = [
-        start_lake(events, p.lake, p.ck_lake, trigger),
-        start_feed(enrich_events(events, processing_time), p.ck_feed, p.feed, feed_servers, feed_topic, trigger),
-        start_upsert(page_view_stream(events), pv, p.ck_page_views, trigger=trigger),
-        start_upsert(active_user_stream(events), au, p.ck_active_users, trigger=trigger),
-        start_upsert(session_stream(events), us, p.ck_sessions, output_mode="append", trigger=trigger),
-    ]
+    with rocksdb_state(messages.sparkSession):
+        queries = [
+            start_lake(events, p.lake, p.ck_lake, trigger),
+            start_feed(enrich_events(events, processing_time), p.ck_feed, p.feed, feed_servers, feed_topic, trigger),
+            start_upsert(page_view_stream(events), pv, p.ck_page_views, trigger=trigger),
+            start_upsert(active_user_stream(events), au, p.ck_active_users, trigger=trigger),
+            start_upsert(session_stream(events), us, p.ck_sessions, output_mode="append", trigger=trigger),
+        ]
     return queries, {"page_views": pv, "active_users": au, "user_sessions": us}
 
 
 def start_session_history(messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None):
     """Append every emitted session to a history table."""
-    return start_append_table(session_stream(define_events(messages)), path, checkpoint, trigger)
+    with rocksdb_state(messages.sparkSession):
+        return start_append_table(session_stream(define_events(messages)), path, checkpoint, trigger)
 
 
 class LateRowCounter(StreamingQueryListener):

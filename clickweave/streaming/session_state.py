@@ -1,92 +1,105 @@
 """Stateful per-user session pairing for a watermarked stream.
 
-Markers of one user arrive out of order across micro-batches.  The state keeps
-the open start and the markers not yet final; a marker is final once the
-watermark has reached it, because any later-arriving marker at or before the
-watermark is dropped as late.  Final markers are applied in time order (starts
+Markers of one user arrive out of order across micro-batches.  A marker waits until
+the watermark has reached it, because any marker that arrives later at or before the
+watermark is dropped as late.  It is then applied in time order (starts
 before ends on ties) with the same rules as the batch sessionizer, so a stream
-and a batch over the same kept markers give the same sessions.  Times are
-handled as integer microseconds; the event-time timer is set to the earliest
-moment something can become final and never behind the watermark.
+and a batch over the same kept markers give the same sessions.
+
+The state of a user is the start of the open session and a map from minutes to the markers that
+wait in them.  A micro-batch touches the minutes of its own markers only, so a busy user's
+state is never read or written as a whole.  Times are whole microseconds, since pandas can't
+hold all times that Spark can.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
-
-from clickweave.config import SESSION_TIMEOUT_SECONDS
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 SESSION_SCHEMA = ("user_id string, session_start_time timestamp, session_end_time timestamp, "
                   "session_duration_seconds long")
-STATE_SCHEMA = "open_start long, pending string"
-
-
-def _decode(pending: str | None) -> list[tuple[int, int]]:
-    if not pending:
-        return []
-    return [tuple(int(x) for x in item.split(":")) for item in pending.split(",")]
-
-
-def _encode(markers: list[tuple[int, int]]) -> str:
-    return ",".join(f"{t}:{e}" for t, e in markers)
-
-
-def _ts(us: int) -> pd.Timestamp:
-    return pd.Timestamp(us, unit="us", tz="UTC")
-
-
-def make_session_function(timeout_seconds: int = SESSION_TIMEOUT_SECONDS):
-    """Build the function for ``applyInPandasWithState`` over (user_id, event_time, is_end) rows."""
-    limit = timeout_seconds * 1_000_000
-
-    def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        user = key[0]
-        open_start, pending = None, []
-        if state.exists:
-            stored = state.get
-            open_start = None if pd.isna(stored[0]) else int(stored[0])
-            pending = _decode(stored[1])
-        watermark_us = state.getCurrentWatermarkMs() * 1000
-        for pdf in batches:
-            times = pd.to_datetime(pdf["event_time"], utc=True)
-            us = (times - pd.Timestamp(0, tz="UTC")) // pd.Timedelta(microseconds=1)
-            # A marker at or before the watermark of the previous batch is late: dropped,
-            # which also keeps every marker already applied final.
-            pending.extend((t, e) for t, e in zip(us.tolist(), pdf["is_end"].astype(int).tolist())
-                           if t > watermark_us)
-        pending.sort()
-        ready = [m for m in pending if m[0] <= watermark_us]
-        rest = [m for m in pending if m[0] > watermark_us]
-        out = []
-
-        def timed_out(start):
-            out.append((user, _ts(start), None, timeout_seconds))
-
-        for t, is_end in ready:
-            if open_start is not None and t - open_start > limit:
-                timed_out(open_start)
-                open_start = None
-            if is_end:
-                if open_start is not None:
-                    out.append((user, _ts(open_start), _ts(t), (t - open_start) // 1_000_000))
-                    open_start = None
-            else:
-                open_start = t
-        if open_start is not None and open_start + limit <= watermark_us:
-            timed_out(open_start)
-            open_start = None
-        if open_start is None and not rest:
-            state.remove()
-        else:
-            state.update((open_start, _encode(rest)))
-            due = [open_start + limit] if open_start is not None else []
-            due += [rest[0][0]] if rest else []
-            timer_ms = max(-(-min(due) // 1000), state.getCurrentWatermarkMs() + 1)
-            state.setTimeoutTimestamp(timer_ms)
-        if out:
-            yield pd.DataFrame(out, columns=["user_id", "session_start_time", "session_end_time",
-                                             "session_duration_seconds"])
-
-    return step
+SESSION_MICROS = "user_id string, start long, end long, seconds long"
+
+MINUTE = 60 * 1_000_000
+ROWS_PER_FRAME = 10_000
+
+
+def _due_ms(micros: int) -> int:
+    """The first millisecond that is not before a time."""
+    return -(-micros // 1000)
+
+
+class SessionPairer(StatefulProcessor):
+    """Emits each session once: when its end is final, or when the watermark has passed its deadline."""
+
+    def __init__(self, timeout_seconds: int):
+        self.timeout_seconds, self.limit = timeout_seconds, timeout_seconds * 1_000_000
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.open = handle.getValueState("open", "start long")
+        self.waiting = handle.getMapState("waiting", "minute long", "at array<long>, is_end array<int>")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        watermark = timerValues.getCurrentWatermarkInMs() * 1000
+        new = defaultdict(set)
+        for batch in rows:
+            for at, is_end in zip(batch["at"].tolist(), batch["is_end"].tolist()):
+                if at > watermark:
+                    new[at // MINUTE].add((at, is_end))
+        for minute, markers in new.items():
+            self._wait(minute, markers | self._markers(minute))
+        return iter(())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        # The first timer of a micro-batch applies all that is final; the others find nothing left.
+        watermark = timerValues.getCurrentWatermarkInMs() * 1000
+        stored = self.open.get()
+        start = before = stored[0] if stored else None
+        sessions = []
+        for minute in sorted(k[0] for k in self.waiting.keys() if k[0] * MINUTE <= watermark):
+            markers = self._markers(minute)
+            final = sorted(marker for marker in markers if marker[0] <= watermark)
+            for at, is_end in final:
+                if start is not None and at - start > self.limit:
+                    sessions.append((key[0], start, None, self.timeout_seconds))
+                    start = None
+                if is_end and start is not None:
+                    sessions.append((key[0], start, at, (at - start) // 1_000_000))
+                start = None if is_end else at
+            self.waiting.removeKey((minute,))
+            if len(final) < len(markers):
+                self._wait(minute, markers.difference(final))
+            if len(sessions) >= ROWS_PER_FRAME:
+                yield self._frame(sessions)
+                sessions = []
+        if start is not None and start + self.limit <= watermark:
+            sessions.append((key[0], start, None, self.timeout_seconds))
+            start = None
+        if start is None:
+            self.open.clear()
+        elif start != before:
+            self.open.update((start,))
+            self.handle.registerTimer(_due_ms(start + self.limit))
+        if sessions:
+            yield self._frame(sessions)
+
+    def _markers(self, minute: int) -> set[tuple[int, int]]:
+        stored = self.waiting.getValue((minute,))
+        return set(zip(*stored)) if stored else set()
+
+    def _wait(self, minute: int, markers: set[tuple[int, int]]) -> None:
+        """Keeps the markers of a minute, to be applied when the watermark has passed the last of them."""
+        self.waiting.updateValue((minute,), tuple(map(list, zip(*sorted(markers)))))
+        self.handle.registerTimer(_due_ms(max(markers)[0]))
+
+    @staticmethod
+    def _frame(sessions: list[tuple]) -> pd.DataFrame:
+        return pd.DataFrame(sessions, columns=["user_id", "start", "end", "seconds"]).astype({"end": "Int64"})
+
+    def close(self) -> None:
+        pass

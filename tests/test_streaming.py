@@ -205,6 +205,22 @@ def test_live_sessions_across_batches(spark):
         assert got == [(at(s), at(e) if e else None, d) for s, e, d in want], name
 
 
+def test_live_sessions_at_distant_times(spark):
+    """Markers in the year 9999, which pandas times can't hold."""
+    marks = [("2024-01-01T00:00:00Z", "session_start"), ("2024-01-01T00:01:00Z", "session_end"),
+             ("9999-12-01T00:00:00Z", "session_start"), ("9999-12-01T00:00:30Z", "session_end")]
+    rows = [message("2024-01-01 10:00:00", i, at, "u", kind) for i, (at, kind) in enumerate(marks)]
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    src = stage_replay(rows, f"{root}/src")
+    q = jobs.start_session_history(read_message_files_stream(spark, src, 1), f"{root}/history", f"{root}/ck",
+                                   {"processingTime": "0 seconds"})
+    q.processAllAvailable()
+    q.stop()
+    # The last session waits for a later watermark; the first one is final.
+    got = spark.read.parquet(f"{root}/history").selectExpr("cast(session_start_time as string)", "session_duration_seconds")
+    assert [tuple(r) for r in got.collect()] == [("2024-01-01 00:00:00", 60)]
+
+
 def test_live_active_users_drop_per_window(spark):
     rows = late_page_views() + [message("2024-01-01 10:12:30", 6, "2024-01-01T10:07:40Z", "u2", "click")]
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
