@@ -6,9 +6,10 @@ watermark is dropped as late.  It is then applied in time order (starts
 before ends on ties) with the same rules as the batch sessionizer, so a stream
 and a batch over the same kept markers give the same sessions.
 
-The state of a user is the start of the open session and a map from minutes to the markers that
-wait in them.  A micro-batch touches the minutes of its own markers only, so a busy user's
-state is never read or written as a whole.  Times are whole microseconds, since pandas can't
+The state of a user is the start of the open session and a map from hours to the markers that
+wait in them.  A micro-batch touches the hours of its own markers only, so a busy user's
+state is never read or written as a whole.  One timer a user is set for the next moment at which
+something becomes final.  Times are whole microseconds, since pandas can't
 hold all times that Spark can.
 """
 
@@ -24,7 +25,7 @@ SESSION_SCHEMA = ("user_id string, session_start_time timestamp, session_end_tim
                   "session_duration_seconds long")
 SESSION_MICROS = "user_id string, start long, end long, seconds long"
 
-MINUTE = 60 * 1_000_000
+HOUR = 3600 * 1_000_000
 ROWS_PER_FRAME = 10_000
 
 
@@ -41,8 +42,8 @@ class SessionPairer(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.open = handle.getValueState("open", "start long")
-        self.waiting = handle.getMapState("waiting", "minute long", "at array<long>, is_end array<int>")
+        self.open = handle.getValueState("open", "start long, timer long")
+        self.waiting = handle.getMapState("waiting", "hour long", "at array<long>, is_end array<int>")
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         watermark = timerValues.getCurrentWatermarkInMs() * 1000
@@ -50,20 +51,25 @@ class SessionPairer(StatefulProcessor):
         for batch in rows:
             for at, is_end in zip(batch["at"].tolist(), batch["is_end"].tolist()):
                 if at > watermark:
-                    new[at // MINUTE].add((at, is_end))
-        for minute, markers in new.items():
-            self._wait(minute, markers | self._markers(minute))
+                    new[at // HOUR].add((at, is_end))
+        for hour, markers in new.items():
+            self._wait(hour, markers | self._markers(hour))
+        if new:
+            start, timer = self.open.get() or (None, None)
+            due = _due_ms(min(new[min(new)])[0])
+            if timer is None or due < timer:
+                if timer is not None:
+                    self.handle.deleteTimer(timer)
+                self._set_timer(start, due)
         return iter(())
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        # The first timer of a micro-batch applies all that is final; the others find nothing left.
         watermark = timerValues.getCurrentWatermarkInMs() * 1000
-        stored = self.open.get()
-        start = before = stored[0] if stored else None
-        sessions = []
-        for minute in sorted(k[0] for k in self.waiting.keys() if k[0] * MINUTE <= watermark):
-            markers = self._markers(minute)
-            final = sorted(marker for marker in markers if marker[0] <= watermark)
+        start, _ = self.open.get()
+        sessions, due = [], []
+        for hour in sorted(k[0] for k in self.waiting.keys()):
+            markers = sorted(self._markers(hour))
+            final = [marker for marker in markers if marker[0] <= watermark]
             for at, is_end in final:
                 if start is not None and at - start > self.limit:
                     sessions.append((key[0], start, None, self.timeout_seconds))
@@ -71,31 +77,38 @@ class SessionPairer(StatefulProcessor):
                 if is_end and start is not None:
                     sessions.append((key[0], start, at, (at - start) // 1_000_000))
                 start = None if is_end else at
-            self.waiting.removeKey((minute,))
             if len(final) < len(markers):
-                self._wait(minute, markers.difference(final))
+                # Everything from here on is still to wait.
+                due.append(markers[len(final)][0])
+                if final:
+                    self._wait(hour, markers[len(final):])
+                break
+            self.waiting.removeKey((hour,))
             if len(sessions) >= ROWS_PER_FRAME:
                 yield self._frame(sessions)
                 sessions = []
         if start is not None and start + self.limit <= watermark:
             sessions.append((key[0], start, None, self.timeout_seconds))
             start = None
-        if start is None:
+        if start is not None:
+            due.append(start + self.limit)
+        if due:
+            self._set_timer(start, _due_ms(min(due)))
+        else:
             self.open.clear()
-        elif start != before:
-            self.open.update((start,))
-            self.handle.registerTimer(_due_ms(start + self.limit))
         if sessions:
             yield self._frame(sessions)
 
-    def _markers(self, minute: int) -> set[tuple[int, int]]:
-        stored = self.waiting.getValue((minute,))
+    def _set_timer(self, start: int | None, due: int) -> None:
+        self.handle.registerTimer(due)
+        self.open.update((start, due))
+
+    def _markers(self, hour: int) -> set[tuple[int, int]]:
+        stored = self.waiting.getValue((hour,))
         return set(zip(*stored)) if stored else set()
 
-    def _wait(self, minute: int, markers: set[tuple[int, int]]) -> None:
-        """Keeps the markers of a minute, to be applied when the watermark has passed the last of them."""
-        self.waiting.updateValue((minute,), tuple(map(list, zip(*sorted(markers)))))
-        self.handle.registerTimer(_due_ms(max(markers)[0]))
+    def _wait(self, hour: int, markers) -> None:
+        self.waiting.updateValue((hour,), tuple(map(list, zip(*sorted(markers)))))
 
     @staticmethod
     def _frame(sessions: list[tuple]) -> pd.DataFrame:
