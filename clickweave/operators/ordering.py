@@ -46,6 +46,20 @@ def with_next_row(df: DataFrame, keys: Sequence[str], order: Sequence[str], time
     return rows.select(*df.columns, *[F.col("_next").getField(c).alias(prefix + c) for c in order])
 
 
+def with_next_match(df: DataFrame, keys: Sequence[str], time_col: str, matches: Column, name: str,
+                    bucket_seconds: int = ORDER_BUCKET_SECONDS) -> DataFrame:
+    """Add ``name``: the time of the key's first row at or after this one for which ``matches`` holds, or null."""
+    keys = list(keys)
+    # Read backwards, the least matching time so far is the nearest one; rows at the same time count as peers.
+    in_bucket = Window.partitionBy(*keys, _B).orderBy(F.col(time_col).desc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    local = df.withColumn(_B, time_bucket(time_col, bucket_seconds)).withColumn(
+        "_match", F.min(F.when(matches, F.col(time_col))).over(in_bucket))
+    # One row per (key, bucket): the first match in the buckets after it.
+    after = Window.partitionBy(*keys).orderBy(F.col(_B).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    later = local.groupBy(*keys, _B).agg(F.min("_match").alias("_first")).select(*keys, _B, F.min("_first").over(after).alias("_later"))
+    return local.join(later, [*keys, _B], "left").select(*df.columns, F.coalesce("_match", "_later").alias(name))
+
+
 def count_in_ranges(points: DataFrame, ranges: DataFrame, keys: Sequence[str], point_time: str,
                     range_ids: Sequence[str], range_start: str, range_end: str,
                     measures: dict[str, Column], bucket_seconds: int = ORDER_BUCKET_SECONDS) -> DataFrame:

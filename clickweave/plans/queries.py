@@ -16,7 +16,7 @@ from clickweave.config import BAG_PAGE, PAGE_VIEW, SESSION_END, SESSION_TIMEOUT_
 from clickweave.operators import lake as lake_ops
 from clickweave.operators import messages as msg_ops
 from clickweave.functions.times import floor_time
-from clickweave.operators import lateness, models, reports, serving, sessions, sketches, windows
+from clickweave.operators import lateness, models, pages, reports, serving, sessions, sketches, windows
 from clickweave.plans import serving_jobs
 from clickweave.plans.table_jobs import OVERLAP_END, OVERLAP_FIRST
 from clickweave.operators.parsing import (
@@ -52,6 +52,12 @@ def lake(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_lake(spark, table_path(data_dir, "lake_events"))
 
 
+def _lake_and_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events of the lake and of the messages together."""
+    columns = ("event_time", "user_id", "page_url", "event_type")
+    return lake(spark, data_dir).select(*columns).unionByName(events(spark, data_dir).select(*columns))
+
+
 # --- decoding -----------------------------------------------------------------
 
 def parsed_events(spark, data_dir):
@@ -178,6 +184,16 @@ def checkout_funnel_daily(spark, data_dir):
     return reports.checkout_funnel_daily(events(spark, data_dir))
 
 
+def purchase_attribution(spark, data_dir):
+    """Item pages that users viewed on the way to a purchase, with their share of the credit."""
+    return pages.purchase_attribution(_lake_and_stream(spark, data_dir))
+
+
+def page_url_catalogue(spark, data_dir):
+    """Every page address seen, with the page that it means."""
+    return pages.page_url_catalogue(_lake_and_stream(spark, data_dir))
+
+
 # --- sessions ------------------------------------------------------------------
 
 def session_pairs(spark, data_dir):
@@ -491,11 +507,9 @@ def session_completion_model(spark, data_dir, split_time: str = "2024-03-09 00:0
 
 def user_return_model(spark, data_dir, training_cut: str = "2024-02-26 00:00:00", cut: str = "2024-03-04 00:00:00"):
     """Chance that each user known before the stream's week comes back in it."""
-    columns = ("event_time", "user_id", "page_url", "event_type")
-    both = lake(spark, data_dir).select(*columns).unionByName(events(spark, data_dir).select(*columns))
     # Read several times, so the messages are decoded once.
     ensure_checkpoint_dir(spark)
-    return models.return_model(both.checkpoint(eager=True), training_cut, cut)
+    return models.return_model(_lake_and_stream(spark, data_dir).checkpoint(eager=True), training_cut, cut)
 
 
 # --- sink bookkeeping -------------------------------------------------------------------------
