@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickweave.config import ITEM_PAGES, PAGE_VIEW, PAID_PAGE, ship_package
+from clickweave.config import ITEM_PAGES, PAGE_VIEW, PAID_PAGE, ensure_checkpoint_dir, ship_package
 from clickweave.operators.ordering import with_next_match
 
 REFERRER = "ref="
@@ -24,7 +24,9 @@ def purchase_attribution(events: DataFrame) -> DataFrame:
     page = F.col("page_url")
     views = events.where((F.col("event_type") == PAGE_VIEW) & F.col("user_id").isNotNull() & F.col("event_time").isNotNull()
                          & ((page == PAID_PAGE) | page.startswith(ITEM_PAGES))).select("user_id", "event_time", "page_url")
-    led_to = with_next_match(views, ["user_id"], "event_time", page == PAID_PAGE, "purchase_time")
+    # Read along several branches, so these narrow rows are stored and the messages decoded once.
+    ensure_checkpoint_dir(events.sparkSession)
+    led_to = with_next_match(views.checkpoint(eager=True), ["user_id"], "event_time", page == PAID_PAGE, "purchase_time")
     items = led_to.where((page != PAID_PAGE) & F.col("purchase_time").isNotNull()).select("user_id", "purchase_time", "page_url").distinct()
     sizes = items.groupBy("user_id", "purchase_time").agg(F.count(F.lit(1)).alias("items"))
     # Counted by number of items first, so that few fractions are added up.
