@@ -17,12 +17,11 @@ from clickweave.sources.tables import read_lake, read_messages, table_path
 from clickweave.streaming import jobs
 from clickweave.streaming.sinks import start_feed, start_lake
 
-MESSAGES_FILE = "activity_messages.parquet"
-
 
 def message_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The stored activity topic of a data folder, read as a stream."""
-    return read_message_files_stream(spark, folder, max_files_per_trigger, file_glob=MESSAGES_FILE)
+    """The stored activity topic of a data folder, one file or a folder of files, read as a stream."""
+    # A pattern, since Spark streams a single file only when a pattern names it.
+    return read_message_files_stream(spark, table_path(folder, "[a]ctivity_messages"), max_files_per_trigger)
 
 
 def write_lake(events: DataFrame, path: str) -> None:

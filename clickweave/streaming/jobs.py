@@ -140,7 +140,8 @@ def start_all(messages: DataFrame, root: str, processing_time=None, page_view_ba
     ensure_utc(messages.sparkSession)
     p = OutputPaths(root)
     events = define_events(messages)
-    pv, au, us = page_view_table(p.page_views, page_view_base), active_user_table(p.active_users), \
+    no_users = messages.sparkSession.createDataFrame([], "window_start timestamp, window_end timestamp, active_user_count long")
+    pv, au, us = page_view_table(p.page_views, page_view_base), active_user_table(p.active_users, no_users), \
         user_session_table(p.user_sessions, session_base)
     with rocksdb_state(messages.sparkSession):
         queries = [

@@ -173,6 +173,16 @@ def test_stateless_feeds_match_batch(spark, data_root):
     assert counts["user_sessions"] >= spark.read.parquet(f"{d}/user_sessions.parquet").count()
 
 
+def test_outputs_read_a_topic_stored_as_a_folder(spark, data_root):
+    from clickweave.plans import lake_jobs
+
+    d, split = f"{data_root}/sf0.001", tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ("activity_messages", "page_view_counts", "user_sessions"):
+        spark.read.parquet(f"{d}/{name}.parquet").repartition(3).write.parquet(f"{split}/{name}.parquet")
+    assert rows_of(lake_jobs.run_all_outputs(spark, split)) == rows_of(lake_jobs.run_all_outputs(spark, d))
+    assert rows_of(lake_jobs.stream_enriched_feed(spark, split)) == rows_of(lake_jobs.stream_enriched_feed(spark, d))
+
+
 CROSS_BATCH = [
     ("across batches", [("10:00:10", "10:00:00", "session_start"), ("10:01:10", "10:01:00", "session_end")],
      [("10:00:00", "10:01:00", 60)]),
