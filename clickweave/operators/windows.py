@@ -18,7 +18,7 @@ from clickweave.config import (
     PAGE_VIEW,
     PAGE_VIEW_WINDOW_SECONDS,
 )
-from clickweave.functions.times import floor_time
+from clickweave.functions.times import MICROS, floor_time
 
 # Relative standard deviation of the HyperLogLog++ sketch behind approximate
 # active users: 2% keeps every window within the serving table's error budget.
@@ -47,6 +47,9 @@ def active_users(events: DataFrame, exact: bool = False, window_seconds: int = A
     what a stream can hold; ``exact=True`` counts distinct users (batch only).
     ``closed_until`` names a column with a time: the row doesn't count in windows that end by then.
     """
+    steps = window_seconds // slide_seconds
+    if exact and not closed_until and steps * slide_seconds == window_seconds and steps <= 32:
+        return _exact_active_users(events, steps, slide_seconds)
     rows = events.where(F.col("event_time").isNotNull())
     win = F.window("event_time", _dur(window_seconds), _dur(slide_seconds)).alias("w")
     if closed_until:
@@ -58,6 +61,28 @@ def active_users(events: DataFrame, exact: bool = False, window_seconds: int = A
                       F.col("active_user_count").cast("long"))
 
 
+def _exact_active_users(events: DataFrame, steps: int, slide_seconds: int) -> DataFrame:
+    """Distinct users in windows of ``steps`` slides, from one row for each user and block of windows.
+
+    The slides in which a user is active are the bits of one number for each block, so users are told apart before
+    rows are copied into windows.  The last windows of a block reach into the next one: its first slides count in both.
+    """
+    block = 65 - steps
+    slide = F.lit(slide_seconds * MICROS)
+    active = events.where(F.col("event_time").isNotNull()).select(
+        "user_id", F.call_function("div", F.unix_micros(floor_time("event_time", slide_seconds)), slide).alias("slide"))
+    place = F.pmod("slide", F.lit(block))
+    places = F.when(place < steps - 1, F.array(place, place + block)).otherwise(F.array(place))
+    seen = (active.select("user_id", "slide", F.explode(places).alias("place"))
+            .groupBy("user_id", (F.col("slide") - F.col("place")).alias("first"))
+            .agg(F.bit_or(F.expr("shiftleft(1L, int(place))")).alias("seen")))
+    windows = F.expr(f"filter(sequence(0, {block - 1}), i -> (seen & shiftleft({2 ** steps - 1}L, i)) != 0)")
+    counts = (seen.select("user_id", "first", F.explode(windows).alias("i"))
+              .groupBy((F.col("first") + F.col("i")).alias("slide")).agg(F.count("user_id").alias("active_user_count")))
+    return counts.select(F.timestamp_micros(F.col("slide") * slide).alias("window_start"),
+                         F.timestamp_micros((F.col("slide") + steps) * slide).alias("window_end"), "active_user_count")
+
+
 def event_type_counts(events: DataFrame, window_seconds: int = 3600, start_name: str = "hour_start") -> DataFrame:
     """Rows per window and event type (unknown and null types kept as their own groups)."""
     rows = events.where(F.col("event_time").isNotNull())
