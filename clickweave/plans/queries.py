@@ -426,7 +426,7 @@ def stream_abandoned_bags(spark, data_dir):
     """An alert for each bag that a user left for 30 minutes, appended once the watermark has passed them."""
     with rocksdb_state(spark):
         return emitted_rows(_topic_replay(spark, data_dir, "bags"),
-                            lambda stream: abandoned_bag_stream(stream.where(~lateness.late(F.col("event_time")))),
+                            lambda stream: abandoned_bag_stream(stream.where(~lateness.late(F.col("event_time"))), in_time=True),
                             {"event_type": PAGE_VIEW, "page_url": BAG_PAGE})
 
 

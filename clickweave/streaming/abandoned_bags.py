@@ -1,86 +1,50 @@
 """Alerts on bags that users left: a bag view with no bag or confirmation view in the 30 minutes after it.
 
-The state of a user is a map from half hours to the views in them, and each bag view has a timer for
-the end of its wait.  A view or a timer touches the half hours around it only, so a busy
-user's state is never read or written as a whole.
+Of a user's bag views in one half hour only the last can be abandoned.  So the views around it wait in
+a session window for each user and half hour: the bag and confirmation views of that half hour and the next one,
+and the item views of that half hour and the one before.  Spark closes the window when the watermark has
+passed the bag view by 30 minutes, however long the user goes on viewing other pages.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-from clickweave.config import BAG_PAGE, ITEM_PAGES, PAID_PAGE, WATERMARK_DELAY_SECONDS, ship_package
+from clickweave.config import ITEM_PAGES, PAID_PAGE, WATERMARK_DELAY_SECONDS
+from clickweave.functions.times import MICROS
 from clickweave.operators.lateness import output_rows
-from clickweave.streaming.jobs import single_watermark, watermark_time
-
-WAIT_MICROS = 1800 * 1_000_000
-ALERTS = "user_id string, bag_time long, item_url string"
-
-
-def _due_ms(bag: int) -> int:
-    """The first millisecond at which a bag view's wait is over."""
-    return (bag + WAIT_MICROS) // 1000 + 1
-
-
-class BagWatcher(StatefulProcessor):
-    """Judges each bag view once, when the watermark has passed its wait and no view can arrive in it any more."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.views = handle.getMapState("views", "half_hour long", "at array<long>, page array<string>")
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        new = defaultdict(set)
-        for batch in rows:
-            for at, page in zip(batch["at"], batch["page_url"]):
-                new[int(at) // WAIT_MICROS].add((int(at), page))
-        for half_hour, views in new.items():
-            views |= self._views(half_hour)
-            self.views.updateValue((half_hour,), tuple(map(list, zip(*sorted(views)))))
-            for at, page in views:
-                if page == BAG_PAGE:
-                    self.handle.registerTimer(_due_ms(at))
-        return iter(())
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        due = expiredTimerInfo.getExpiryTimeInMs()
-        last = (due * 1000 - WAIT_MICROS) // WAIT_MICROS
-        views = set().union(*(self._views(last + i) for i in (-2, -1, 0, 1)))
-        alerts = []
-        for bag in sorted({at for at, page in views if page == BAG_PAGE and _due_ms(at) == due}):
-            # A confirmation at the same instant comes after the bag; a bag view then is the same alert.
-            if not any(bag < at <= bag + WAIT_MICROS or at == bag and page == PAID_PAGE for at, page in views if page in (BAG_PAGE, PAID_PAGE)):
-                items = [view for view in views if view[1].startswith(ITEM_PAGES) and bag - WAIT_MICROS <= view[0] <= bag]
-                alerts.append((key[0], bag, max(items)[1] if items else None))
-        # Bags still to be judged are later than this one, and look back one half hour.
-        for (half_hour,) in [k for k in self.views.keys() if k[0] < last - 2]:
-            self.views.removeKey((half_hour,))
-        if alerts:
-            yield pd.DataFrame(alerts, columns=["user_id", "bag_time", "item_url"])
-
-    def _views(self, half_hour: int) -> set[tuple[int, str]]:
-        return set(zip(*self.views.getValue((half_hour,)))) if self.views.containsKey((half_hour,)) else set()
+from clickweave.streaming.jobs import single_watermark
 
-    def close(self) -> None:
-        pass
+WAIT_MICROS = 1800 * MICROS
 
 
-def abandoned_bag_stream(events: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS) -> DataFrame:
+def abandoned_bag_stream(events: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS, in_time: bool = False) -> DataFrame:
     """One alert for each abandoned bag view: user_id, bag_time, item_url (the item viewed last before it).
 
-    Start it inside ``sinks.rocksdb_state``.
+    ``in_time`` says that ``events`` holds no late views any more.  Start it inside ``sinks.rocksdb_state``.
     """
-    spark = events.sparkSession
-    ship_package(spark)
-    single_watermark(spark)
-    views = output_rows(events, "bags").where("event_time is not null").select(
-        "user_id", watermark_time("event_time").alias("event_time"), F.unix_micros("event_time").alias("at"), "page_url")
-    alerts = views.withWatermark("event_time", f"{delay_seconds} seconds").groupBy("user_id").transformWithStateInPandas(
-        BagWatcher(), ALERTS, "Append", "EventTime")
-    return alerts.withColumn("bag_time", F.timestamp_micros("bag_time"))
+    single_watermark(events.sparkSession)
+    views = (output_rows(events, "bags").where("event_time is not null")
+             .select("user_id", "event_time", F.unix_micros("event_time").alias("at"), "page_url")
+             .withWatermark("event_time", f"{delay_seconds} seconds"))
+    if not in_time:
+        # This drops views at or before the watermark; a window alone would still take them while it is open.
+        views = views.dropDuplicates(["user_id", "event_time", "page_url"])
+    at, wait = F.col("at"), F.lit(WAIT_MICROS)
+    own = at - F.pmod(at, wait)
+    is_item, here = F.col("page_url").startswith(ITEM_PAGES), F.col("half_hour") == own
+    # A bag view waits for the next one, and an item view for the bag views of the half hour; all else is there to be found.
+    waits = (F.when(is_item & here, own + wait - at)
+             .when(is_item | here & (F.col("page_url") != PAID_PAGE), wait + 1000)
+             .otherwise(1000))
+    around = (views.withColumn("half_hour", F.explode(F.array(own, F.when(is_item, own + wait).otherwise(own - wait))))
+              .groupBy("user_id", "half_hour", F.session_window("event_time", F.concat(waits.cast("string"), F.lit(" microseconds"))))
+              # A confirmation at the same instant comes after the bag.
+              .agg(F.max(F.when(~is_item & here, F.struct("at", (F.col("page_url") == PAID_PAGE).alias("paid")))).alias("last"),
+                   F.min(F.when(~is_item & ~here, at)).alias("next"),
+                   F.collect_list(F.when(is_item, F.struct("at", "page_url"))).alias("items")))
+    bag = F.col("last.at")
+    left = around.where(~F.col("last.paid") & (F.col("next").isNull() | (F.col("next") > bag + wait)))
+    before = F.filter("items", lambda item: item["at"].between(bag - wait, bag))
+    return left.select("user_id", F.timestamp_micros(bag).alias("bag_time"), F.array_max(before)["page_url"].alias("item_url"))

@@ -110,14 +110,23 @@ def compact_to(spark: SparkSession, table: UpsertTable, new_path: str) -> Upsert
 
 @contextmanager
 def rocksdb_state(spark: SparkSession):
-    """Streams that start inside keep their state in RocksDB, which lists, maps and timers need."""
-    name = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(name)
-    spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    """Streams that start inside keep their state in RocksDB, on disk, so open sessions needn't fit in memory."""
+    prefix = "spark.sql.streaming.stateStore."
+    # Counting the stored rows would look every row up before it is written.
+    settings = {prefix + "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+                prefix + "rocksdb.trackTotalNumberOfRows": "false",
+                prefix + "rocksdb.changelogCheckpointing.enabled": "true"}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def start_upsert(stream: DataFrame, table: UpsertTable, checkpoint: str, output_mode: str = "update",

@@ -242,3 +242,21 @@ def test_live_active_users_drop_per_window(spark):
     kept = lateness.sliding_memberships(replay(spark, rows), 300, 60).where(~F.col("dropped"))
     exact = kept.groupBy("window_start", "window_end").agg(F.count_distinct("user_id").alias("n"))
     assert live == rows_of(exact)
+
+
+def test_bag_alert_comes_when_its_wait_is_over(spark):
+    from clickweave.streaming.abandoned_bags import abandoned_bag_stream
+    from clickweave.streaming.sinks import rocksdb_state, start_append_table
+
+    day = "2024-01-01"
+    # Made-up views: the user goes on viewing items after leaving the bag; the last row moves the watermark to 10:40:01.
+    views = [("10:05:00", "u", "/shop/item/1"), ("10:10:00", "u", "/bag"), ("10:25:00", "u", "/shop/item/2"),
+             ("10:09:00", "paid", "/bag"), ("10:39:00", "paid", "/pay/done"), ("10:42:01", "zz", "/shop/item/3")]
+    rows = [message(f"{day} {at}", i, f"{day}T{at}Z", user, "page_view", page) for i, (at, user, page) in enumerate(views)]
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    alerts = abandoned_bag_stream(jobs.define_events(read_message_files_stream(spark, stage_replay(rows, f"{root}/src"), 1)))
+    with rocksdb_state(spark):
+        start_append_table(alerts, f"{root}/alerts", f"{root}/ck").awaitTermination()
+    got = spark.read.parquet(f"{root}/alerts").selectExpr("user_id", "date_format(bag_time, 'HH:mm')", "item_url")
+    assert rows_of(got) == [("u", "10:10", "/shop/item/1")]
+    assert "Pandas" not in alerts._jdf.queryExecution().toString()
