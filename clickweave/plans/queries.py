@@ -412,7 +412,7 @@ def stream_session_rows(spark, data_dir):
 
 def session_markers_in_time(stream: DataFrame) -> DataFrame:
     """The session stream over the markers that arrived in time."""
-    return live.session_stream(stream.where(~lateness.late(F.col("event_time"))))
+    return live.session_stream(stream.where(~lateness.late(F.col("event_time"))), in_time=True)
 
 
 def emitted_rows(replay: TopicReplay, define, closing_event: dict[str, str]) -> DataFrame:

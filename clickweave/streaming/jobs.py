@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections import Counter
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQueryListener
 
@@ -22,11 +22,11 @@ from clickweave.config import (
     SESSION_TIMEOUT_SECONDS,
     WATERMARK_DELAY_SECONDS,
 )
-from clickweave.config import ensure_utc, ship_package
+from clickweave.config import ensure_utc
 from clickweave.operators import windows
 from clickweave.operators.parsing import enrich_events, parse_events
 from clickweave.operators.sketches import VISITORS_RSD
-from clickweave.streaming.session_state import SESSION_MICROS, SessionPairer
+from clickweave.streaming.session_state import pair_markers
 from clickweave.streaming.sinks import UpsertTable, rocksdb_state, start_append_table, start_feed, start_lake, start_upsert
 
 
@@ -47,11 +47,6 @@ def single_watermark(spark) -> None:
     spark.conf.set("spark.sql.streaming.statefulOperator.allowMultiple", "false")
 
 
-def watermark_time(time: str) -> Column:
-    """A time within the years that pandas can hold, for watermarks of streams with Python state."""
-    return F.least(F.greatest(F.col(time), F.lit("1700-01-01").cast("timestamp")), F.lit("2260-01-01").cast("timestamp"))
-
-
 def define_events(messages: DataFrame) -> DataFrame:
     """Parsed events of a message stream (no watermark; outputs add their own)."""
     return parse_events(messages)
@@ -88,22 +83,21 @@ def event_type_stream(events: DataFrame, delay_seconds: int = WATERMARK_DELAY_SE
 
 
 def session_stream(events: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS,
-                   timeout_seconds: int = SESSION_TIMEOUT_SECONDS) -> DataFrame:
+                   timeout_seconds: int = SESSION_TIMEOUT_SECONDS, in_time: bool = False) -> DataFrame:
     """Sessions emitted once final: completed or timed out, each exactly once.
 
-    Start it inside ``sinks.rocksdb_state``.
+    ``in_time`` says that ``events`` holds no late markers any more.  Start it inside ``sinks.rocksdb_state``.
     """
-    ship_package(events.sparkSession)
     single_watermark(events.sparkSession)
     markers = (events.where(F.col("event_type").isin(SESSION_START, SESSION_END) & F.col("user_id").isNotNull()
                             & F.col("event_time").isNotNull())
-               .select("user_id", watermark_time("event_time").alias("event_time"), F.unix_micros("event_time").alias("at"),
+               .select("user_id", "event_time", F.unix_micros("event_time").alias("at"),
                        (F.col("event_type") == SESSION_END).cast("int").alias("is_end"))
                .withWatermark("event_time", _delay(delay_seconds)))
-    sessions = markers.groupBy("user_id").transformWithStateInPandas(
-        SessionPairer(timeout_seconds), SESSION_MICROS, "Append", "EventTime")
-    return sessions.select("user_id", F.timestamp_micros("start").alias("session_start_time"),
-                           F.timestamp_micros("end").alias("session_end_time"), F.col("seconds").alias("session_duration_seconds"))
+    if not in_time:
+        # This drops markers at or before the watermark; a window alone would still take them while it is open.
+        markers = markers.dropDuplicates(["user_id", "event_time", "is_end"])
+    return pair_markers(markers, timeout_seconds)
 
 
 def page_view_table(path: str, base: DataFrame | None = None) -> UpsertTable:

@@ -1,118 +1,50 @@
-"""Stateful per-user session pairing for a watermarked stream.
+"""Pairing of session markers on a watermarked stream, in Spark's own windowed state.
 
-Markers of one user arrive out of order across micro-batches.  A marker waits until
-the watermark has reached it, because any marker that arrives later at or before the
-watermark is dropped as late.  It is then applied in time order (starts
-before ends on ties) with the same rules as the batch sessionizer, so a stream
-and a batch over the same kept markers give the same sessions.
+Markers of one user arrive out of order across micro-batches.  Those within the timeout of each other wait
+together in a session window, which Spark closes when the watermark has passed the timeout of its last start.
+Then no marker can join them any more, and the rules of the batch sessionizer are applied in time order
+(starts before ends on ties), so a stream and a batch over the same kept markers give the same sessions.
 
-The state of a user is the start of the open session and a map from hours to the markers that
-wait in them.  A micro-batch touches the hours of its own markers only, so a busy user's
-state is never read or written as a whole.  One timer a user is set for the next moment at which
-something becomes final.  Times are whole microseconds, since pandas can't
-hold all times that Spark can.
+A very active user always has a marker within the timeout, so one window would never close.  Windows are
+therefore kept for each hour in which a session starts.  The markers up to a timeout after the hour take part in it
+too, as they can end or supersede its last sessions.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-import pandas as pd
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+from clickweave.functions.times import MICROS
 
 SESSION_SCHEMA = ("user_id string, session_start_time timestamp, session_end_time timestamp, "
                   "session_duration_seconds long")
-SESSION_MICROS = "user_id string, start long, end long, seconds long"
-
-HOUR = 3600 * 1_000_000
-ROWS_PER_FRAME = 10_000
-
-
-def _due_ms(micros: int) -> int:
-    """The first millisecond that is not before a time."""
-    return -(-micros // 1000)
-
-
-class SessionPairer(StatefulProcessor):
-    """Emits each session once: when its end is final, or when the watermark has passed its deadline."""
-
-    def __init__(self, timeout_seconds: int):
-        self.timeout_seconds, self.limit = timeout_seconds, timeout_seconds * 1_000_000
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.open = handle.getValueState("open", "start long, timer long")
-        self.waiting = handle.getMapState("waiting", "hour long", "at array<long>, is_end array<int>")
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        watermark = timerValues.getCurrentWatermarkInMs() * 1000
-        new = defaultdict(set)
-        for batch in rows:
-            for at, is_end in zip(batch["at"].tolist(), batch["is_end"].tolist()):
-                if at > watermark:
-                    new[at // HOUR].add((at, is_end))
-        for hour, markers in new.items():
-            self._wait(hour, markers | self._markers(hour))
-        if new:
-            start, timer = self.open.get() or (None, None)
-            due = _due_ms(min(new[min(new)])[0])
-            if timer is None or due < timer:
-                if timer is not None:
-                    self.handle.deleteTimer(timer)
-                self._set_timer(start, due)
-        return iter(())
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        watermark = timerValues.getCurrentWatermarkInMs() * 1000
-        start, _ = self.open.get()
-        sessions, due = [], []
-        for hour in sorted(k[0] for k in self.waiting.keys()):
-            markers = sorted(self._markers(hour))
-            final = [marker for marker in markers if marker[0] <= watermark]
-            for at, is_end in final:
-                if start is not None and at - start > self.limit:
-                    sessions.append((key[0], start, None, self.timeout_seconds))
-                    start = None
-                if is_end and start is not None:
-                    sessions.append((key[0], start, at, (at - start) // 1_000_000))
-                start = None if is_end else at
-            if len(final) < len(markers):
-                # Everything from here on is still to wait.
-                due.append(markers[len(final)][0])
-                if final:
-                    self._wait(hour, markers[len(final):])
-                break
-            self.waiting.removeKey((hour,))
-            if len(sessions) >= ROWS_PER_FRAME:
-                yield self._frame(sessions)
-                sessions = []
-        if start is not None and start + self.limit <= watermark:
-            sessions.append((key[0], start, None, self.timeout_seconds))
-            start = None
-        if start is not None:
-            due.append(start + self.limit)
-        if due:
-            self._set_timer(start, _due_ms(min(due)))
-        else:
-            self.open.clear()
-        if sessions:
-            yield self._frame(sessions)
-
-    def _set_timer(self, start: int | None, due: int) -> None:
-        self.handle.registerTimer(due)
-        self.open.update((start, due))
-
-    def _markers(self, hour: int) -> set[tuple[int, int]]:
-        stored = self.waiting.getValue((hour,))
-        return set(zip(*stored)) if stored else set()
-
-    def _wait(self, hour: int, markers) -> None:
-        self.waiting.updateValue((hour,), tuple(map(list, zip(*sorted(markers)))))
-
-    @staticmethod
-    def _frame(sessions: list[tuple]) -> pd.DataFrame:
-        return pd.DataFrame(sessions, columns=["user_id", "start", "end", "seconds"]).astype({"end": "Int64"})
-
-    def close(self) -> None:
-        pass
+HOUR = 3600 * MICROS
+
+
+def pair_markers(markers: DataFrame, timeout_seconds: int) -> DataFrame:
+    """Sessions of ``markers`` (user_id, event_time with a watermark, at in microseconds, is_end), each once it is final."""
+    limit = F.lit(timeout_seconds * MICROS)
+    hour = F.call_function("div", F.col("at") - F.pmod("at", F.lit(HOUR)), F.lit(HOUR))
+    first_hour = F.call_function("div", F.col("at") - limit - F.pmod(F.col("at") - limit, F.lit(HOUR)), F.lit(HOUR))
+    # A start waits for the next marker until its timeout; all else is there to be found by it.
+    wait = (F.when((F.col("is_end") == 0) & (F.col("hour") == hour), f"{timeout_seconds * 1000 + 1} milliseconds")
+            .otherwise("1 millisecond"))
+    together = (markers.withColumn("hour", F.explode(F.sequence(first_hour, hour)))
+                .groupBy("user_id", "hour", F.session_window("event_time", wait))
+                .agg(F.sort_array(F.collect_list(F.struct("at", "is_end"))).alias("markers")))
+
+    def with_next(marker: Column, i: Column) -> Column:
+        following = F.get("markers", i + 1)
+        gap = following["at"] - marker["at"]
+        return F.struct(marker["at"].alias("start"), marker["is_end"].alias("is_end"), following["is_end"].alias("next_is_end"),
+                        F.when(gap <= limit, gap).alias("gap"))
+
+    starts = together.select("user_id", "hour", F.explode(F.transform("markers", with_next)).alias("s")).select("user_id", "hour", "s.*")
+    # A start that another one follows in time is superseded.
+    starts = starts.where((F.col("is_end") == 0) & (F.col("start") >= F.col("hour") * HOUR) & (F.col("start") < (F.col("hour") + 1) * HOUR)
+                          & (F.col("gap").isNull() | (F.col("next_is_end") == 1)))
+    return starts.select(
+        "user_id", F.timestamp_micros("start").alias("session_start_time"),
+        F.timestamp_micros(F.col("start") + F.col("gap")).alias("session_end_time"),
+        F.coalesce(F.call_function("div", F.col("gap"), F.lit(MICROS)), F.lit(timeout_seconds)).cast("long").alias("session_duration_seconds"))
