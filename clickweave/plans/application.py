@@ -88,7 +88,7 @@ def restart_all_outputs(spark: SparkSession, data_dir: str, stop_at: float | Non
     ``stop_at`` is the share of the topic's time span that is read before the stop; None runs without one.
     """
     root = work_dir(ensure_utc(spark), "application")
-    topic = TopicReplay(read_messages(spark, data_dir), f"{root}/replay", "page_views")
+    topic = TopicReplay(read_messages(spark, data_dir), f"{root}/replay", "page_views", for_all=True)
     users = spark.createDataFrame([], "window_start timestamp, window_end timestamp, active_user_count long")
     app = Application(topic, root, jobs.page_view_table(f"{root}/page_views", read_table(spark, data_dir, "page_view_counts")),
                       jobs.active_user_table(f"{root}/active_users", users),

@@ -34,13 +34,17 @@ DAYS_PER_RUN = 4
 class TopicReplay:
     """Events of a stored topic, decoded once into ``folder`` and delivered from there in order of broker days.
 
-    ``output`` names the rows that move the watermark (see ``lateness.output_filter``).
+    ``output`` names the rows that move the watermark (see ``lateness.output_filter``).  Only they are stored and
+    delivered, unless other outputs are to run over the topic too (``for_all``).
     """
 
-    def __init__(self, messages: DataFrame, folder: str, output: str, delay_seconds: int = WATERMARK_DELAY_SECONDS):
+    def __init__(self, messages: DataFrame, folder: str, output: str, delay_seconds: int = WATERMARK_DELAY_SECONDS,
+                 for_all: bool = False):
         self.spark, self.folder = messages.sparkSession, folder
         events = lateness.assign_batches(parse_events(messages, keep=("broker_time",)), 60).drop("broker_time")
         self.schema = events.schema
+        if not for_all:
+            events = lateness.output_rows(events, output)
         events = events.withColumn("broker_day", F.to_date(lateness.BATCH))
         events.write.partitionBy("broker_day").parquet(f"{folder}/topic")
         self.topic = self.spark.read.schema(events.schema).parquet(f"{folder}/topic")
@@ -52,7 +56,7 @@ class TopicReplay:
         self.watermarks = self.spark.read.parquet(path)
 
     def for_output(self, output: str, delay_seconds: int = WATERMARK_DELAY_SECONDS) -> TopicReplay:
-        """The same topic and deliveries for another output, with its own watermark."""
+        """The same topic, stored ``for_all``, and deliveries for another output, with its own watermark."""
         other = copy(self)
         other._judge_by(output, delay_seconds)
         return other
