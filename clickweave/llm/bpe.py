@@ -31,6 +31,9 @@ from clickweave.llm.text_arrays import mixed, text_slices
 TOKENS = np.dtype("<u4")
 # Words whose tokens a task remembers; beyond it, it starts afresh.
 REMEMBERED_WORDS = 3 << 18
+# Bytes of text encoded at a time; the arrays for them take about 100 times as much.
+SLICE_BYTES = 1 << 19
+ROWS_AT_ONCE = 500
 
 LETTER, NUMBER, SPACE, OTHER = 1, 2, 3, 0
 _CONTRACTIONS = ("s", "t", "m", "d", "re", "ve", "ll")
@@ -240,7 +243,7 @@ class Encoder:
 
     def encode_column(self, column: pa.Array) -> Iterator[bytes]:
         """Token ids of each text as bytes; strings of special tokens in a text become their ids."""
-        for row, end, data, offsets in text_slices(column):
+        for row, end, data, offsets in text_slices(column, SLICE_BYTES):
             raw = data.tobytes()
             if any(s.encode() in raw for s in self.special):
                 for a, b in zip(offsets[:-1], offsets[1:]):
@@ -291,6 +294,13 @@ def _encoder(content: str) -> Encoder:
     return Encoder(lambda data, lengths: merge_words(vocabulary, data, lengths), vocabulary.special)
 
 
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, few enough at a time that results never add up to a whole Arrow batch of long texts."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(first, ROWS_AT_ONCE)
+
+
 def encode_texts(docs: DataFrame, vocabulary_path: str) -> DataFrame:
     """Replaces ``text`` by ``token_ids`` (binary); other columns stay.
 
@@ -303,7 +313,7 @@ def encode_texts(docs: DataFrame, vocabulary_path: str) -> DataFrame:
 
     def encode(batches):
         encoder = _encoder(content.value)
-        for batch in batches:
+        for batch in small_batches(batches):
             ids = pa.array(encoder.encode_column(batch.column("text")), pa.binary())
             yield pa.RecordBatch.from_arrays([*[batch.column(f.name) for f in others], ids], names=[*[f.name for f in others], "token_ids"])
 
@@ -320,7 +330,7 @@ def decode_texts(encoded: DataFrame, vocabulary_path: str) -> DataFrame:
 
     def decode(batches):
         vocabulary = _parsed(content.value)
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = (decode_tokens(vocabulary, np.frombuffer(x.as_buffer(), TOKENS)).decode("utf-8", "replace") if x.is_valid else ""
                      for x in batch.column("token_ids"))
             yield pa.RecordBatch.from_arrays([*[batch.column(f.name) for f in fields], pa.array(texts, pa.string())],

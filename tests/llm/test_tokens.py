@@ -59,3 +59,14 @@ def test_empty_tables(spark, tmp_path):
     assert bpe.decode_texts(encoded, VOCABULARY).count() == 0
     token_files.write_token_files(encoded, f"{tmp_path}/out")
     assert token_files.read_token_files(spark, f"{tmp_path}/out").count() == 0
+
+
+def test_long_texts_are_encoded_a_few_rows_at_a_time():
+    import pyarrow as pa
+
+    from clickweave.llm import bpe
+
+    batch = pa.RecordBatch.from_pydict({"n": list(range(1201))})
+    parts = list(bpe.small_batches([batch]))
+    assert [p.num_rows for p in parts] == [500, 500, 201]
+    assert pa.Table.from_batches(parts).to_pydict() == batch.to_pydict()
