@@ -113,7 +113,7 @@ _SHIPPED: set[int] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable on executors (needed by Python state functions).
+    """Make this package importable on executors (needed by Python functions).
 
     The package is zipped once per application into the work folder and added
     with ``addPyFile``, as one would ship it to a cluster with ``--py-files``.
